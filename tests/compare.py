@@ -21,7 +21,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, struct_dicts=False):
     if v is None:
         return None
     if isinstance(v, bool):
@@ -41,9 +41,11 @@ def _norm(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
     if isinstance(v, dict):
+        if struct_dicts:
+            return tuple(_norm(x, True) for x in v.values())
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, struct_dicts) for x in v)
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     return v
@@ -54,7 +56,8 @@ def spark_rows(df):
 
 
 def duck_rows(con, sql):
-    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+    """DuckDB returns structs as dicts; they compare as tuples of their values."""
+    return [tuple(_norm(x, True) for x in r) for r in con.execute(sql).fetchall()]
 
 
 def _key(row):

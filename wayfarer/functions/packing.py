@@ -17,38 +17,94 @@ from wayfarer.functions.dates import day_text, parse_day
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def format_rate(col: Column | str) -> Column:
+def _plain_decimal_text(text: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", ".0")
+
+
+def format_decimal_rate(col: Column | str) -> Column:
+    """A decimal rate as plain text, rounded half-up to 15 places, trailing zeros removed."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(_plain_decimal_text(c.try_cast("decimal(38,15)").cast("string")), F.lit("null"))
+
+
+def format_double_rate(col: Column | str) -> Column:
+    """A double rate as plain text, rounded to 15 places from its exact binary value.
+
+    A cast to decimal rounds the shortest decimal form of the double, which can
+    differ in the 15th place from rounding the value itself (2.8318078341561095
+    is really 2.83180783415610949...). Here the double is scaled by an exact power
+    of two to an integer mantissa ``m`` (``x = m / 2^k``), and ``m * 10^15 / 2^k`` is
+    rounded half-even with exact decimal integer arithmetic. Every step is a
+    deterministic built-in expression.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    x = F.abs(c)
+    # One below floor(log2 x), so that x * 2^k is an integer even when log2 rounds up.
+    k = (F.lit(53) - F.floor(F.log2(x))).cast("int")
+    mantissa = (x * F.pow(F.lit(2.0), k)).cast("long").cast("decimal(38,0)")
+    low = F.pow(F.lit(2.0), F.least(k, F.lit(62))).cast("long").cast("decimal(38,0)")
+    high = F.pow(F.lit(2.0), F.greatest(k - 62, F.lit(0))).cast("long").cast("decimal(38,0)")
+    divisor = (low * high).cast("decimal(38,0)")
+    scaled = (mantissa * F.lit(10 ** 15).cast("decimal(38,0)")).cast("decimal(38,0)")
+    q0 = F.floor(scaled / divisor).cast("decimal(38,0)")
+    r0 = (scaled - q0 * divisor).cast("decimal(38,0)")
+    q1 = F.when(r0 < 0, q0 - 1).when(r0 >= divisor, q0 + 1).otherwise(q0).cast("decimal(38,0)")
+    twice = ((scaled - q1 * divisor) * 2).cast("decimal(38,0)")
+    odd = F.pmod(q1, F.lit(2).cast("decimal(38,0)")) == 1
+    rounded = F.when((twice > divisor) | ((twice == divisor) & odd), q1 + 1).otherwise(q1)
+    whole = rounded.cast("decimal(38,0)").cast("string")
+    digits = F.lpad(whole, F.greatest(F.lit(16), F.length(whole)), F.lit("0"))
+    plain = _plain_decimal_text(F.concat(F.regexp_replace(digits, "[0-9]{15}$", ""), F.lit("."),
+                                         F.substring(digits, -15, 15)))
+    text = (F.when(x == 0, F.lit("0.0"))
+            .when(k <= 0, format_decimal_rate(x))
+            .when(k > 126, F.lit("0.0"))
+            .otherwise(plain))
+    signed = F.when(c < 0, F.concat(F.lit("-"), text)).otherwise(text)
+    finite = c.isNotNull() & ~F.isnan(c) & (x != F.lit(float("inf")))
+    return F.when(finite, signed).otherwise(F.lit("null"))
+
+
+def format_rate(col: Column | str, exact_decimal: bool = True) -> Column:
     """Rate as plain decimal text: rounded to 15 places, trailing zeros removed, one decimal at least.
 
     ``1.19`` stays ``1.19``, ``3`` becomes ``3.0`` and a null becomes the text ``null``.
+    Pass ``exact_decimal=False`` for a double column.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    text = c.try_cast("decimal(38,15)").cast("string")
-    text = F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", ".0")
-    return F.coalesce(text, F.lit("null"))
+    return format_decimal_rate(col) if exact_decimal else format_double_rate(col)
+
+
+def rate_text(routes: DataFrame, col: str = "rate") -> Column:
+    """The rate column of ``routes`` as text, exact for both decimal and double columns."""
+    from pyspark.sql.types import DecimalType
+
+    return format_rate(col, exact_decimal=isinstance(routes.schema[col].dataType, DecimalType))
 
 
 def route_item(dep: Column, arr: Column, depdate: Column, cabin: Column, rate: Column) -> Column:
-    """One packed item ``(dep,arr,yyyy-MM-dd,cabin,rate)``; a null field is the text ``null``."""
+    """One packed item ``(dep,arr,yyyy-MM-dd,cabin,rate)``; a null field is the text ``null``.
+
+    ``rate`` is the rate already rendered as text (see :func:`rate_text`).
+    """
     null = F.lit("null")
     return F.concat(
         F.lit("("), F.coalesce(dep, null), F.lit(","), F.coalesce(arr, null), F.lit(","),
         F.coalesce(day_text(depdate), null), F.lit(","), F.coalesce(cabin, null), F.lit(","),
-        format_rate(rate), F.lit(")"),
+        rate, F.lit(")"),
     )
 
 
 def route_object(dep: Column, arr: Column, depdate: Column, cabin: Column, rate: Column) -> Column:
     """One compact JSON object ``{"dep":..,"arr":..,"date":..,"cabin":..,"rate":..}``.
 
-    Strings are escaped by ``to_json``; the rate is spliced in as a plain decimal
-    number so that it prints exactly as in the packed text.
+    Strings are escaped by ``to_json``; the rate text (see :func:`rate_text`) is
+    spliced in as a plain JSON number so that it prints exactly as in the packed text.
     """
     head = F.to_json(
         F.struct(dep.alias("dep"), arr.alias("arr"), day_text(depdate).alias("date"), cabin.alias("cabin")),
         {"ignoreNullFields": "false"},
     )
-    return F.concat(F.regexp_replace(head, "}$", ""), F.lit(',"rate":'), format_rate(rate), F.lit("}"))
+    return F.concat(F.regexp_replace(head, "}$", ""), F.lit(',"rate":'), rate, F.lit("}"))
 
 
 def best_last(routes: DataFrame, item: Column, key: str = "userid", rank_col: str = "rank") -> DataFrame:
