@@ -143,3 +143,165 @@ def evaluate_predictions(spark, root):
 def backtest_hit_rates(spark, root):
     return evaluation.backtest_hit_rates(
         _t(spark, root, "flight_searches"), _t(spark, root, "ticket_orders"), _t(spark, root, "ticket_details"))
+
+
+# --- cell-table reads --------------------------------------------------------------
+
+from pyspark.sql import functions as F  # noqa: E402
+
+from wayfarer.functions.packing import NUMBER_PATTERN  # noqa: E402
+from wayfarer.operators import cells as cell_ops  # noqa: E402
+
+PROFILE_COLUMNS = {"basic": ["dep", "arr", "rate"], "extra": ["segment"]}
+PROFILE_FAMILIES = ["basic", "extra"]
+PROFILE_QUALIFIERS = ["dep", "arr", "depdate", "cabin", "rate", "data", "offline"]
+
+
+def read_columns(spark, root):
+    return cell_ops.read_columns(_t(spark, root, "profile_cells"), PROFILE_COLUMNS)
+
+
+def read_columns_ts(spark, root):
+    return cell_ops.read_columns(_t(spark, root, "profile_cells"), PROFILE_COLUMNS, with_ts=True)
+
+
+def read_families(spark, root):
+    return cell_ops.read_families(_t(spark, root, "profile_cells"), PROFILE_FAMILIES)
+
+
+def read_families_ts(spark, root):
+    return cell_ops.read_families(_t(spark, root, "profile_cells"), PROFILE_FAMILIES, with_ts=True)
+
+
+def read_raw(spark, root):
+    return cell_ops.read_raw(_t(spark, root, "profile_cells"))
+
+
+def scan_filtered(spark, root):
+    """Rows whose newest ``basic:rate`` is a number above 1.0."""
+    rate = F.when(F.col("value").rlike(NUMBER_PATTERN), F.col("value").try_cast("double"))
+    predicate = (F.col("qualifier") == F.lit("rate")) & (rate > F.lit(1.0))
+    return cell_ops.scan_filtered(_t(spark, root, "profile_cells"), predicate, "basic")
+
+
+def scan_range(spark, root):
+    """Newest basic cells of the row keys in ``['M', 'a')``."""
+    rows = cell_ops.scan_range(_t(spark, root, "profile_cells"), "M", "a")
+    newest = cell_ops.latest_cells(rows.where(F.col("family") == F.lit("basic")))
+    return newest.select("row_key", "qualifier", "ts", "value")
+
+
+def scan_versions(spark, root):
+    """The table as of 2026-03-28: newest version per cell inside that day's version range."""
+    return cell_ops.scan_versions(_t(spark, root, "profile_cells"), 1774656000000, 1774742400000)
+
+
+def lookup_keys(spark, root):
+    buyers = _t(spark, root, "ticket_orders").select(F.col("user_id").alias("userid")).distinct()
+    return cell_ops.lookup_keys(buyers, _t(spark, root, "profile_cells"), "basic", ["dep", "arr", "rate"],
+                                key_col="userid")
+
+
+def read_wide(spark, root):
+    return cell_ops.read_wide(_t(spark, root, "profile_cells"), "basic", PROFILE_QUALIFIERS)
+
+
+def latest_cells(spark, root):
+    return cell_ops.latest_cells(_t(spark, root, "profile_cells")).select(*cell_ops.CELL_COLUMNS)
+
+
+def retain_versions(spark, root):
+    return cell_ops.retain_versions(_t(spark, root, "profile_cells"), 2)
+
+
+# --- cell-table writes and deletes -------------------------------------------------
+
+from wayfarer.operators import layout  # noqa: E402
+from wayfarer.operators import mutations as mut  # noqa: E402
+from wayfarer.plans import cell_jobs  # noqa: E402
+from wayfarer.plans.profiles import AS_OF  # noqa: E402
+from wayfarer.session import new_work_dir  # noqa: E402
+
+
+def put_map(spark, root):
+    muts = _t(spark, root, "cell_mutations")
+    maps = cell_jobs.batch_qualifier_maps(muts, 1, "basic")
+    return cell_jobs.put_map(_t(spark, root, "profile_cells"), maps, "basic", cell_jobs.RUN_VERSION)
+
+
+def put_map_ts(spark, root):
+    muts = _t(spark, root, "cell_mutations")
+    rows = cell_jobs.batch_entries(muts, 1, "basic")
+    return cell_jobs.put_entries(_t(spark, root, "profile_cells"), rows, "basic")
+
+
+def put_fixed(spark, root):
+    rows = cell_jobs.latest_search_values(_t(spark, root, "flight_searches"), AS_OF)
+    return cell_jobs.put_fixed(_t(spark, root, "profile_cells"), rows, "basic", ["dep", "arr", "depdate"],
+                               cell_jobs.RUN_VERSION)
+
+
+def put_nested(spark, root):
+    rows = cell_jobs.batch_nested_rows(_t(spark, root, "cell_mutations"), 1)
+    new_cells, _rejected = cell_jobs.put_nested(_t(spark, root, "profile_cells"), rows)
+    return new_cells
+
+
+def upsert_cells(spark, root):
+    return mut.upsert(_t(spark, root, "profile_cells"), _t(spark, root, "cell_mutations"))
+
+
+def delete_rows(spark, root):
+    return cell_jobs.delete_rows_job(_t(spark, root, "profile_cells"), _t(spark, root, "cell_mutations"))
+
+
+def delete_families(spark, root):
+    return cell_jobs.delete_families_job(_t(spark, root, "profile_cells"), _t(spark, root, "cell_mutations"))
+
+
+def delete_columns(spark, root):
+    return cell_jobs.delete_columns_job(_t(spark, root, "profile_cells"), _t(spark, root, "cell_mutations"))
+
+
+def delete_cells(spark, root):
+    return cell_jobs.delete_cells_job(_t(spark, root, "profile_cells"), _t(spark, root, "cell_mutations"))
+
+
+def delete_versions(spark, root):
+    return cell_jobs.delete_versions_job(_t(spark, root, "profile_cells"), _t(spark, root, "cell_mutations"))
+
+
+def apply_cell_mutations(spark, root):
+    """Apply the whole queue with progress kept in a fresh state folder under the checkpoint root."""
+    state = new_work_dir(spark, "apply-cell-mutations")
+    return cell_jobs.apply_mutation_queue(spark, _t(spark, root, "profile_cells"),
+                                          _t(spark, root, "cell_mutations"), state).select(*cell_ops.CELL_COLUMNS)
+
+
+def bulk_load_mutations(spark, root):
+    path = new_work_dir(spark, "bulk-load")
+    return cell_jobs.bulk_load(spark, _t(spark, root, "profile_cells"), _t(spark, root, "cell_mutations"), path)
+
+
+# --- layout ------------------------------------------------------------------------
+
+def sort_cells(spark, root):
+    return layout.sort_cells(_t(spark, root, "profile_cells"))
+
+
+def compute_splits(spark, root):
+    return layout.compute_splits(_t(spark, root, "profile_cells"), 8)
+
+
+def approx_split_keys(spark, root):
+    return layout.approx_split_keys(_t(spark, root, "profile_cells"), 8)
+
+
+def assign_ranges(spark, root):
+    cells = _t(spark, root, "profile_cells")
+    return layout.assign_ranges(cells, layout.compute_splits(cells, 8))
+
+
+def spread_ranges(spark, root):
+    cells = _t(spark, root, "profile_cells")
+    return layout.spread_ranges(cells, layout.compute_splits(cells, 8), 4)
