@@ -305,3 +305,61 @@ def assign_ranges(spark, root):
 def spread_ranges(spark, root):
     cells = _t(spark, root, "profile_cells")
     return layout.spread_ranges(cells, layout.compute_splits(cells, 8), 4)
+
+
+# --- fares -------------------------------------------------------------------------
+
+from wayfarer.plans import fares  # noqa: E402
+from wayfarer.sources import quotes  # noqa: E402
+
+FARE_DAY = AS_OF
+AS_OF_HOUR = 12
+
+
+def read_quotes(spark, root):
+    return quotes.read_quotes(_t(spark, root, "fare_quote_lines"))
+
+
+def fare_key(spark, root):
+    return fares.fare_keys(_t(spark, root, "fare_quote_lines"))
+
+
+def load_fare_hour(spark, root):
+    """Load every quote file of the lines table into a fresh fare table and read it back."""
+    table = new_work_dir(spark, "fares")
+    fares.load_fare_files(spark, _t(spark, root, "fare_quote_lines"), table)
+    return fares.read_fares(spark, table)
+
+
+def fares_to_wide(spark, root):
+    return fares.fares_to_wide(fares.load_fares(_t(spark, root, "fare_quote_lines")))
+
+
+def fares_to_tall(spark, root):
+    return fares.fares_to_tall(fares_to_wide(spark, root))
+
+
+def fares_as_of_hour(spark, root):
+    return fares.fares_as_of_hour(fares.load_fares(_t(spark, root, "fare_quote_lines")), AS_OF_HOUR)
+
+
+def flatten_fare_flights(spark, root):
+    return fares.flatten_fare_flights(fares.load_fares(_t(spark, root, "fare_quote_lines")))
+
+
+def cheapest_fares(spark, root):
+    return fares.cheapest_fares(fares.load_fares(_t(spark, root, "fare_quote_lines")))
+
+
+def flights_json(spark, root):
+    return fares.flights_json(_t(spark, root, "fare_quote_lines"), FARE_DAY, "zhifei")
+
+
+def fare_route_coverage(spark, root):
+    return fares.fare_route_coverage(_t(spark, root, "air_routes"), _t(spark, root, "fare_quote_lines"))
+
+
+def load_fare_layouts(spark, root):
+    path = new_work_dir(spark, "fare-layouts")
+    layouts = fares.fare_layouts(fares.load_fares(_t(spark, root, "fare_quote_lines")))
+    return fares.write_layouts(layouts, path)
