@@ -40,10 +40,11 @@ def format_double_rate(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     x = F.abs(c)
     # One below floor(log2 x), so that x * 2^k is an integer even when log2 rounds up.
-    k = (F.lit(53) - F.floor(F.log2(x))).cast("int")
-    mantissa = (x * F.pow(F.lit(2.0), k)).cast("long").cast("decimal(38,0)")
-    low = F.pow(F.lit(2.0), F.least(k, F.lit(62))).cast("long").cast("decimal(38,0)")
-    high = F.pow(F.lit(2.0), F.greatest(k - 62, F.lit(0))).cast("long").cast("decimal(38,0)")
+    usable = ~F.isnan(c) & (x != F.lit(float("inf"))) & (x != F.lit(0.0))
+    k = (F.lit(53) - F.floor(F.log2(F.when(usable, x).otherwise(F.lit(1.0))))).cast("int")
+    mantissa = (x * F.pow(F.lit(2.0), k)).try_cast("long").cast("decimal(38,0)")
+    low = F.pow(F.lit(2.0), F.least(k, F.lit(62))).try_cast("long").cast("decimal(38,0)")
+    high = F.pow(F.lit(2.0), F.greatest(k - 62, F.lit(0))).try_cast("long").cast("decimal(38,0)")
     divisor = (low * high).cast("decimal(38,0)")
     scaled = (mantissa * F.lit(10 ** 15).cast("decimal(38,0)")).cast("decimal(38,0)")
     q0 = F.floor(scaled / divisor).cast("decimal(38,0)")

@@ -363,3 +363,117 @@ def load_fare_layouts(spark, root):
     path = new_work_dir(spark, "fare-layouts")
     layouts = fares.fare_layouts(fares.load_fares(_t(spark, root, "fare_quote_lines")))
     return fares.write_layouts(layouts, path)
+
+
+# --- catalog tables ----------------------------------------------------------------
+
+import uuid  # noqa: E402
+
+from wayfarer.functions import binary  # noqa: E402
+from wayfarer.operators import catalog  # noqa: E402
+from wayfarer.plans import publish, reports  # noqa: E402
+
+CELL_FAMILIES = ["basic", "extra"]
+
+
+def _fresh_database(spark) -> str:
+    name = f"wayfarer_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+    return name
+
+
+def _profile_table(spark, root, db, splits=None):
+    name = f"{db}.profile"
+    catalog.create_cell_table(spark, name, CELL_FAMILIES, 3, splits)
+    catalog.write_cells(_t(spark, root, "profile_cells"), name)
+    return name
+
+
+def replace_table(spark, root):
+    db = _fresh_database(spark)
+    name = f"{db}.route_profiles"
+    return catalog.replace_table(profiles.route_profiles(_t(spark, root, "flight_searches")), name)
+
+
+def snapshot_table(spark, root):
+    db = _fresh_database(spark)
+    source = f"{db}.profile_cells"
+    _t(spark, root, "profile_cells").write.format("parquet").saveAsTable(source)
+    snap = catalog.snapshot_table(spark, source)
+    return spark.table(snap).select(*cell_ops.CELL_COLUMNS)
+
+
+def check_table(spark, root):
+    db = _fresh_database(spark)
+    _profile_table(spark, root, db)
+    results = [(t, catalog.check_table(spark, f"{db}.{t}", fams))
+               for t, fams in [("profile", ["basic"]), ("no_such_table", ["basic"])]]
+    return spark.createDataFrame(results, "table_name string, exists boolean")
+
+
+def truncate_table(spark, root):
+    db = _fresh_database(spark)
+    cells = _t(spark, root, "profile_cells")
+    splits = layout.split_list(layout.compute_splits(cells, 8))
+    name = _profile_table(spark, root, db, splits)
+    catalog.truncate_table(spark, name, preserve_splits=True)
+    return spark.table(name).select(*cell_ops.CELL_COLUMNS)
+
+
+def drop_table(spark, root):
+    db = _fresh_database(spark)
+    _profile_table(spark, root, db)
+    calls = []
+    for i, t in enumerate(["profile", "profile", "no_such_table"], start=1):
+        existed = catalog.drop_table(spark, f"{db}.{t}")
+        calls.append((i, t, existed, catalog.table_exists(spark, f"{db}.{t}")))
+    return spark.createDataFrame(calls, "call_no int, table_name string, existed boolean, exists_after boolean")
+
+
+# --- publishing and typed cells ----------------------------------------------------
+
+def train_publish_profiles(spark, root):
+    db = _fresh_database(spark)
+    out = new_work_dir(spark, "publish")
+    return publish.train_publish_profiles(spark, _t(spark, root, "flight_searches"), _t(spark, root, "profile_cells"),
+                                          AS_OF, cell_jobs.RUN_VERSION, f"{db}.profiles", out)
+
+
+def _best_with_count(spark, root):
+    routes = profiles.route_profiles(_t(spark, root, "flight_searches"))
+    per_user = routes.groupBy("userid").agg(
+        F.min_by(F.struct("dep", "arr", "depdate", "cabin", "rate"), "rank").alias("b"),
+        F.count(F.lit(1)).cast("int").alias("n"))
+    return per_user.select("userid", "b.*", "n")
+
+
+def encode_cells(spark, root):
+    return publish.encode_cells(_best_with_count(spark, root))
+
+
+def decode_cells(spark, root):
+    return publish.decode_cells(publish.encode_cells(_best_with_count(spark, root)))
+
+
+def custom_cell_types(spark, root):
+    """Stored profiles written through caller conversions (binary key, typed values) and read back."""
+    from wayfarer.functions.dates import parse_day
+
+    wide = cell_ops.read_wide(_t(spark, root, "profile_cells"), "basic", ["dep", "arr", "depdate", "cabin", "rate"])
+    typed = wide.select("row_key", "dep", "arr", parse_day("depdate").alias("depdate"), "cabin",
+                        publish.parse_rate(F.col("rate")).alias("rate"))
+    writers = {"dep": binary.encode_string, "arr": binary.encode_string, "depdate": binary.ENCODERS["date"],
+               "cabin": binary.encode_string, "rate": binary.encode_double}
+    readers = {"dep": binary.decode_string, "arr": binary.decode_string, "depdate": binary.DECODERS["date"],
+               "cabin": binary.decode_string, "rate": binary.decode_double}
+    cells = publish.write_with(typed, binary.encode_string, writers, "basic")
+    return publish.read_with(cells, binary.decode_string, readers)
+
+
+def profile_report(spark, root):
+    return publish.profile_report(_t(spark, root, "profile_cells"))
+
+
+def row_counts(spark, root):
+    return reports.row_counts(_t(spark, root, "flight_searches"), _t(spark, root, "profile_cells"),
+                              _t(spark, root, "fare_quote_lines"))
