@@ -51,3 +51,24 @@ def route_stats(rows: DataFrame, keys: Sequence[str], weight: Column | None = No
         upper_median_day(date_col).alias("depdate"),
         F.max_by(F.col(cabin_col), F.col(seq_col)).alias("cabin"),
     )
+
+
+def weighted_upper_median(counts: Column, date_field: str = "pdate", count_field: str = "n") -> Column:
+    """Upper median from ``array<struct<date, count>>``: element ``n div 2`` of the expanded sorted dates.
+
+    Used where rows arrive pre-counted per day (streaming state); null dates and
+    an empty array give null.
+    """
+    present = F.filter(counts, lambda x: x[date_field].isNotNull())
+    ordered = F.array_sort(F.transform(present, lambda x: F.struct(x[date_field].alias("d"),
+                                                                   x[count_field].cast("long").alias("n"))))
+    target = F.aggregate(ordered, F.lit(0).cast("long"), lambda acc, x: acc + x["n"]) / F.lit(2)
+    target = F.floor(target)
+    init = F.struct(F.lit(0).cast("long").alias("acc"), F.lit(None).cast("date").alias("res"))
+    walk = F.aggregate(
+        ordered, init,
+        lambda s, x: F.struct((s["acc"] + x["n"]).alias("acc"),
+                              F.when(s["res"].isNull() & (s["acc"] + x["n"] > target), x["d"])
+                              .otherwise(s["res"]).alias("res")),
+        lambda s: s["res"])
+    return walk

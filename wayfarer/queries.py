@@ -477,3 +477,27 @@ def profile_report(spark, root):
 def row_counts(spark, root):
     return reports.row_counts(_t(spark, root, "flight_searches"), _t(spark, root, "profile_cells"),
                               _t(spark, root, "fare_quote_lines"))
+
+
+# --- streaming ---------------------------------------------------------------------
+
+from wayfarer.sources.tables import table_path  # noqa: E402
+from wayfarer.streaming import fares as fare_stream  # noqa: E402
+from wayfarer.streaming import mutations as mutation_stream  # noqa: E402
+from wayfarer.streaming import today_routes as today_stream  # noqa: E402
+
+
+def stream_today_routes(spark, root):
+    state = new_work_dir(spark, "stream-today-routes")
+    return today_stream.run_to_date(spark, table_path(root, "flight_searches"), state, AS_OF)
+
+
+def stream_apply_mutations(spark, root):
+    state = new_work_dir(spark, "stream-mutations")
+    return mutation_stream.run_to_end(spark, table_path(root, "cell_mutations"), _t(spark, root, "profile_cells"),
+                                      state).select(*cell_ops.CELL_COLUMNS)
+
+
+def stream_fare_load(spark, root):
+    table = new_work_dir(spark, "stream-fares")
+    return fare_stream.run_to_end(spark, table_path(root, "fare_quote_lines"), table)
