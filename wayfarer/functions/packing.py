@@ -27,65 +27,74 @@ def format_decimal_rate(col: Column | str) -> Column:
     return F.coalesce(_plain_decimal_text(c.try_cast("decimal(38,15)").cast("string")), F.lit("null"))
 
 
-def format_double_rate(col: Column | str) -> Column:
-    """A double rate as plain text, rounded to 15 places from its exact binary value.
+def with_double_rate_text(df: DataFrame, col: str = "rate", out: str = "rate_text") -> DataFrame:
+    """Add ``out``: a double rate as plain text, rounded to 15 places from its exact binary value.
 
     A cast to decimal rounds the shortest decimal form of the double, which can
     differ in the 15th place from rounding the value itself (2.8318078341561095
     is really 2.83180783415610949...). Here the double is scaled by an exact power
     of two to an integer mantissa ``m`` (``x = m / 2^k``), and ``m * 10^15 / 2^k`` is
-    rounded half-even with exact decimal integer arithmetic. Every step is a
-    deterministic built-in expression.
+    rounded half-even with exact decimal integer arithmetic. The steps are
+    separate projections so that each intermediate value is computed once.
     """
-    c = F.col(col) if isinstance(col, str) else col
+    c = F.col(col)
     x = F.abs(c)
+    usable = c.isNotNull() & ~F.isnan(c) & (x != F.lit(float("inf"))) & (x != F.lit(0.0))
     # One below floor(log2 x), so that x * 2^k is an integer even when log2 rounds up.
-    usable = ~F.isnan(c) & (x != F.lit(float("inf"))) & (x != F.lit(0.0))
     k = (F.lit(53) - F.floor(F.log2(F.when(usable, x).otherwise(F.lit(1.0))))).cast("int")
-    mantissa = (x * F.pow(F.lit(2.0), k)).try_cast("long").cast("decimal(38,0)")
-    low = F.pow(F.lit(2.0), F.least(k, F.lit(62))).try_cast("long").cast("decimal(38,0)")
-    high = F.pow(F.lit(2.0), F.greatest(k - 62, F.lit(0))).try_cast("long").cast("decimal(38,0)")
-    divisor = (low * high).cast("decimal(38,0)")
-    scaled = (mantissa * F.lit(10 ** 15).cast("decimal(38,0)")).cast("decimal(38,0)")
-    q0 = F.floor(scaled / divisor).cast("decimal(38,0)")
-    r0 = (scaled - q0 * divisor).cast("decimal(38,0)")
-    q1 = F.when(r0 < 0, q0 - 1).when(r0 >= divisor, q0 + 1).otherwise(q0).cast("decimal(38,0)")
-    twice = ((scaled - q1 * divisor) * 2).cast("decimal(38,0)")
+    step = df.withColumn("_rt_k", k)
+    kk = F.col("_rt_k")
+    low = F.pow(F.lit(2.0), F.least(kk, F.lit(62))).try_cast("long").cast("decimal(38,0)")
+    high = F.pow(F.lit(2.0), F.greatest(kk - 62, F.lit(0))).try_cast("long").cast("decimal(38,0)")
+    mantissa = (x * F.pow(F.lit(2.0), kk)).try_cast("long").cast("decimal(38,0)")
+    step = step.withColumn("_rt_div", (low * high).cast("decimal(38,0)")).withColumn(
+        "_rt_scaled", (mantissa * F.lit(10 ** 15).cast("decimal(38,0)")).cast("decimal(38,0)"))
+    div, scaled = F.col("_rt_div"), F.col("_rt_scaled")
+    step = step.withColumn("_rt_q0", F.floor(scaled / div).cast("decimal(38,0)"))
+    q0 = F.col("_rt_q0")
+    step = step.withColumn("_rt_r0", (scaled - q0 * div).cast("decimal(38,0)"))
+    r0 = F.col("_rt_r0")
+    step = step.withColumn("_rt_q1", F.when(r0 < 0, q0 - 1).when(r0 >= div, q0 + 1).otherwise(q0)
+                           .cast("decimal(38,0)"))
+    q1 = F.col("_rt_q1")
+    step = step.withColumn("_rt_twice", ((scaled - q1 * div) * 2).cast("decimal(38,0)"))
+    twice = F.col("_rt_twice")
     odd = F.pmod(q1, F.lit(2).cast("decimal(38,0)")) == 1
-    rounded = F.when((twice > divisor) | ((twice == divisor) & odd), q1 + 1).otherwise(q1)
-    whole = rounded.cast("decimal(38,0)").cast("string")
-    digits = F.lpad(whole, F.greatest(F.lit(16), F.length(whole)), F.lit("0"))
+    rounded = F.when((twice > div) | ((twice == div) & odd), q1 + 1).otherwise(q1)
+    step = step.withColumn("_rt_whole", rounded.cast("decimal(38,0)").cast("string"))
+    whole = F.col("_rt_whole")
+    step = step.withColumn("_rt_digits", F.lpad(whole, F.greatest(F.lit(16), F.length(whole)), F.lit("0")))
+    digits = F.col("_rt_digits")
     plain = _plain_decimal_text(F.concat(F.regexp_replace(digits, "[0-9]{15}$", ""), F.lit("."),
                                          F.substring(digits, -15, 15)))
     text = (F.when(x == 0, F.lit("0.0"))
-            .when(k <= 0, format_decimal_rate(x))
-            .when(k > 126, F.lit("0.0"))
+            .when(kk <= 0, format_decimal_rate(x))
+            .when(kk > 126, F.lit("0.0"))
             .otherwise(plain))
     signed = F.when(c < 0, F.concat(F.lit("-"), text)).otherwise(text)
     finite = c.isNotNull() & ~F.isnan(c) & (x != F.lit(float("inf")))
-    return F.when(finite, signed).otherwise(F.lit("null"))
+    step = step.withColumn(out, F.when(finite, signed).otherwise(F.lit("null")))
+    return step.drop("_rt_k", "_rt_div", "_rt_scaled", "_rt_q0", "_rt_r0", "_rt_q1", "_rt_twice", "_rt_whole",
+                     "_rt_digits")
 
 
-def format_rate(col: Column | str, exact_decimal: bool = True) -> Column:
-    """Rate as plain decimal text: rounded to 15 places, trailing zeros removed, one decimal at least.
+def with_rate_text(df: DataFrame, col: str = "rate", out: str = "rate_text") -> DataFrame:
+    """Add ``out``, the rate column as plain decimal text, exact for decimal and double columns.
 
-    ``1.19`` stays ``1.19``, ``3`` becomes ``3.0`` and a null becomes the text ``null``.
-    Pass ``exact_decimal=False`` for a double column.
+    Rounded to 15 places, trailing zeros removed, at least one decimal (``1.19``,
+    ``3.0``); a null rate is the text ``null``.
     """
-    return format_decimal_rate(col) if exact_decimal else format_double_rate(col)
-
-
-def rate_text(routes: DataFrame, col: str = "rate") -> Column:
-    """The rate column of ``routes`` as text, exact for both decimal and double columns."""
     from pyspark.sql.types import DecimalType
 
-    return format_rate(col, exact_decimal=isinstance(routes.schema[col].dataType, DecimalType))
+    if isinstance(df.schema[col].dataType, DecimalType):
+        return df.withColumn(out, format_decimal_rate(col))
+    return with_double_rate_text(df, col, out)
 
 
 def route_item(dep: Column, arr: Column, depdate: Column, cabin: Column, rate: Column) -> Column:
     """One packed item ``(dep,arr,yyyy-MM-dd,cabin,rate)``; a null field is the text ``null``.
 
-    ``rate`` is the rate already rendered as text (see :func:`rate_text`).
+    ``rate`` is the rate already rendered as text (see :func:`with_rate_text`).
     """
     null = F.lit("null")
     return F.concat(
@@ -98,7 +107,7 @@ def route_item(dep: Column, arr: Column, depdate: Column, cabin: Column, rate: C
 def route_object(dep: Column, arr: Column, depdate: Column, cabin: Column, rate: Column) -> Column:
     """One compact JSON object ``{"dep":..,"arr":..,"date":..,"cabin":..,"rate":..}``.
 
-    Strings are escaped by ``to_json``; the rate text (see :func:`rate_text`) is
+    Strings are escaped by ``to_json``; the rate text (see :func:`with_rate_text`) is
     spliced in as a plain JSON number so that it prints exactly as in the packed text.
     """
     head = F.to_json(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.codes import normalize_code
 from wayfarer.functions.dates import as_date, parse_day, utc_day
-from wayfarer.functions.packing import best_last, rate_text, route_item
+from wayfarer.functions.packing import best_last, route_item, with_rate_text
 from wayfarer.operators.ranking import rank_routes
 from wayfarer.operators.scoring import decay_weight, route_stats
 from wayfarer.plans.blend import BLEND_TOP, blended_routes, merge_routes
@@ -83,8 +83,9 @@ def hit_counts(flags: DataFrame) -> DataFrame:
 def evaluate(tickets: DataFrame, predictions: DataFrame) -> DataFrame:
     """One evaluation row per buyer: hits, tickets, bought routes and the packed predictions (or '')."""
     counts = hit_counts(flag_hits(tickets, predictions))
-    item = route_item(F.col("dep"), F.col("arr"), F.col("depdate"), F.col("cabin"), rate_text(predictions))
-    packed = best_last(predictions.join(counts.select("userid"), "userid", "left_semi"), item)
+    buyers_predictions = with_rate_text(predictions.join(counts.select("userid"), "userid", "left_semi"))
+    item = route_item(F.col("dep"), F.col("arr"), F.col("depdate"), F.col("cabin"), F.col("rate_text"))
+    packed = best_last(buyers_predictions, item)
     packed = packed.select("userid", F.array_join("items", "#").alias("predict"))
     return counts.join(packed, "userid", "left").select(
         "userid", "num", "ticketsize", "tickets", F.coalesce("predict", F.lit("")).alias("predict"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.codes import normalize_code
 from wayfarer.functions.dates import as_date, parse_day
-from wayfarer.functions.packing import best_last, rate_text, route_item, route_object
+from wayfarer.functions.packing import best_last, route_item, route_object, with_rate_text
 from wayfarer.operators.ranking import rank_routes
 from wayfarer.operators.scoring import decay_weight, route_stats
 
@@ -136,14 +136,16 @@ def best_route(searches: DataFrame, as_of=AS_OF) -> DataFrame:
 
 def pack_route_list(routes: DataFrame) -> DataFrame:
     """``userid, n, data`` with ``data`` the '#'-joined items, best route last."""
-    item = route_item(F.col("dep"), F.col("arr"), F.col("depdate"), F.col("cabin"), rate_text(routes))
+    routes = with_rate_text(routes)
+    item = route_item(F.col("dep"), F.col("arr"), F.col("depdate"), F.col("cabin"), F.col("rate_text"))
     packed = best_last(routes, item)
     return packed.select("userid", "n", F.array_join("items", "#").alias("data"))
 
 
 def json_route_list(routes: DataFrame) -> DataFrame:
     """``userid, offline`` with ``offline`` a compact JSON array, best route last."""
-    obj = route_object(F.col("dep"), F.col("arr"), F.col("depdate"), F.col("cabin"), rate_text(routes))
+    routes = with_rate_text(routes)
+    obj = route_object(F.col("dep"), F.col("arr"), F.col("depdate"), F.col("cabin"), F.col("rate_text"))
     listed = best_last(routes, obj)
     return listed.select("userid", F.concat(F.lit("["), F.array_join("items", ","), F.lit("]")).alias("offline"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions import binary
 from wayfarer.functions.dates import day_text
-from wayfarer.functions.packing import NUMBER_PATTERN, format_rate, route_item, route_object
+from wayfarer.functions.packing import NUMBER_PATTERN, route_item, route_object, with_rate_text
 from wayfarer.operators.catalog import replace_table
 from wayfarer.operators.cells import read_wide
 from wayfarer.operators.layout import storage_order
@@ -31,10 +31,11 @@ PROFILE_QUALIFIERS = ["dep", "arr", "depdate", "cabin", "rate", "data", "offline
 
 def profile_rows(routes: DataFrame) -> DataFrame:
     """One row per user: the best route's fields, the packed list and the JSON list (best last)."""
-    rate_text = format_rate("rate")
+    routes = with_rate_text(routes)
+    rate_text = F.col("rate_text")
     item = route_item(F.col("dep"), F.col("arr"), F.col("depdate"), F.col("cabin"), rate_text)
     obj = route_object(F.col("dep"), F.col("arr"), F.col("depdate"), F.col("cabin"), rate_text)
-    entry = F.struct(F.col("rank").alias("r"), item.alias("item"), obj.alias("obj"),
+    entry = F.struct(F.col("rank").alias("r"), item.alias("item"), obj.alias("obj"), rate_text.alias("text"),
                      F.struct("dep", "arr", "depdate", "cabin", "rate").alias("route"))
     per_user = routes.groupBy("userid").agg(F.sort_array(F.collect_list(entry), asc=False).alias("e"))
     best = F.element_at("e", -1)["route"]
@@ -43,7 +44,7 @@ def profile_rows(routes: DataFrame) -> DataFrame:
         F.coalesce(best["cabin"], F.lit("null")).alias("cabin"), best["rate"].cast("double").alias("rate"),
         F.array_join(F.transform("e", lambda x: x["item"]), "#").alias("data"),
         F.concat(F.lit("["), F.array_join(F.transform("e", lambda x: x["obj"]), ","), F.lit("]")).alias("offline"),
-        format_rate(best["rate"]).alias("_rate_text"))
+        F.element_at("e", -1)["text"].alias("_rate_text"))
 
 
 def profile_cells_of(rows: DataFrame, version: int) -> DataFrame:
