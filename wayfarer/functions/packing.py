@@ -140,13 +140,13 @@ def unpack_items(data: Column) -> Column:
 
     def parse(x):
         fields = F.split(F.translate(x["item"], "()", ""), ",")
-        cabin = fields.getItem(3)
-        rate_text = fields.getItem(4)
+        cabin = F.get(fields, 3)
+        rate_text = F.get(fields, 4)
         return F.struct(
             x["pos"].cast("int").alias("pos"),
-            fields.getItem(0).alias("dep"),
-            fields.getItem(1).alias("arr"),
-            parse_day(fields.getItem(2)).alias("depdate"),
+            F.get(fields, 0).alias("dep"),
+            F.get(fields, 1).alias("arr"),
+            parse_day(F.get(fields, 2)).alias("depdate"),
             F.when(cabin != F.lit("null"), cabin).alias("cabin"),
             F.when(rate_text.rlike(NUMBER_PATTERN), rate_text.try_cast("double")).alias("rate"),
             F.size(fields).alias("nfields"),
