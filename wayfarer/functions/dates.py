@@ -21,7 +21,7 @@ def as_date(value) -> _dt.date:
 def parse_day(col: Column | str) -> Column:
     """A real ``yyyy-MM-dd`` date, else null (``2026-02-30``, ``20260405`` and blanks give null)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(DAY_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DAY_PATTERN), c.try_cast("date"))
 
 
 def utc_day(col: Column | str) -> Column:

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -179,18 +180,22 @@ def apply_mutation_queue(spark: SparkSession, cells: DataFrame, mutations: DataF
     pending = mutations if done is None else mutations.where(F.col("batch_id") > F.lit(done))
     if through_batch is not None:
         pending = pending.where(F.col("batch_id") <= F.lit(through_batch))
-    top = pending.agg(F.max("batch_id").alias("b")).collect()[0]["b"]
-    if top is None:
-        if current_dir is None:
-            return retain_versions(cells, max_versions)
-        return spark.read.parquet(f"{current_dir}/published")
-    base = cells if current_dir is None else spark.read.parquet(f"{current_dir}/working")
-    working, rejected = apply_queue(base, pending, declared, max_versions=None)
-    version_dir = f"{state_dir}/tables/through_batch={top}-{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S%f}"
-    working.write.parquet(f"{version_dir}/working")
+    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        top = pending.agg(F.max("batch_id").alias("b")).collect()[0]["b"]
+        if top is None:
+            if current_dir is None:
+                return retain_versions(cells, max_versions)
+            return spark.read.parquet(f"{current_dir}/published")
+        base = cells if current_dir is None else spark.read.parquet(f"{current_dir}/working")
+        working, rejected = apply_queue(base, pending, declared, max_versions=None)
+        version_dir = f"{state_dir}/tables/through_batch={top}-{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S%f}"
+        working.write.parquet(f"{version_dir}/working")
+        rejected.write.mode("append").parquet(f"{state_dir}/rejected")
+    finally:
+        pending.unpersist()
     stored = spark.read.parquet(f"{version_dir}/working")
     retain_versions(stored, max_versions).orderBy(*storage_order()).write.parquet(f"{version_dir}/published")
-    rejected.write.mode("append").parquet(f"{state_dir}/rejected")
     marker = spark.createDataFrame([(int(top), version_dir, _dt.datetime.now(_dt.timezone.utc))], PROGRESS_SCHEMA)
     marker.write.mode("append").parquet(f"{state_dir}/progress")
     return spark.read.parquet(f"{version_dir}/published")

@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.functions.codes import normalize_code
-from wayfarer.functions.dates import as_date, parse_day, utc_day
+from wayfarer.functions.dates import as_date, utc_day
 from wayfarer.functions.packing import best_last, route_item, with_rate_text
 from wayfarer.operators.ranking import rank_routes
-from wayfarer.operators.scoring import decay_weight, route_stats
-from wayfarer.plans.blend import BLEND_TOP, blended_routes, merge_routes
+from wayfarer.operators.scoring import decay_weight
+from wayfarer.plans.blend import BLEND_TOP, blended_routes
 from wayfarer.plans.profiles import AS_OF, DECAY, LOOKBACK_DAYS, PROFILE_TOP, recent_search_filter
 
 # Order statuses that mean paid or ticketed, compared as exact text.
@@ -126,26 +126,19 @@ def backtest_hit_rates(searches: DataFrame, orders: DataFrame, details: DataFram
     tagged = tagged.withColumn("day", F.explode(F.sequence(
         F.greatest(F.date_add("dt", 1), lo), F.least(F.date_add("dt", lookback_days), hi))))
     hist_rows = tagged.where(recent_search_filter(tagged, F.col("day"), lookback_days)).select(
-        "day", "seq", "userid", normalize_code("dep").alias("dep"), normalize_code("arr").alias("arr"),
-        F.col("searchcabincode").alias("cabin"), parse_day("pdate").alias("pdate"), "dt")
+        "day", "userid", normalize_code("dep").alias("dep"), normalize_code("arr").alias("arr"), "dt")
+    # Hits depend on which routes are predicted, so only rates matter here: no medians or cabins.
     weight = decay_weight(F.datediff("day", "dt"), decay)
-    hist = rank_routes(route_stats(hist_rows, ["day", "userid", "dep", "arr"], weight=weight),
-                       ["day", "userid"], top=profile_top)
-    hist = hist.select("day", "userid", "dep", "arr", "depdate", "cabin", F.col("rate").cast("double"),
-                       F.col("rank").cast("long").alias("pos"))
+    hist_rates = hist_rows.groupBy("day", "userid", "dep", "arr").agg(F.sum(weight).alias("rate"))
+    hist = rank_routes(hist_rates, ["day", "userid"], top=profile_top).select(
+        "day", "userid", "dep", "arr", F.col("rate").cast("double").alias("rate"))
 
     # Today: every search logged on the replay day.
-    now_rows = searches.where((F.col("dt") >= lo) & (F.col("dt") <= hi)).select(
-        F.col("dt").alias("day"), "seq", "userid", normalize_code("dep").alias("dep"),
-        normalize_code("arr").alias("arr"), parse_day("pdate").alias("pdate"),
-        F.col("searchcabincode").alias("cabin"))
-    now = route_stats(now_rows, ["day", "userid", "dep", "arr"]).select(
-        "day", "userid", "dep", "arr", "depdate", "cabin", "rate")
-
-    merged = (hist.select("*", F.lit(0).alias("_today"))
-              .unionByName(now.select("*", F.lit(1).alias("_today"), F.lit(0).cast("long").alias("pos")))
-              .groupBy("day", "userid", "dep", "arr")
-              .agg(F.sum("rate").alias("rate")))
+    now = searches.where((F.col("dt") >= lo) & (F.col("dt") <= hi)).select(
+        F.col("dt").alias("day"), "userid", normalize_code("dep").alias("dep"), normalize_code("arr").alias("arr"),
+        F.lit(1.0).alias("rate"))
+
+    merged = hist.unionByName(now).groupBy("day", "userid", "dep", "arr").agg(F.sum("rate").alias("rate"))
     predicted = rank_routes(merged, ["day", "userid"], top=blend_top).select(
         "day", "userid", "dep", "arr", F.lit(True).alias("_hit"))
 

@@ -177,39 +177,44 @@ def _objects(text) -> F.Column:
     return F.from_json(text, "array<string>")
 
 
-def flatten_fare_flights(fares: DataFrame) -> DataFrame:
+def flatten_fare_flights(fares: DataFrame, keep=()) -> DataFrame:
     """Every cabin price of every flight in the fare payloads, with 1-based positions.
 
     Records and prices that are not JSON objects are skipped. ``price`` is the
-    ``fp`` text as a number when it is all digits.
+    ``fp`` text as a number when it is all digits. Columns named in ``keep`` are
+    carried through from the fare cells.
     """
-    flights = fares.select("row_key", "kind", "hour", F.posexplode(_objects(F.col("payload"))).alias("fp0", "rec"))
+    carried = list(keep)
+    flights = fares.select("row_key", "kind", "hour", *carried,
+                           F.posexplode(_objects(F.col("payload"))).alias("fp0", "rec"))
     flights = flights.where(F.ltrim(F.col("rec")).startswith("{")).select(
-        "row_key", "kind", "hour", (F.col("fp0") + 1).cast("int").alias("flight_pos"),
+        "row_key", "kind", "hour", *carried, (F.col("fp0") + 1).cast("int").alias("flight_pos"),
         F.from_json("rec", FLIGHT_SCHEMA).alias("f"))
     prices = flights.select("*", F.posexplode("f.cs").alias("pp0", "price_text"))
     prices = prices.where(F.ltrim(F.col("price_text")).startswith("{")).withColumn(
         "p", F.from_json("price_text", PRICE_SCHEMA))
     fp = F.col("p.fp")
     return prices.select(
-        "row_key", "kind", "hour", "flight_pos", (F.col("pp0") + 1).cast("int").alias("price_pos"),
+        "row_key", "kind", "hour", *carried, "flight_pos", (F.col("pp0") + 1).cast("int").alias("price_pos"),
         F.col("f.no").alias("flight_no"), F.col("f.airc").alias("carrier"), F.col("f.st").alias("dep_clock"),
         (F.col("f.sh") == F.lit("1")).alias("shared"), F.col("p.cw").alias("cabin_class"),
         F.when(fp.rlike("^[0-9]+$"), fp.try_cast("long")).alias("price"))
 
 
 def cheapest_fares(fares: DataFrame) -> DataFrame:
-    """Lowest price per (route, departure day, kind) in the newest hour, and the flights that offer it."""
-    prices = flatten_fare_flights(fares).join(
-        fares.select("row_key", "kind", "hour", "dc", "ac", "depart_date"), ["row_key", "kind", "hour"])
+    """Lowest price per (route, departure day, kind) in the newest hour, and the flights that offer it.
+
+    The newest hour is found with a window over each group's cells, before the
+    payloads are flattened, so the cells are read once and never joined back.
+    """
     group = ["dc", "ac", "depart_date", "kind"]
-    newest = fares.groupBy(*group).agg(F.max("hour").alias("hour"))
-    latest = prices.join(newest, group + ["hour"]).where(F.col("price").isNotNull())
-    low = latest.groupBy(*group).agg(F.first("hour").alias("hour"), F.min("price").alias("min_price"))
-    winners = latest.join(low.select(*group, F.col("min_price").alias("price")), group + ["price"])
-    flights = winners.groupBy(*group).agg(F.array_sort(F.collect_set("flight_no")).alias("flights"))
-    return low.join(flights, group, "left").select(*group, "hour", "min_price",
-                                                   F.coalesce("flights", F.array().cast("array<string>")).alias("flights"))
+    newest = fares.withColumn("_newest", F.max("hour").over(Window.partitionBy(*group)))
+    latest = newest.where(F.col("hour") == F.col("_newest"))
+    prices = flatten_fare_flights(latest, keep=["dc", "ac", "depart_date"]).where(F.col("price").isNotNull())
+    low = prices.withColumn("_min", F.min("price").over(Window.partitionBy(*group)))
+    return low.where(F.col("price") == F.col("_min")).groupBy(*group).agg(
+        F.first("hour").alias("hour"), F.first("_min").alias("min_price"),
+        F.array_sort(F.collect_set("flight_no")).alias("flights"))
 
 
 def flights_json(lines: DataFrame, day, kind: str = "zhifei") -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,10 +85,14 @@ def train_publish_profiles(spark: SparkSession, searches: DataFrame, cells: Data
     ``out_dir/best_route_cells``, both sorted by family, key, qualifier and
     version descending. Returns the profile table as stored.
     """
-    rows, new_cells, best = publish_profiles(searches, cells, as_of, version, max_versions)
-    stored = replace_table(rows, profile_table)
-    new_cells.orderBy(*storage_order()).write.parquet(f"{out_dir}/profile_cells")
-    best.orderBy(*storage_order()).write.parquet(f"{out_dir}/best_route_cells")
+    ranked = profile_rows(profile_routes_exact(searches, as_of)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = replace_table(ranked.drop("_rate_text"), profile_table)
+        new_cells = merge_cells(cells, profile_cells_of(ranked, version), None, max_versions)
+        new_cells.orderBy(*storage_order()).write.parquet(f"{out_dir}/profile_cells")
+        best_route_cells(ranked, version).orderBy(*storage_order()).write.parquet(f"{out_dir}/best_route_cells")
+    finally:
+        ranked.unpersist()
     return stored
 
 
