@@ -15,6 +15,7 @@ each map task before anything is shuffled:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +28,22 @@ def upper_median_day(col: str) -> Column:
     return F.date_from_unix_date(F.expr(UPPER_MEDIAN_DAY.format(col=col)).cast("int"))
 
 
-def decay_weight(age_days: Column, decay: float) -> Column:
-    """``decay ** age`` as an exact ``decimal(18,15)``.
+def decay_weight(age_days: Column, decay: float, max_age: int) -> Column:
+    """``decay ** age`` as an exact ``decimal(18,15)``, looked up from a literal table of ages 1..max_age.
 
     Powers of 0.7 up to age 15 have at most 15 decimals, so summing them as
-    decimals is exact and two routes with equal history always tie exactly.
+    decimals is exact and two routes with equal history always tie exactly. The
+    weights fit Spark's long-backed decimal form, so the per-row sum stays on
+    its fast path; ages outside 1..max_age weigh nothing (null).
     """
-    return F.round(F.pow(F.lit(decay), age_days), 15).cast("decimal(18,15)")
+    table = F.array(*[F.lit(w).cast("decimal(18,15)") for w in decay_weights(decay, max_age)])
+    return F.get(table, age_days - 1)
+
+
+def decay_weights(decay: float, max_age: int) -> list[Decimal]:
+    """``decay ** age`` for ages 1..max_age, each rounded to 15 decimals (exact for 0.7 up to age 15)."""
+    base = Decimal(repr(decay))
+    return [(base ** age).quantize(Decimal(1).scaleb(-15), rounding=ROUND_HALF_UP) for age in range(1, max_age + 1)]
 
 
 def route_stats(rows: DataFrame, keys: Sequence[str], weight: Column | None = None,

@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.functions.codes import normalize_code
-from wayfarer.functions.dates import as_date, utc_day
+from wayfarer.functions.dates import as_date, parse_day, utc_day
 from wayfarer.functions.packing import best_last, route_item, with_rate_text
 from wayfarer.operators.ranking import rank_routes
 from wayfarer.operators.scoring import decay_weight
 from wayfarer.plans.blend import BLEND_TOP, blended_routes
-from wayfarer.plans.profiles import AS_OF, DECAY, LOOKBACK_DAYS, PROFILE_TOP, recent_search_filter
+from wayfarer.plans.profiles import ANONYMOUS_USER, AS_OF, DECAY, LOOKBACK_DAYS, PROFILE_TOP
 
 # Order statuses that mean paid or ticketed, compared as exact text.
 PAID_STATUSES = ["5", "52", "53", "71", "73", "74", "75"]
@@ -120,16 +120,26 @@ def backtest_hit_rates(searches: DataFrame, orders: DataFrame, details: DataFram
     first = last - _dt.timedelta(days=days - 1)
     lo, hi = F.lit(first), F.lit(last)
 
-    # History: route_profiles as of each replay day d, from searches with dt in [d-lookback, d-1].
-    tagged = searches.where((F.col("dt") >= F.lit(first - _dt.timedelta(days=lookback_days)))
+    # History: route_profiles as of each replay day d, from searches with dt in [d-lookback, d-1] and
+    # pdate >= d. Rows are first counted per (user, route, log day, last replay day they can count for),
+    # which also applies every day-independent filter once, then spread over their replay days.
+    window = searches.where((F.col("dt") >= F.lit(first - _dt.timedelta(days=lookback_days)))
                             & (F.col("dt") <= F.lit(last - _dt.timedelta(days=1))))
-    tagged = tagged.withColumn("day", F.explode(F.sequence(
-        F.greatest(F.date_add("dt", 1), lo), F.least(F.date_add("dt", lookback_days), hi))))
-    hist_rows = tagged.where(recent_search_filter(tagged, F.col("day"), lookback_days)).select(
-        "day", "userid", normalize_code("dep").alias("dep"), normalize_code("arr").alias("arr"), "dt")
+    pdate = parse_day("pdate")
+    kept = window.where(((F.col("searchid") == F.lit("NULL")) | (F.col("usecache") == F.lit(1)))
+                        & (F.col("userid") != F.lit(ANONYMOUS_USER)) & pdate.isNotNull())
+    last_day = F.least(pdate, F.date_add("dt", lookback_days), hi)
+    counted = kept.groupBy("userid", normalize_code("dep").alias("dep"), normalize_code("arr").alias("arr"),
+                           "dt", last_day.alias("last_day")).agg(F.count(F.lit(1)).alias("n"))
+    first_day = F.greatest(F.date_add("dt", 1), lo)
+    spread = counted.where(first_day <= F.col("last_day")).withColumn(
+        "day", F.explode(F.sequence(first_day, F.col("last_day"))))
     # Hits depend on which routes are predicted, so only rates matter here: no medians or cabins.
-    weight = decay_weight(F.datediff("day", "dt"), decay)
-    hist_rates = hist_rows.groupBy("day", "userid", "dep", "arr").agg(F.sum(weight).alias("rate"))
+    weight = decay_weight(F.datediff("day", "dt"), decay, lookback_days)
+    # Most rows are single searches; only repeated ones pay for a decimal product.
+    weighted = F.when(F.col("n") == 1, weight).otherwise(weight * F.col("n").cast("decimal(18,0)"))
+    hist_rates = spread.groupBy("day", "userid", "dep", "arr").agg(
+        F.sum(weighted).cast("decimal(38,15)").alias("rate"))
     hist = rank_routes(hist_rates, ["day", "userid"], top=profile_top).select(
         "day", "userid", "dep", "arr", F.col("rate").cast("double").alias("rate"))
 

@@ -78,7 +78,7 @@ def profile_route_stats(searches: DataFrame, as_of=AS_OF, lookback_days: int = L
                         decay: float = DECAY) -> DataFrame:
     """Per (userid, dep, arr): exact decimal ``rate``, ``searches``, ``depdate`` and ``cabin``."""
     rows = _profile_input(searches, as_of, lookback_days)
-    weight = decay_weight(F.datediff(_as_of(as_of), F.col("dt")), decay)
+    weight = decay_weight(F.datediff(_as_of(as_of), F.col("dt")), decay, lookback_days)
     return route_stats(rows, ["userid", "dep", "arr"], weight=weight)
 
 
@@ -86,7 +86,7 @@ def decayed_scores(searches: DataFrame, as_of=AS_OF, lookback_days: int = LOOKBA
                    decay: float = DECAY) -> DataFrame:
     """Recency-weighted score and search count per user and route, before any cut."""
     rows = _profile_input(searches, as_of, lookback_days)
-    weight = decay_weight(F.datediff(_as_of(as_of), F.col("dt")), decay)
+    weight = decay_weight(F.datediff(_as_of(as_of), F.col("dt")), decay, lookback_days)
     return rows.groupBy("userid", "dep", "arr").agg(
         F.sum(weight).cast("double").alias("score"), F.count(F.lit(1)).alias("searches"))
 
