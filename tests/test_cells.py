@@ -140,3 +140,25 @@ def test_read_columns_and_latest_match_model(spark):
     assert latest[("k1", "basic", "dep", 3)] == "PEK" and len(latest) == 4
     assert as_dict(cell_ops.latest_cells(cell_ops.latest_cells(cells).select(*cell_ops.CELL_COLUMNS))
                    .select(*cell_ops.CELL_COLUMNS)) == latest
+
+
+def test_positional_values_with_their_own_versions(spark):
+    from wayfarer.operators.mutations import fixed_to_cells
+
+    rows = spark.createDataFrame(
+        [("r1", [("v1", 5), (None, 6), ("v3", 7)])],
+        "row_key string, values array<struct<value:string,ts:bigint>>")
+    got = {(r.qualifier, r.ts, r.value) for r in fixed_to_cells(rows, "basic", ["h1", "h2"], None).collect()}
+    assert got == {("h1", 5, "v1")}
+
+
+def test_bulk_write_drops_undeclared_families(spark, tmp_path):
+    from wayfarer.operators.mutations import nested_to_cells
+
+    cells = cells_df(spark, {("r1", "basic", "a", 1): "old"})
+    rows = spark.createDataFrame([("r1", {"basic": {"a": "new"}, "archive": {"z": "x"}})],
+                                 "row_key string, families map<string,map<string,string>>")
+    writes, rejected = nested_to_cells(rows, version=2)
+    out = cell_jobs.bulk_write(spark, cells, writes, str(tmp_path / "bulk"), ["r0"])
+    assert as_dict(out) == {("r1", "basic", "a", 1): "old", ("r1", "basic", "a", 2): "new"}
+    assert [r.family for r in rejected.collect()] == ["archive"]

@@ -111,3 +111,10 @@ def test_fare_loader_is_idempotent_and_resumes(spark, tmp_path):
     rejected = fares.load_fare_files(spark, df, table)
     assert sorted(fares.read_fares(spark, table).collect()) == sorted(fares.load_fares(df).collect())
     assert [(r.line_id, r.error) for r in rejected.collect()] == [(3, "json")]
+
+
+def test_expand_hours(spark):
+    day = dt.date(2026, 3, 31)
+    loaded = fares.load_fares(lines(spark, [(1, day, 3, "zhifei", quote("SHA", "PEK", "2026-04-02"))]))
+    hours = sorted(r.hour for r in fares.expand_hours(loaded).collect())
+    assert hours == list(range(24))

@@ -111,10 +111,18 @@ def assign_ranges(keys: DataFrame, splits: DataFrame, key_col: str = "row_key")
     return keys.select(key_col).distinct().select(key_col, range_number(F.col(key_col), split_keys).alias("range_no"))
 
 
-def file_number(key: Column, files: int) -> Column:
-    """A repeatable file number: the first 8 hex digits of MD5(key) as an unsigned integer, modulo ``files``."""
+MAX_FILES_PER_RANGE = 32
+
+
+def file_number(key: Column, files: int, max_files: int = MAX_FILES_PER_RANGE) -> Column:
+    """A repeatable file number: the first 8 hex digits of MD5(key) as an unsigned integer, modulo ``files``.
+
+    ``files`` must be positive and at most ``max_files``.
+    """
     if files <= 0:
         raise ValueError("files must be positive")
+    if files > max_files:
+        raise ValueError(f"files must be at most {max_files}")
     return F.pmod(F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long"), F.lit(files)).cast("int")
 
 

@@ -109,22 +109,28 @@ def map_to_cells(rows: DataFrame, family: str, version: int | None = None, key_c
                            value.alias("value")).where(F.col("value").isNotNull() & F.col("ts").isNotNull())
 
 
-def fixed_to_cells(rows: DataFrame, family: str, headers: Sequence[str], version: int,
+def fixed_to_cells(rows: DataFrame, family: str, headers: Sequence[str], version: int | None,
                    key_col: str = "row_key", values_col: str = "values") -> DataFrame:
     """Positional ``(row_key, array<value>)`` rows to cells under ``headers``.
 
     Values pair with headers by position and the longer list is cut. A header
     named twice keeps the later position's value; a null value writes no cell.
+    With ``version=None`` each element is a ``struct<value, ts>`` carrying its
+    own version.
     """
     hdr = F.array(*[F.lit(h) for h in headers])
     n = len(headers)
     exploded = rows.select(F.col(key_col).alias("row_key"),
-                           F.posexplode(F.slice(F.col(values_col), 1, n)).alias("pos", "value"))
+                           F.posexplode(F.slice(F.col(values_col), 1, n)).alias("pos", "_v"))
+    if version is None:
+        value, ts = F.col("_v.value"), F.col("_v.ts").cast("long")
+    else:
+        value, ts = F.col("_v"), F.lit(version).cast("long")
     cells = exploded.select("row_key", F.lit(family).alias("family"),
                             F.element_at(hdr, F.col("pos") + 1).alias("qualifier"),
-                            F.lit(version).cast("long").alias("ts"), "value",
+                            ts.alias("ts"), value.alias("value"),
                             order_of(F.lit(0), F.col("pos")).alias("_order"))
-    return cells.where(F.col("value").isNotNull())
+    return cells.where(F.col("value").isNotNull() & F.col("ts").isNotNull())
 
 
 def nested_to_cells(rows: DataFrame, declared: Iterable[str] = DECLARED_FAMILIES, version: int | None = None,

@@ -201,6 +201,20 @@ def apply_mutation_queue(spark: SparkSession, cells: DataFrame, mutations: DataF
     return spark.read.parquet(f"{version_dir}/published")
 
 
+def bulk_write(spark: SparkSession, cells: DataFrame, writes: DataFrame, path: str, split_keys: list[str],
+               declared: Iterable[str] = DECLARED_FAMILIES, max_versions: int = MAX_VERSIONS,
+               files_per_range: int = 1) -> DataFrame:
+    """Merge cells of any write shape into ``cells`` and write the result as sorted, range-split files.
+
+    ``writes`` comes from :func:`map_to_cells`, :func:`fixed_to_cells` or
+    :func:`nested_to_cells` (with or without per-value versions); families the
+    table does not declare are dropped. Returns the written table.
+    """
+    kept = writes.where(F.col("family").isin(list(declared)))
+    write_sorted_cells(merge_cells(cells, kept, None, max_versions), path, split_keys, files_per_range)
+    return spark.read.parquet(path).select(*CELL_COLUMNS)
+
+
 def bulk_load(spark: SparkSession, cells: DataFrame, mutations: DataFrame, path: str, ranges: int = 8,
               declared: Iterable[str] = DECLARED_FAMILIES, max_versions: int = MAX_VERSIONS) -> DataFrame:
     """Bulk-load all valid puts into ``cells`` and write the result as sorted, range-split files.

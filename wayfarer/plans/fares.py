@@ -161,6 +161,11 @@ def write_layouts(layouts: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/tall").unionByName(spark.read.parquet(f"{path}/wide"))
 
 
+def expand_hours(fares: DataFrame, hours: int = MAX_HOURS) -> DataFrame:
+    """Repeat each fare snapshot at every hour version 0..hours-1 (to seed a table with a full day of versions)."""
+    return fares.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))).select(*fares.columns)
+
+
 def fares_as_of_hour(fares: DataFrame, hour: int) -> DataFrame:
     """Per (row_key, kind), its newest version at or before ``hour``."""
     before = fares.where(F.col("hour") <= F.lit(hour))
