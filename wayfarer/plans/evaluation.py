@@ -81,14 +81,33 @@ def hit_counts(flags: DataFrame) -> DataFrame:
 
 
 def evaluate(tickets: DataFrame, predictions: DataFrame) -> DataFrame:
-    """One evaluation row per buyer: hits, tickets, bought routes and the packed predictions (or '')."""
-    counts = hit_counts(flag_hits(tickets, predictions))
-    buyers_predictions = with_rate_text(predictions.join(counts.select("userid"), "userid", "left_semi"))
-    item = route_item(F.col("dep"), F.col("arr"), F.col("depdate"), F.col("cabin"), F.col("rate_text"))
-    packed = best_last(buyers_predictions, item)
-    packed = packed.select("userid", F.array_join("items", "#").alias("predict"))
-    return counts.join(packed, "userid", "left").select(
-        "userid", "num", "ticketsize", "tickets", F.coalesce("predict", F.lit("")).alias("predict"))
+    """One evaluation row per buyer: hits, tickets, bought routes and the packed predictions (or '').
+
+    The predictions are read once: per user, one aggregation yields both the
+    packed text and the list of predicted (dep, arr) pairs, and tickets reduced
+    to (buyer, route, count) are joined to it once on the buyer.
+    """
+    items = with_rate_text(predictions).select(
+        "userid", "rank", "dep", "arr",
+        route_item(F.col("dep"), F.col("arr"), F.col("depdate"), F.col("cabin"), F.col("rate_text")).alias("item"))
+    ordered = F.sort_array(F.collect_list(F.struct("rank", "item", "dep", "arr")), asc=False)
+    per_user = items.groupBy("userid").agg(ordered.alias("e")).select(
+        "userid", F.array_join(F.transform("e", lambda x: x["item"]), "#").alias("predict"),
+        F.transform("e", lambda x: F.struct(x["dep"].alias("dep"), x["arr"].alias("arr"))).alias("routes"))
+    bought = tickets.groupBy("userid", "dep", "arr").agg(F.count(F.lit(1)).alias("cnt"))
+    joined = bought.join(per_user, "userid", "left")
+    hit = F.coalesce(F.exists("routes", lambda r: (r["dep"] == F.col("dep")) & (r["arr"] == F.col("arr"))),
+                     F.lit(False))
+    per_buyer = joined.groupBy("userid").agg(
+        F.sum(F.when(hit, F.col("cnt")).otherwise(F.lit(0))).cast("int").alias("num"),
+        F.sum("cnt").cast("int").alias("ticketsize"),
+        F.sort_array(F.collect_list(F.struct("dep", "arr", "cnt"))).alias("_routes"),
+        F.first("predict", ignorenulls=True).alias("predict"))
+    tickets_list = F.flatten(F.transform(
+        "_routes", lambda r: F.array_repeat(F.struct(r["dep"].alias("dep"), r["arr"].alias("arr")),
+                                            r["cnt"].cast("int"))))
+    return per_buyer.select("userid", "num", "ticketsize", tickets_list.alias("tickets"),
+                            F.coalesce("predict", F.lit("")).alias("predict"))
 
 
 def evaluate_predictions(orders: DataFrame, details: DataFrame, searches: DataFrame, cells: DataFrame,
