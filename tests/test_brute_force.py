@@ -53,3 +53,54 @@ def test_cheapest_fares_brute_force(spark, data_root):
     got = {(r.dc, r.ac, r.depart_date, r.kind): (r.hour, r.min_price, list(r.flights))
            for r in fares.cheapest_fares(loaded).collect()}
     assert got == want
+
+
+def test_fare_lead_curve_brute_force(spark, data_root):
+    from wayfarer.plans import monitoring
+
+    root = os.path.join(data_root, "sf0.01")
+    loaded = fares.load_fares(read_table(spark, root, "fare_quote_lines"))
+    cells = {}
+    for r in loaded.collect():
+        key = (r.row_key, r.kind)
+        if key not in cells or r.hour > cells[key].hour:
+            cells[key] = r
+    cheapest = {}
+    for p in fares.flatten_fare_flights(loaded).collect():
+        c = cells[(p.row_key, p.kind)]
+        if p.hour == c.hour and p.price is not None:
+            cheapest[(p.row_key, p.kind)] = min(p.price, cheapest.get((p.row_key, p.kind), p.price))
+    groups = defaultdict(list)
+    for key, price in cheapest.items():
+        c = cells[key]
+        groups[(c.dc, c.ac, c.kind, c.lead_days)].append(price)
+    want = {g: (len(v), min(v), sorted(v)[len(v) // 2]) for g, v in groups.items()}
+    got = {(r.dc, r.ac, r.kind, r.lead_days): (r.cells, r.min_price, r.typical_price)
+           for r in monitoring.fare_lead_curve(loaded).collect()}
+    assert got == want
+
+
+def test_profile_changes_brute_force(spark, data_root):
+    from wayfarer.operators.cells import read_wide
+    from wayfarer.plans import monitoring
+
+    root = os.path.join(data_root, "sf0.01")
+    new = profiles.route_profiles(read_table(spark, root, "flight_searches"))
+    cells = read_table(spark, root, "profile_cells")
+    stored = defaultdict(set)
+    for r in blend.unpack_routes(cells).collect():
+        stored[r.userid].add((r.dep, r.arr))
+    fresh, new_best = defaultdict(set), {}
+    for r in new.collect():
+        fresh[r.userid].add((r.dep, r.arr))
+        if r.rank == 1:
+            new_best[r.userid] = (r.dep, r.arr)
+    stored_best = {r.row_key: (r.dep, r.arr) for r in read_wide(cells, "basic", ["dep", "arr"]).collect()}
+    users = set(stored) | set(fresh) | set(stored_best) | set(new_best)
+    got = {r.userid: r for r in monitoring.profile_changes(new, cells).collect()}
+    assert set(got) == users
+    for u in users:
+        r = got[u]
+        assert (r.kept, r.added, r.dropped) == (len(stored[u] & fresh[u]), len(fresh[u] - stored[u]),
+                                                len(stored[u] - fresh[u]))
+        assert r.best_changed == (stored_best.get(u, (None, None)) != new_best.get(u, (None, None)))

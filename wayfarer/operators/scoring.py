@@ -20,12 +20,17 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-UPPER_MEDIAN_DAY = "percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_date({col}) DESC)"
+def upper_median(sql_expr: str) -> Column:
+    """Element ``n div 2`` (0-based) of the ascending non-null values of a numeric SQL expression, as a double.
+
+    ``percentile_disc(0.5)`` over the values in descending order picks exactly that element.
+    """
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {sql_expr} DESC)")
 
 
 def upper_median_day(col: str) -> Column:
     """Element ``n div 2`` (0-based) of the ascending non-null dates; null when there are none."""
-    return F.date_from_unix_date(F.expr(UPPER_MEDIAN_DAY.format(col=col)).cast("int"))
+    return F.date_from_unix_date(upper_median(f"unix_date({col})").cast("int"))
 
 
 def decay_weight(age_days: Column, decay: float, max_age: int) -> Column:

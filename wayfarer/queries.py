@@ -501,3 +501,17 @@ def stream_apply_mutations(spark, root):
 def stream_fare_load(spark, root):
     table = new_work_dir(spark, "stream-fares")
     return fare_stream.run_to_end(spark, table_path(root, "fare_quote_lines"), table)
+
+
+# --- monitoring --------------------------------------------------------------------
+
+from wayfarer.plans import monitoring  # noqa: E402
+
+
+def fare_lead_curve(spark, root):
+    return monitoring.fare_lead_curve(fares.load_fares(_t(spark, root, "fare_quote_lines")))
+
+
+def profile_changes(spark, root):
+    return monitoring.profile_changes(profiles.route_profiles(_t(spark, root, "flight_searches")),
+                                      _t(spark, root, "profile_cells"))
