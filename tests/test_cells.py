@@ -162,3 +162,17 @@ def test_bulk_write_drops_undeclared_families(spark, tmp_path):
     out = cell_jobs.bulk_write(spark, cells, writes, str(tmp_path / "bulk"), ["r0"])
     assert as_dict(out) == {("r1", "basic", "a", 1): "old", ("r1", "basic", "a", 2): "new"}
     assert [r.family for r in rejected.collect()] == ["archive"]
+
+
+def test_scan_filtered_keeps_whole_rows_by_newest_rate(spark):
+    from pyspark.sql import functions as F
+
+    from wayfarer.functions.packing import NUMBER_PATTERN
+
+    stored = {("k1", "basic", "rate", 1): "2.5", ("k1", "basic", "rate", 2): "0.5", ("k1", "basic", "dep", 1): "SHA",
+              ("k2", "basic", "rate", 1): "1.2E0", ("k2", "basic", "dep", 1): "PEK",
+              ("k3", "basic", "rate", 1): "abc", ("k4", "extra", "rate", 1): "9"}
+    rate = F.when(F.col("value").rlike(NUMBER_PATTERN), F.col("value").try_cast("double"))
+    predicate = (F.col("qualifier") == "rate") & (rate > 1.0)
+    got = {r.row_key: r.basic for r in cell_ops.scan_filtered(cells_df(spark, stored), predicate, "basic").collect()}
+    assert got == {"k2": {"rate": "1.2E0", "dep": "PEK"}}

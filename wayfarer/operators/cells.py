@@ -27,6 +27,15 @@ def latest_cells(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*CELL_KEY).agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
 
 
+def by_row(cells: DataFrame) -> DataFrame:
+    """Cells hash-partitioned by row key.
+
+    Every per-cell and per-row aggregation downstream is then satisfied by
+    this one shuffle, instead of one shuffle per grouping level.
+    """
+    return cells.repartition("row_key")
+
+
 def retain_versions(cells: DataFrame, max_versions: int) -> DataFrame:
     """Keep the ``max_versions`` newest versions of every cell (a version limit)."""
     window = Window.partitionBy(*CELL_KEY).orderBy(F.col("ts").desc())
@@ -72,7 +81,7 @@ def read_columns(cells: DataFrame, columns: Mapping[str, Iterable[str]], with_ts
     no requested cell are absent unless ``keep_empty_rows`` is set, in which case
     every row key of ``cells`` appears.
     """
-    newest = latest_cells(_requested(cells, columns))
+    newest = latest_cells(by_row(_requested(cells, columns)))
     out = newest.groupBy("row_key").agg(*[_family_map(f, with_ts).alias(f) for f in columns])
     if keep_empty_rows:
         keys = cells.select("row_key").distinct()
@@ -89,7 +98,7 @@ def read_families(cells: DataFrame, families: Iterable[str], with_ts: bool = Fal
     A family without cells in a row is absent from that row's map.
     """
     fams = list(families)
-    newest = latest_cells(cells.where(F.col("family").isin(fams)))
+    newest = latest_cells(by_row(cells.where(F.col("family").isin(fams))))
     value = F.struct(F.col("value").alias("value"), F.col("ts").alias("ts")) if with_ts else F.col("value")
     per_family = newest.groupBy("row_key", "family").agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("qualifier"), value))).alias("qualifiers"))
@@ -123,19 +132,20 @@ def scan_filtered(cells: DataFrame, predicate: Column, family: str) -> DataFrame
     """Whole rows (newest values of ``family``) whose newest cells satisfy ``predicate``.
 
     ``predicate`` is evaluated on the newest version of each cell; a row is kept
-    when any of its cells match (a left semi join on the row key).
+    when any of its cells match, decided in the same per-row aggregation that
+    builds the row's map.
     """
-    newest = latest_cells(cells.where(F.col("family") == F.lit(family)))
-    matching = newest.where(predicate).select("row_key")
-    kept = newest.join(matching.distinct(), "row_key", "left_semi")
-    return kept.groupBy("row_key").agg(
-        F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias(family))
+    newest = latest_cells(by_row(cells.where(F.col("family") == F.lit(family))))
+    rows = newest.groupBy("row_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias(family),
+        F.max(F.coalesce(predicate, F.lit(False)).cast("int")).alias("_match"))
+    return rows.where(F.col("_match") == 1).drop("_match")
 
 
 def read_wide(cells: DataFrame, family: str, qualifiers: Iterable[str]) -> DataFrame:
     """Chosen cells of one family as plain columns, null when absent; one row per key with a cell in ``family``."""
     quals = list(qualifiers)
-    newest = latest_cells(cells.where(F.col("family") == F.lit(family)))
+    newest = latest_cells(by_row(cells.where(F.col("family") == F.lit(family))))
     return newest.groupBy("row_key").agg(
         *[F.max(F.when(F.col("qualifier") == F.lit(q), F.col("value"))).alias(q) for q in quals])
 
