@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer.session import checkpoint_root
+
 LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -33,6 +35,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column], partitions: int
     counting pass and the numbering pass see the same partitions.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or _partitions(spark)
     numbered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn("_rid", F.monotonically_increasing_id()))

@@ -5,7 +5,7 @@ WITH tickets AS (
     FROM ticket_details d JOIN ticket_orders o ON d.order_id = o.order_id
     WHERE o.orderstatue IN ('5', '52', '53', '71', '73', '74', '75')
       AND o.dt >= DATE '2026-03-30' AND d.dt >= DATE '2026-03-30'
-      AND CAST(d.dep_time AS DATE) >= DATE '2026-03-31'
+      AND CAST(timezone('UTC', d.dep_time) AS DATE) >= DATE '2026-03-31'
 ), today AS (
     SELECT seq, userid, CASE dep WHEN 'SHS_C' THEN 'SHA' WHEN 'BJS_C' THEN 'PEK' WHEN 'CQS_C' THEN 'CKG' ELSE dep END AS dep, CASE arr WHEN 'SHS_C' THEN 'SHA' WHEN 'BJS_C' THEN 'PEK' WHEN 'CQS_C' THEN 'CKG' ELSE arr END AS arr,
            CASE WHEN regexp_matches(pdate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(pdate AS DATE) END AS pdate, searchcabincode AS cabin

@@ -5,6 +5,6 @@ WITH tickets AS (
     FROM ticket_details d JOIN ticket_orders o ON d.order_id = o.order_id
     WHERE o.orderstatue IN ('5', '52', '53', '71', '73', '74', '75')
       AND o.dt >= DATE '2026-03-30' AND d.dt >= DATE '2026-03-30'
-      AND CAST(d.dep_time AS DATE) >= DATE '2026-03-31'
+      AND CAST(timezone('UTC', d.dep_time) AS DATE) >= DATE '2026-03-31'
 )
 SELECT * FROM tickets

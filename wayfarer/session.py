@@ -8,6 +8,7 @@ the session and fails clearly when it is missing.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,17 +36,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     ``SparkContext.setCheckpointDir`` and the ``spark.checkpoint.dir`` setting are
-    both honoured. Raises when neither is set, because a machine-local fallback
-    would silently break on a cluster.
+    both honoured. When neither is set, a session in local mode (one machine,
+    where a local folder is shared by every task) gets a fresh folder of its
+    own; any other session raises, because a machine-local folder would silently
+    break on a cluster.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
+    if not root and sc.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="wayfarer-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage before running this job")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
