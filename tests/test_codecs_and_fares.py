@@ -118,3 +118,11 @@ def test_expand_hours(spark):
     loaded = fares.load_fares(lines(spark, [(1, day, 3, "zhifei", quote("SHA", "PEK", "2026-04-02"))]))
     hours = sorted(r.hour for r in fares.expand_hours(loaded).collect())
     assert hours == list(range(24))
+
+
+def test_cut_off_line_keeps_fields_written_before_the_cut(spark):
+    # A deliberately truncated quote line, made up for this test.
+    df = lines(spark, [(1, dt.date(2026, 3, 31), 0, "zhifei",
+                        '{"dc": "SHA", "ac": "PEK", "da": "2026-04-02", "dl": [{"no": "A1", "cs": [{"fp": "9')])
+    row = read_quotes(df).collect()[0]
+    assert (row.dc, row.ac, row.da, row.dl, row.error) == ("SHA", "PEK", dt.date(2026, 4, 2), None, "json")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ["wayfarer.plans", "wayfarer.operators"]
+_PACKAGES = ["wayfarer.plans", "wayfarer.operators", "wayfarer.sources"]
 
 
 def statement(name: str) -> str:

@@ -32,13 +32,22 @@ def read_quotes(lines: DataFrame) -> DataFrame:
     ``dc``, ``ac`` or ``da`` is absent or null, ``date`` when ``da`` is not a real
     date; the first failing check wins. Readable fields are kept either way.
     """
-    q = lines.select("line_id", "day", "hour", "kind", parse_quote(F.col("line")).alias("q"))
-    da = parse_day(F.col("q.da"))
-    error = (F.when(F.col("q._corrupt").isNotNull() | F.col("q").isNull(), F.lit("json"))
-             .when(F.col("q.dc").isNull() | F.col("q.ac").isNull() | F.col("q.da").isNull(), F.lit("missing"))
+    q = lines.select("line_id", "day", "hour", "kind", "line", parse_quote(F.col("line")).alias("q"))
+    broken = F.col("q._corrupt").isNotNull() | F.col("q").isNull()
+    cut_object = broken & F.ltrim(F.col("line")).startswith("{")
+
+    def field(name: str):
+        # A cut-off object still yields the string fields written before the cut.
+        salvaged = F.nullif(F.regexp_extract(F.col("line"), '"' + name + r'":\s*"([^"\\]*)"', 1), F.lit(""))
+        return F.when(cut_object, salvaged).when(~broken, F.col(f"q.{name}"))
+
+    dc, ac, da_text = field("dc"), field("ac"), field("da")
+    da = parse_day(da_text)
+    error = (F.when(broken, F.lit("json"))
+             .when(dc.isNull() | ac.isNull() | da_text.isNull(), F.lit("missing"))
              .when(da.isNull(), F.lit("date")))
-    return q.select("line_id", "day", "hour", "kind", F.col("q.dc").alias("dc"), F.col("q.ac").alias("ac"),
-                    da.alias("da"), F.col("q.dl").alias("dl"), error.alias("error"))
+    return q.select("line_id", "day", "hour", "kind", dc.alias("dc"), ac.alias("ac"), da.alias("da"),
+                    F.when(~broken, F.col("q.dl")).alias("dl"), error.alias("error"))
 
 
 def read_quote_file(spark: SparkSession, path: str, day, hour: int, kind: str) -> DataFrame:
