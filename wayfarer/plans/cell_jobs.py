@@ -27,8 +27,7 @@ from wayfarer.operators.cells import CELL_COLUMNS, retain_versions
 from wayfarer.operators.layout import compute_splits, storage_order, split_list, write_sorted_cells
 from wayfarer.operators.mutations import (DECLARED_FAMILIES, MAX_VERSIONS, apply_queue, delete_cells,
                                           delete_columns, delete_families, delete_rows, delete_versions,
-                                          fixed_to_cells, map_to_cells, merge_cells, nested_to_cells, order_of,
-                                          upsert)
+                                          fixed_to_cells, map_to_cells, merge_cells, upsert)
 
 RUN_VERSION = 1775001600000  # 2026-04-01 00:00 UTC in epoch ms: the version of a run for 2026-03-31
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.codes import normalize_code
 from wayfarer.functions.dates import as_date, parse_day, utc_day
-from wayfarer.functions.packing import best_last, route_item, with_rate_text
+from wayfarer.functions.packing import route_item, with_rate_text
 from wayfarer.operators.ranking import rank_routes
 from wayfarer.operators.scoring import decay_weight
 from wayfarer.plans.blend import BLEND_TOP, blended_routes

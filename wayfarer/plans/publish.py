@@ -60,9 +60,8 @@ def profile_cells_of(rows: DataFrame, version: int) -> DataFrame:
 
 def best_route_cells(rows: DataFrame, version: int) -> DataFrame:
     """Best-route cells in storage bytes: text fields as UTF-8, rate as an 8-byte big-endian double."""
-    text = lambda c: binary.encode_string(F.col(c))
-    fields = [("dep", text("dep")), ("arr", text("arr")), ("depdate", text("depdate")), ("cabin", text("cabin")),
-              ("rate", binary.encode_double(F.col("rate")))]
+    fields = [(c, binary.encode_string(F.col(c))) for c in ("dep", "arr", "depdate", "cabin")]
+    fields.append(("rate", binary.encode_double(F.col("rate"))))
     stacked = F.array(*[F.struct(F.lit(q).alias("qualifier"), v.alias("value")) for q, v in fields])
     return rows.select(F.col("userid").alias("row_key"), F.explode(stacked).alias("c")).select(
         "row_key", F.lit("basic").alias("family"), F.col("c.qualifier").alias("qualifier"),

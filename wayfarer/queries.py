@@ -9,10 +9,24 @@ functions directly for other parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
-from wayfarer.plans import blend, evaluation, profiles
-from wayfarer.sources.tables import read_table
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wayfarer.functions import binary
+from wayfarer.functions.packing import NUMBER_PATTERN
+from wayfarer.operators import catalog, layout
+from wayfarer.operators import cells as cell_ops
+from wayfarer.operators import mutations as mut
+from wayfarer.plans import blend, cell_jobs, evaluation, fares, monitoring, profiles, publish, reports
+from wayfarer.plans.profiles import AS_OF
+from wayfarer.session import new_work_dir
+from wayfarer.sources import quotes
+from wayfarer.sources.tables import read_table, table_path
+from wayfarer.streaming import fares as fare_stream
+from wayfarer.streaming import mutations as mutation_stream
+from wayfarer.streaming import today_routes as today_stream
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -147,10 +161,6 @@ def backtest_hit_rates(spark, root):
 
 # --- cell-table reads --------------------------------------------------------------
 
-from pyspark.sql import functions as F  # noqa: E402
-
-from wayfarer.functions.packing import NUMBER_PATTERN  # noqa: E402
-from wayfarer.operators import cells as cell_ops  # noqa: E402
 
 PROFILE_COLUMNS = {"basic": ["dep", "arr", "rate"], "extra": ["segment"]}
 PROFILE_FAMILIES = ["basic", "extra"]
@@ -216,12 +226,6 @@ def retain_versions(spark, root):
 
 # --- cell-table writes and deletes -------------------------------------------------
 
-from wayfarer.operators import layout  # noqa: E402
-from wayfarer.operators import mutations as mut  # noqa: E402
-from wayfarer.plans import cell_jobs  # noqa: E402
-from wayfarer.plans.profiles import AS_OF  # noqa: E402
-from wayfarer.session import new_work_dir  # noqa: E402
-
 
 def put_map(spark, root):
     muts = _t(spark, root, "cell_mutations")
@@ -309,8 +313,6 @@ def spread_ranges(spark, root):
 
 # --- fares -------------------------------------------------------------------------
 
-from wayfarer.plans import fares  # noqa: E402
-from wayfarer.sources import quotes  # noqa: E402
 
 FARE_DAY = AS_OF
 AS_OF_HOUR = 12
@@ -367,11 +369,6 @@ def load_fare_layouts(spark, root):
 
 # --- catalog tables ----------------------------------------------------------------
 
-import uuid  # noqa: E402
-
-from wayfarer.functions import binary  # noqa: E402
-from wayfarer.operators import catalog  # noqa: E402
-from wayfarer.plans import publish, reports  # noqa: E402
 
 CELL_FAMILIES = ["basic", "extra"]
 
@@ -481,11 +478,6 @@ def row_counts(spark, root):
 
 # --- streaming ---------------------------------------------------------------------
 
-from wayfarer.sources.tables import table_path  # noqa: E402
-from wayfarer.streaming import fares as fare_stream  # noqa: E402
-from wayfarer.streaming import mutations as mutation_stream  # noqa: E402
-from wayfarer.streaming import today_routes as today_stream  # noqa: E402
-
 
 def stream_today_routes(spark, root):
     state = new_work_dir(spark, "stream-today-routes")
@@ -505,8 +497,6 @@ def stream_fare_load(spark, root):
 
 # --- monitoring --------------------------------------------------------------------
 
-from wayfarer.plans import monitoring  # noqa: E402
-
 
 def fare_lead_curve(spark, root):
     return monitoring.fare_lead_curve(fares.load_fares(_t(spark, root, "fare_quote_lines")))
