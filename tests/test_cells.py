@@ -176,3 +176,29 @@ def test_scan_filtered_keeps_whole_rows_by_newest_rate(spark):
     predicate = (F.col("qualifier") == "rate") & (rate > 1.0)
     got = {r.row_key: r.basic for r in cell_ops.scan_filtered(cells_df(spark, stored), predicate, "basic").collect()}
     assert got == {"k2": {"rate": "1.2E0", "dep": "PEK"}}
+
+
+def test_queue_job_resumes_after_last_applied_batch(spark, tmp_path):
+    from wayfarer.plans.cell_jobs import apply_mutation_queue, last_applied
+
+    base = {("r1", "basic", "a", 1): "old", ("r2", "basic", "a", 1): "keep"}
+    muts = [{"batch_id": 1, "op": "put", "row_key": "r1", "family": "basic", "qualifier": "a", "ts": 2, "value": "v2"},
+            {"batch_id": 2, "op": "delete_column", "row_key": "r1", "family": "basic", "qualifier": "a", "ts": None,
+             "value": None},
+            {"batch_id": 2, "op": "put", "row_key": "r1", "family": "archive", "qualifier": "a", "ts": 3,
+             "value": "bad"},
+            {"batch_id": 3, "op": "put", "row_key": "r1", "family": "basic", "qualifier": "a", "ts": 1, "value": "v1"}]
+    for i, m in enumerate(muts):
+        m["seq"] = i + 1
+    cells, queue = cells_df(spark, base), mutations_df(spark, muts)
+    state = str(tmp_path / "state")
+    first = apply_mutation_queue(spark, cells, queue, state, through_batch=1)
+    assert as_dict(first)[("r1", "basic", "a", 2)] == "v2"
+    assert last_applied(spark, state)[0] == 1
+    resumed = apply_mutation_queue(spark, cells, queue, state)
+    assert as_dict(resumed) == model_apply(base, muts)
+    assert last_applied(spark, state)[0] == 3
+    again = apply_mutation_queue(spark, cells, queue, state)
+    assert as_dict(again) == as_dict(resumed)
+    rejected = spark.read.parquet(f"{state}/rejected").collect()
+    assert [(r.seq, r.reason) for r in rejected] == [(3, "undeclared family")]

@@ -126,3 +126,17 @@ def test_cut_off_line_keeps_fields_written_before_the_cut(spark):
                         '{"dc": "SHA", "ac": "PEK", "da": "2026-04-02", "dl": [{"no": "A1", "cs": [{"fp": "9')])
     row = read_quotes(df).collect()[0]
     assert (row.dc, row.ac, row.da, row.dl, row.error) == ("SHA", "PEK", dt.date(2026, 4, 2), None, "json")
+
+
+def test_hourly_loader_reads_a_text_file(spark, tmp_path):
+    source = tmp_path / "quotes.txt"
+    source.write_text("\n".join([quote("SHA", "PEK", "2026-04-02", '[{"no": "A1"}]'),
+                                 quote("SHA", "PEK", "2026-04-02", '[{"no": "A2"}]'),
+                                 '{"dc": "SHA"'  # a cut-off line, made up for this test
+                                 ]) + "\n", encoding="utf-8")
+    table = str(tmp_path / "fares")
+    got = fares.load_fare_hour(spark, "2026-03-31", 7, str(source), "zhifei", table).collect()
+    assert [(r.hour, r.kind, r.lead_days, r.payload) for r in got] == [(7, "zhifei", 2, '[{"no":"A2"}]')]
+    again = fares.load_fare_hour(spark, "2026-03-31", 7, str(source), "zhifei", table).collect()
+    assert again == got
+    assert spark.read.parquet(f"{table}/rejected").count() == 1
