@@ -51,7 +51,7 @@ def stored_order() -> Column:
 
 
 def merge_cells(cells: DataFrame, writes: DataFrame | None = None, deletes: DataFrame | None = None,
-                max_versions: int | None = None) -> DataFrame:
+                max_versions: int | None = None, limit_holds: bool = False) -> DataFrame:
     """Apply ``writes`` and ``deletes`` to ``cells``.
 
     ``writes``: ``row_key, family, qualifier, ts, value, _order``; a later order
@@ -59,8 +59,24 @@ def merge_cells(cells: DataFrame, writes: DataFrame | None = None, deletes: Data
     _order`` with ``op`` one of :data:`DELETE_KINDS`. Without an ``_order`` column
     every write and delete is newer than the stored table. ``max_versions``
     applies a version limit to the result.
+
+    Only stored rows whose key the batch touches are regrouped and joined with
+    the deletes; the others pass through (a semi and an anti join on the batch's
+    distinct keys, broadcast by adaptive execution when they are small). With
+    ``limit_holds`` the stored table is known to honour ``max_versions``, so
+    untouched rows also skip the version limit and are never shuffled.
     """
-    base = cells.select(*CELL_COLUMNS, stored_order().alias("_order"))
+    touched_keys = [df.select("row_key") for df in (writes, deletes) if df is not None]
+    if not touched_keys:
+        return retain_versions(cells, max_versions) if max_versions is not None else cells
+    keys = touched_keys[0]
+    for more in touched_keys[1:]:
+        keys = keys.unionByName(more)
+    keys = keys.where(F.col("row_key").isNotNull()).distinct()
+    touched = cells.join(keys, "row_key", "left_semi")
+    untouched = cells.join(keys, "row_key", "left_anti").select(*CELL_COLUMNS)
+
+    base = touched.select(*CELL_COLUMNS, stored_order().alias("_order"))
     if writes is not None:
         if "_order" not in writes.columns:
             writes = writes.withColumn("_order", order_of(F.lit(0), F.lit(0)))
@@ -71,17 +87,19 @@ def merge_cells(cells: DataFrame, writes: DataFrame | None = None, deletes: Data
         if "_order" not in deletes.columns:
             deletes = deletes.withColumn("_order", order_of(F.lit(0), F.lit(0)))
         covering = []
-        for i, (kind, keys) in enumerate(sorted(DELETE_KINDS.items(), key=lambda kv: -len(kv[1]))):
-            targets = (deletes.where((F.col("op") == F.lit(kind)) & _all_set(keys))
-                       .groupBy(*keys).agg(F.max("_order").alias(f"_d{i}")))
-            base = base.join(targets, keys, "left")
+        for i, (kind, kind_keys) in enumerate(sorted(DELETE_KINDS.items(), key=lambda kv: -len(kv[1]))):
+            targets = (deletes.where((F.col("op") == F.lit(kind)) & _all_set(kind_keys))
+                       .groupBy(*kind_keys).agg(F.max("_order").alias(f"_d{i}")))
+            base = base.join(targets, kind_keys, "left")
             covering.append(F.col(f"_d{i}"))
         latest_delete = F.greatest(*covering)
         base = base.where(latest_delete.isNull() | (F.col("_order") > latest_delete))
-    out = base.select(*CELL_COLUMNS)
-    if max_versions is not None:
-        out = retain_versions(out, max_versions)
-    return out
+    changed = base.select(*CELL_COLUMNS)
+    if max_versions is None:
+        return changed.unionByName(untouched)
+    if limit_holds:
+        return retain_versions(changed, max_versions).unionByName(untouched)
+    return retain_versions(changed.unionByName(untouched), max_versions)
 
 
 def _all_set(keys: Sequence[str]) -> Column:
