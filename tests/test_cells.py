@@ -202,3 +202,15 @@ def test_queue_job_resumes_after_last_applied_batch(spark, tmp_path):
     assert as_dict(again) == as_dict(resumed)
     rejected = spark.read.parquet(f"{state}/rejected").collect()
     assert [(r.seq, r.reason) for r in rejected] == [(3, "undeclared family")]
+
+
+def test_newest_versions_inside_a_range_and_named_columns(spark):
+    from wayfarer.operators.mutations import columns_to_cells
+
+    cells = cells_df(spark, {("r1", "a", "x", t): f"v{t}" for t in range(1, 6)})
+    got = sorted(r.ts for r in cell_ops.scan_versions(cells, 2, 5, max_versions=2).collect())
+    assert got == [3, 4]
+    rows = spark.createDataFrame([("u1", "SHA", None, 1.5)], "userid string, dep string, arr string, rate double")
+    written = {(r.qualifier, r.value) for r in columns_to_cells(rows, "basic", ["dep", "arr", "rate"], 9,
+                                                                key_col="userid").collect()}
+    assert written == {("dep", "SHA"), ("rate", "1.5")}

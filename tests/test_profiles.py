@@ -130,3 +130,13 @@ def test_rate_text_is_exact_for_doubles(spark):
         want = f"{v:.15f}".rstrip("0")
         want = want + "0" if want.endswith(".") else want
         assert got[v] == want
+
+
+def test_flatten_exported_routes(spark):
+    from wayfarer.functions.packing import flatten_routes
+
+    rows = spark.createDataFrame(
+        [("u1", [("A", "B", "2024-02-01", None, 1.0), ("C", "D", "2024-02-02", "Y", 2.0)]), ("u2", None)],
+        "userid string, compose array<struct<dep:string,arr:string,date:string,cabin:string,rate:double>>")
+    got = [(r.userid, r.pos, r.dep, r.rate) for r in flatten_routes(rows, "compose").orderBy("userid", "pos").collect()]
+    assert got == [("u1", 1, "A", 1.0), ("u1", 2, "C", 2.0)]

@@ -170,3 +170,9 @@ def unpack_offline_list(text: Column) -> Column:
     listed = F.when(F.trim(text).startswith("["), text)
     parsed = F.from_json(listed, OFFLINE_SCHEMA, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
     return F.coalesce(parsed, F.array().cast(OFFLINE_SCHEMA))
+
+
+def flatten_routes(rows: DataFrame, routes_col: str, key_col: str = "userid") -> DataFrame:
+    """One row per element of an exported route array (for example a response's ``compose``), with its position."""
+    exploded = rows.select(key_col, F.posexplode(routes_col).alias("pos", "route"))
+    return exploded.select(key_col, (F.col("pos") + 1).cast("int").alias("pos"), "route.*")

@@ -53,9 +53,15 @@ def cells_in_version_range(cells: DataFrame, lo: int | None = None, hi: int | No
     return cells.where(cond)
 
 
-def scan_versions(cells: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
-    """The table as it stood inside a version range: per cell, its newest version in ``[lo, hi)``."""
-    return latest_cells(cells_in_version_range(cells, lo, hi)).select(*CELL_COLUMNS)
+def scan_versions(cells: DataFrame, lo: int | None, hi: int | None, max_versions: int = 1) -> DataFrame:
+    """The table as it stood inside a version range: per cell, its newest ``max_versions`` versions in ``[lo, hi)``.
+
+    With one version (the default) this is an as-of read.
+    """
+    in_range = cells_in_version_range(cells, lo, hi)
+    if max_versions == 1:
+        return latest_cells(in_range).select(*CELL_COLUMNS)
+    return retain_versions(in_range, max_versions)
 
 
 def _requested(cells: DataFrame, columns: Mapping[str, Iterable[str]]) -> DataFrame:

@@ -151,6 +151,15 @@ def fixed_to_cells(rows: DataFrame, family: str, headers: Sequence[str], version
     return cells.where(F.col("value").isNotNull() & F.col("ts").isNotNull())
 
 
+def columns_to_cells(rows: DataFrame, family: str, columns: Sequence[str], version: int,
+                     key_col: str = "row_key") -> DataFrame:
+    """Named columns to cells: each column name is the qualifier, its text the value; nulls write no cell."""
+    stacked = rows.select(F.col(key_col).alias("row_key"), *[F.col(c).cast("string").alias(c) for c in columns])
+    long_form = stacked.unpivot("row_key", list(columns), "qualifier", "value")
+    return long_form.select("row_key", F.lit(family).alias("family"), "qualifier",
+                            F.lit(version).cast("long").alias("ts"), "value").where(F.col("value").isNotNull())
+
+
 def nested_to_cells(rows: DataFrame, declared: Iterable[str] = DECLARED_FAMILIES, version: int | None = None,
                     key_col: str = "row_key", map_col: str = "families") -> tuple[DataFrame, DataFrame]:
     """``(row_key, map<family, map<qualifier, value>>)`` rows to cells, across families.
