@@ -169,6 +169,7 @@ def test_scan_filtered_keeps_whole_rows_by_newest_rate(spark):
 
     from wayfarer.functions.packing import NUMBER_PATTERN
 
+    # Cells made up for this test, including a rate that is not a number.
     stored = {("k1", "basic", "rate", 1): "2.5", ("k1", "basic", "rate", 2): "0.5", ("k1", "basic", "dep", 1): "SHA",
               ("k2", "basic", "rate", 1): "1.2E0", ("k2", "basic", "dep", 1): "PEK",
               ("k3", "basic", "rate", 1): "abc", ("k4", "extra", "rate", 1): "9"}

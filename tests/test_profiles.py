@@ -116,6 +116,7 @@ def test_buyer_without_profile_keeps_empty_prediction(spark):
 
 
 def test_unpack_skips_bad_items_and_keeps_positions(spark):
+    # Packed text made up for this test, with deliberately broken items.
     text = "(A,B,2024-02-01,null,1.5)#(A,B,2024-02-30,Y,1)#(C,D,2024-02-02,Y,x)#(E,F,2024-02-03,Y,2E-3)#bad"
     df = spark.createDataFrame([(text,)], "data string").select(F.explode(unpack_items(F.col("data"))).alias("r"))
     got = [(r.r.pos, r.r.dep, r.r.cabin, r.r.rate) for r in df.collect()]

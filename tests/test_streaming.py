@@ -60,6 +60,7 @@ def test_mutation_queue_restart(spark, tmp_path):
 
 def test_fare_stream_restart(spark, tmp_path):
     day = AS_OF
+    # Quote lines made up for this test; line 99 is deliberately cut off.
     lines = [(i, day, i % 3, "zhifei", f'{{"dc": "SHA", "ac": "PEK", "da": "2026-04-0{1 + i % 4}", "dl": [{{"no": "F{i}"}}]}}')
              for i in range(12)] + [(99, day, 2, "zhifei", '{"dc": "SHA"')]
     source, table = str(tmp_path / "in"), str(tmp_path / "fares")
