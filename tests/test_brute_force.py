@@ -104,3 +104,14 @@ def test_profile_changes_brute_force(spark, data_root):
         assert (r.kept, r.added, r.dropped) == (len(stored[u] & fresh[u]), len(fresh[u] - stored[u]),
                                                 len(stored[u] - fresh[u]))
         assert r.best_changed == (stored_best.get(u, (None, None)) != new_best.get(u, (None, None)))
+
+
+def test_single_pass_responses_equal_the_composition(spark, data_root):
+    for scale in ("sf0.01", "sf0.001"):
+        root = os.path.join(data_root, scale)
+        searches = read_table(spark, root, "flight_searches")
+        cells = read_table(spark, root, "profile_cells")
+        got = sorted(map(repr, blend.user_responses(searches, cells).collect()))
+        want = sorted(map(repr, blend.responses(blend.today_routes(searches), blend.blended_routes(searches, cells))
+                          .collect()))
+        assert got == want
