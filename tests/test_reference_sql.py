@@ -1,4 +1,7 @@
-"""Every job with a reference SQL statement matches DuckDB over the same tables."""
+"""Every job with a reference SQL statement matches DuckDB over the same tables.
+
+Runs at sf0.01 and on the ``odd`` copy of the tables (nulls, repeated rows, repeated keys).
+"""
 
 import os
 
@@ -9,19 +12,19 @@ from wayfarer import queries
 from wayfarer.reference_sql import available
 
 STATEMENTS = available()
+SCALES = ["sf0.01", "odd"]
+_CONNECTIONS = {}
 
 
-@pytest.fixture(scope="module")
-def root(data_root):
-    return os.path.join(data_root, "sf0.01")
-
-
-@pytest.fixture(scope="module")
-def con(root):
-    return duck(root)
+def connection(root):
+    if root not in _CONNECTIONS:
+        _CONNECTIONS[root] = duck(root)
+    return _CONNECTIONS[root]
 
 
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_matches_reference_sql(spark, root, con, name):
+def test_matches_reference_sql(spark, data_root, scale, name):
+    root = os.path.join(data_root, scale)
     job = getattr(queries, name)
-    assert_same_rows(spark_rows(job(spark, root)), duck_rows(con, STATEMENTS[name]), name)
+    assert_same_rows(spark_rows(job(spark, root)), duck_rows(connection(root), STATEMENTS[name]), name)
