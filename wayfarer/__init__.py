@@ -1,0 +1 @@
+"""Flight-search analytics and versioned cell tables as Spark DataFrame jobs."""

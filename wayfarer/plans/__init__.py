@@ -1,0 +1 @@
+"""The jobs: profiles, blend, evaluation, cell jobs, fares, publishing, reports and monitoring."""

@@ -1,0 +1 @@
+"""Table readers with declared schemas and fare-quote line parsing."""

@@ -1,0 +1 @@
+"""Structured Streaming forms of today's routes, the mutation queue and the fare loader."""
