@@ -149,9 +149,11 @@ def hit_counts(spark, root):
 
 
 def evaluate_predictions(spark, root):
-    return evaluation.evaluate_predictions(
-        _t(spark, root, "ticket_orders"), _t(spark, root, "ticket_details"),
-        _t(spark, root, "flight_searches"), _t(spark, root, "profile_cells"))
+    """Run the daily evaluation: replace an evaluation table (in a fresh database) and read it back."""
+    db = _fresh_database(spark)
+    return evaluation.run_evaluation(
+        spark, _t(spark, root, "ticket_orders"), _t(spark, root, "ticket_details"),
+        _t(spark, root, "flight_searches"), _t(spark, root, "profile_cells"), table=f"{db}.evaluation")
 
 
 def backtest_hit_rates(spark, root):
