@@ -8,9 +8,11 @@ import struct
 from pyspark.sql import functions as F
 
 from wayfarer.functions import binary
+from wayfarer.functions.packing import unpack_offline_list, with_double_rate_text
 from wayfarer.plans import fares, publish
 from wayfarer.sources.quotes import read_quotes
 from wayfarer.sources.tables import SCHEMAS
+from wayfarer.streaming import fares as fare_stream
 
 
 def test_byte_vectors(spark):
@@ -113,11 +115,42 @@ def test_fare_loader_is_idempotent_and_resumes(spark, tmp_path):
     assert [(r.line_id, r.error) for r in rejected.collect()] == [(3, "json")]
 
 
-def test_expand_hours(spark):
-    day = dt.date(2026, 3, 31)
-    loaded = fares.load_fares(lines(spark, [(1, day, 3, "zhifei", quote("SHA", "PEK", "2026-04-02"))]))
-    hours = sorted(r.hour for r in fares.expand_hours(loaded).collect())
-    assert hours == list(range(24))
+def test_years_and_streamed_fares_survive(spark, tmp_path):
+    # Quote lines made up for this test: the same route, day of the year and lead in two years.
+    df = lines(spark, [(1, dt.date(2025, 3, 31), 3, "zhifei", quote("SHA", "PEK", "2025-04-02")),
+                       (2, dt.date(2026, 3, 31), 3, "zhifei", quote("SHA", "PEK", "2026-04-02"))])
+    table, source = str(tmp_path / "fares"), str(tmp_path / "in")
+    fares.load_fare_files(spark, df, table)
+    assert {r.depart_year for r in fares.read_fares(spark, table).collect()} == {2025, 2026}
+    lines(spark, [(3, dt.date(2026, 3, 31), 4, "zhifei", quote("SHA", "CKG", "2026-04-02"))]).write.parquet(source)
+    assert fare_stream.run_to_end(spark, source, table).count() == 3
+
+
+def test_only_whole_json_objects_are_quotes(spark):
+    good = quote("SHA", "PEK", "2026-04-02")
+    # Broken lines made up for this test.
+    texts = [good, good.replace('"', "'"), good + " tail", good + good, "[" + good + "]", "", "5"]
+    df = lines(spark, [(i, dt.date(2026, 3, 31), 0, "zhifei", text) for i, text in enumerate(texts)])
+    errors = {r.line_id: r.error for r in read_quotes(df).collect()}
+    assert errors == {0: None, **{i: "json" for i in range(1, len(texts))}}
+
+
+def test_flights_json_takes_objects_only_and_the_last_of_a_line(spark):
+    line = ('{"dc": "SHA", "ac": "PEK", "da": "2026-04-02", "dl": ["text", null, {"no": "A", "st": "1"}, {"no": "A", "st": "0"}]}')
+    row = fares.flights_json(lines(spark, [(1, dt.date(2026, 3, 31), 0, "zhifei", line)]), dt.date(2026, 3, 31)).first()
+    assert (row.n, json.loads(row.doc)) == (1, {"fl": [{"no": "A", "st": "0"}]})
+
+
+def test_offline_list_with_text_behind_it_gives_nothing(spark):
+    df = spark.createDataFrame([("[{'dep':'A'}]",), ("[{'dep':'A'}] tail",), ("[{'dep':'A'}] x]",)], "t string")
+    assert [len(r[0]) for r in df.select(unpack_offline_list(F.col("t"))).collect()] == [1, 0, 0]
+
+
+def test_rate_text_of_any_double(spark):
+    rates = [2e-22, 4.9e-16, 1e-15, 0.0, -0.0, -1.5, 2e16, 1e20, 1e300, 4503599627370496.0, 4503599627370495.5]
+    got = [r[0] for r in with_double_rate_text(spark.createDataFrame([(r,) for r in rates], "rate double").coalesce(1)).select("rate_text").collect()]
+    assert got[:8] == ["0.0", "0.0", "0.000000000000001", "0.0", "0.0", "-1.5", "20000000000000000.0", "100000000000000000000.0"]
+    assert float(got[8]) == 1e300 and got[9:] == ["4503599627370496.0", "4503599627370495.5"]
 
 
 def test_cut_off_line_keeps_fields_written_before_the_cut(spark):

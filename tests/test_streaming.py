@@ -70,4 +70,15 @@ def test_fare_stream_restart(spark, tmp_path):
     got = fare_stream.run_to_end(spark, source, table)
     want = fares.load_fares(spark.createDataFrame(lines, SCHEMAS["fare_quote_lines"]))
     assert sorted(got.collect()) == sorted(want.collect())
-    assert spark.read.parquet(f"{table}/rejected").count() == 1
+    assert fares.read_rejected(spark, table).count() == 1
+
+
+def test_rows_of_one_batch_may_arrive_late(spark, tmp_path):
+    cells = spark.createDataFrame([("r0", "basic", "a", 1, "old")], SCHEMAS["profile_cells"])
+    muts = [(2, 1, "put", "r1", "basic", "a", 2, "second"), (1, 1, "put", "r1", "basic", "a", 2, "first"), (3, 1, "put", "r2", "basic", "a", 1, "x")]
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    for part in muts:
+        write_part(spark, [part], SCHEMAS["cell_mutations"], source)
+        got = mutation_stream.run_to_end(spark, source, cells, state)
+    want, _ = apply_queue(cells, spark.createDataFrame(muts, SCHEMAS["cell_mutations"]))
+    assert sorted(got.collect()) == sorted(want.collect())

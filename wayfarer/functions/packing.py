@@ -39,14 +39,15 @@ def with_double_rate_text(df: DataFrame, col: str = "rate", out: str = "rate_tex
     """
     c = F.col(col)
     x = F.abs(c)
-    usable = c.isNotNull() & ~F.isnan(c) & (x != F.lit(float("inf"))) & (x != F.lit(0.0))
+    # Smaller values round to zero, and from 2^52 on every double is a whole number; neither needs the exact steps.
+    usable = c.isNotNull() & ~F.isnan(c) & (x >= F.lit(4e-16)) & (x < F.lit(2.0 ** 52))
     # One below floor(log2 x), so that x * 2^k is an integer even when log2 rounds up.
     k = (F.lit(53) - F.floor(F.log2(F.when(usable, x).otherwise(F.lit(1.0))))).cast("int")
     step = df.withColumn("_rt_k", k)
     kk = F.col("_rt_k")
     low = F.pow(F.lit(2.0), F.least(kk, F.lit(62))).try_cast("long").cast("decimal(38,0)")
     high = F.pow(F.lit(2.0), F.greatest(kk - 62, F.lit(0))).try_cast("long").cast("decimal(38,0)")
-    mantissa = (x * F.pow(F.lit(2.0), kk)).try_cast("long").cast("decimal(38,0)")
+    mantissa = (F.when(usable, x).otherwise(F.lit(1.0)) * F.pow(F.lit(2.0), kk)).try_cast("long").cast("decimal(38,0)")
     step = step.withColumn("_rt_div", (low * high).cast("decimal(38,0)")).withColumn(
         "_rt_scaled", (mantissa * F.lit(10 ** 15).cast("decimal(38,0)")).cast("decimal(38,0)"))
     div, scaled = F.col("_rt_div"), F.col("_rt_scaled")
@@ -67,11 +68,8 @@ def with_double_rate_text(df: DataFrame, col: str = "rate", out: str = "rate_tex
     digits = F.col("_rt_digits")
     plain = _plain_decimal_text(F.concat(F.regexp_replace(digits, "[0-9]{15}$", ""), F.lit("."),
                                          F.substring(digits, -15, 15)))
-    text = (F.when(x == 0, F.lit("0.0"))
-            .when(kk <= 0, format_decimal_rate(x))
-            .when(kk > 126, F.lit("0.0"))
-            .otherwise(plain))
-    signed = F.when(c < 0, F.concat(F.lit("-"), text)).otherwise(text)
+    text = F.when(x < 4e-16, F.lit("0.0")).when(x >= 2.0 ** 52, F.format_string("%.1f", x)).otherwise(plain)
+    signed = F.when((c < 0) & (text != "0.0"), F.concat(F.lit("-"), text)).otherwise(text)
     finite = c.isNotNull() & ~F.isnan(c) & (x != F.lit(float("inf")))
     step = step.withColumn(out, F.when(finite, signed).otherwise(F.lit("null")))
     return step.drop("_rt_k", "_rt_div", "_rt_scaled", "_rt_q0", "_rt_r0", "_rt_q1", "_rt_twice", "_rt_whole",
@@ -160,6 +158,7 @@ def unpack_items(data: Column) -> Column:
 
 
 OFFLINE_SCHEMA = "array<struct<dep:string,arr:string,date:string,cabin:string,rate:double>>"
+OFFLINE_TEXT_SCHEMA = f"array<{OFFLINE_SCHEMA}>"
 
 
 def unpack_offline_list(text: Column) -> Column:
@@ -168,8 +167,9 @@ def unpack_offline_list(text: Column) -> Column:
     Text that is not a bracketed list of route objects gives an empty array.
     """
     listed = F.when(F.trim(text).startswith("["), text)
-    parsed = F.from_json(listed, OFFLINE_SCHEMA, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
-    return F.coalesce(parsed, F.array().cast(OFFLINE_SCHEMA))
+    # Read as the only element of an outer list, so that text behind the list makes it invalid.
+    outer = F.from_json(F.concat(F.lit("["), listed, F.lit("]")), OFFLINE_TEXT_SCHEMA, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    return F.coalesce(F.when(F.size(outer) == 1, F.get(outer, 0)), F.array().cast(OFFLINE_SCHEMA))
 
 
 def flatten_routes(rows: DataFrame, routes_col: str, key_col: str = "userid") -> DataFrame:

@@ -151,9 +151,9 @@ def scan_filtered(cells: DataFrame, predicate: Column, family: str) -> DataFrame
 def read_wide(cells: DataFrame, family: str, qualifiers: Iterable[str]) -> DataFrame:
     """Chosen cells of one family as plain columns, null when absent; one row per key with a cell in ``family``."""
     quals = list(qualifiers)
-    newest = latest_cells(by_row(cells.where(F.col("family") == F.lit(family))))
-    return newest.groupBy("row_key").agg(
-        *[F.max(F.when(F.col("qualifier") == F.lit(q), F.col("value"))).alias(q) for q in quals])
+    # One aggregation, reduced before its only shuffle: rows of other qualifiers have no version to compare.
+    return cells.where(F.col("family") == F.lit(family)).groupBy("row_key").agg(
+        *[F.max_by("value", F.when(F.col("qualifier") == F.lit(q), F.col("ts"))).alias(q) for q in quals])
 
 
 def newest_value(cells: DataFrame, family: str, qualifier: str, alias: str = "value") -> DataFrame:

@@ -92,9 +92,8 @@ def approx_split_keys(keys: DataFrame, ranges: int, key_col: str = "row_key",
     present = keys.select(key_col).where(F.col(key_col).isNotNull())
     approx = present.agg(F.approx_count_distinct(key_col).alias("n")).collect()[0]["n"] or 0
     target = sample_per_range * ranges
-    fraction = 1.0 if approx <= target else target / approx
     uniform = F.pmod(F.xxhash64(F.col(key_col)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = present.where(uniform < F.lit(fraction)) if fraction < 1.0 else present
+    sample = present.where(uniform < F.lit(target / max(approx, 1)))
     return _split_rows(keys.sparkSession, sample.distinct(), key_col, ranges)
 
 
@@ -114,18 +113,13 @@ def assign_ranges(keys: DataFrame, splits: DataFrame, key_col: str = "row_key")
     return keys.select(key_col).distinct().select(key_col, range_number(F.col(key_col), split_keys).alias("range_no"))
 
 
-MAX_FILES_PER_RANGE = 32
-
-
-def file_number(key: Column, files: int, max_files: int = MAX_FILES_PER_RANGE) -> Column:
+def file_number(key: Column, files: int) -> Column:
     """A repeatable file number: the first 8 hex digits of MD5(key) as an unsigned integer, modulo ``files``.
 
-    ``files`` must be positive and at most ``max_files``.
+    ``files`` must be positive.
     """
     if files <= 0:
         raise ValueError("files must be positive")
-    if files > max_files:
-        raise ValueError(f"files must be at most {max_files}")
     return F.pmod(F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long"), F.lit(files)).cast("int")
 
 

@@ -83,8 +83,9 @@ def latest_search_values(searches: DataFrame, day) -> DataFrame:
 
 def batch_nested_rows(mutations: DataFrame, batch_id: int) -> DataFrame:
     """Per row key, ``families: map<family, array<struct<qualifier, value, ts, seq>>>`` of one batch's puts."""
-    puts = _puts(mutations).where((F.col("batch_id") == batch_id) & F.col("family").isNotNull())
-    per_family = puts.groupBy("row_key", "family").agg(
+    puts = _puts(mutations).where(F.col("batch_id") == batch_id)
+    # A map has no null key: a put without a family is kept under the empty name, which no table declares.
+    per_family = puts.withColumn("family", F.coalesce("family", F.lit(""))).groupBy("row_key", "family").agg(
         F.collect_list(F.struct("qualifier", "value", "ts", "seq")).alias("entries"))
     return per_family.groupBy("row_key").agg(
         F.map_from_entries(F.collect_list(F.struct("family", "entries"))).alias("families"))
@@ -103,7 +104,7 @@ def put_nested(cells: DataFrame, rows: DataFrame, declared: Iterable[str] = DECL
         "row_key", "family", F.col("e.qualifier").alias("qualifier"), F.col("e.ts").alias("ts"),
         F.col("e.value").alias("value"), F.col("e.seq").alias("seq"))
     ok = F.col("family").isin(declared_list)
-    rejected = flat.where(~ok).select("seq", "row_key", "family", "qualifier", "ts",
+    rejected = flat.where(~ok).select("seq", "row_key", F.nullif("family", F.lit("")).alias("family"), "qualifier", "ts",
                                       F.lit("undeclared family").alias("reason"))
     valid = flat.where(ok & F.col("qualifier").isNotNull() & F.col("ts").isNotNull())
     latest = valid.groupBy("row_key", "family", "qualifier", "ts").agg(F.max_by("value", "seq").alias("value"))
@@ -200,6 +201,18 @@ def apply_mutation_queue(spark: SparkSession, cells: DataFrame, mutations: DataF
     return spark.read.parquet(f"{version_dir}/published")
 
 
+def with_open_batches(spark: SparkSession, cells: DataFrame, mutations: DataFrame, state_dir: str,
+                      declared: Iterable[str] = DECLARED_FAMILIES, max_versions: int = MAX_VERSIONS) -> DataFrame:
+    """The table with the batches after the last applied one on top, which may still grow.
+
+    Nothing is recorded, so rows of these batches that arrive later are applied in their order.
+    """
+    done, current_dir = last_applied(spark, state_dir)
+    base = cells if current_dir is None else spark.read.parquet(f"{current_dir}/working")
+    pending = mutations if done is None else mutations.where(F.col("batch_id") > F.lit(done))
+    return apply_queue(base, pending, declared, max_versions)[0]
+
+
 def bulk_write(spark: SparkSession, cells: DataFrame, writes: DataFrame, path: str, split_keys: list[str],
                declared: Iterable[str] = DECLARED_FAMILIES, max_versions: int = MAX_VERSIONS,
                files_per_range: int = 1) -> DataFrame:

@@ -112,8 +112,11 @@ def evaluate(tickets: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def evaluate_predictions(orders: DataFrame, details: DataFrame, searches: DataFrame, cells: DataFrame,
                          as_of=AS_OF) -> DataFrame:
+    """One evaluation row per buyer; only buyers' searches and profiles are read on."""
     tickets = eligible_tickets(orders, details, as_of)
-    return evaluate(tickets, blended_routes(searches, cells, as_of))
+    buyers = tickets.select("userid").distinct()
+    theirs = cells.join(buyers.withColumnRenamed("userid", "row_key"), "row_key", "left_semi")
+    return evaluate(tickets, blended_routes(searches.join(buyers, "userid", "left_semi"), theirs, as_of))
 
 
 def run_evaluation(spark: SparkSession, orders: DataFrame, details: DataFrame, searches: DataFrame,
@@ -139,6 +142,11 @@ def backtest_hit_rates(searches: DataFrame, orders: DataFrame, details: DataFram
     first = last - _dt.timedelta(days=days - 1)
     lo, hi = F.lit(first), F.lit(last)
 
+    # Only users who bought can have hits.
+    buyers = orders.where(F.col("orderstatue").isin(PAID_STATUSES) & (F.col("dt") >= F.date_sub(lo, 1)) & (F.col("dt") <= hi)).select(
+        F.col("user_id").alias("userid")).distinct()
+    searches = searches.join(buyers, "userid", "left_semi")
+
     # History: route_profiles as of each replay day d, from searches with dt in [d-lookback, d-1] and
     # pdate >= d. Rows are first counted per (user, route, log day, last replay day they can count for),
     # which also applies every day-independent filter once, then spread over their replay days.
@@ -164,8 +172,9 @@ def backtest_hit_rates(searches: DataFrame, orders: DataFrame, details: DataFram
 
     # Today: every search logged on the replay day.
     now = searches.where((F.col("dt") >= lo) & (F.col("dt") <= hi)).select(
-        F.col("dt").alias("day"), "userid", normalize_code("dep").alias("dep"), normalize_code("arr").alias("arr"),
-        F.lit(1.0).alias("rate"))
+        F.col("dt").alias("day"), "userid", normalize_code("dep").alias("dep"), normalize_code("arr").alias("arr"))
+    # Counted first, so that a route's rate is one sum of two numbers and doesn't depend on the order of rows.
+    now = now.groupBy("day", "userid", "dep", "arr").agg(F.count(F.lit(1)).cast("double").alias("rate"))
 
     merged = hist.unionByName(now).groupBy("day", "userid", "dep", "arr").agg(F.sum("rate").alias("rate"))
     predicted = rank_routes(merged, ["day", "userid"], top=blend_top).select(

@@ -56,12 +56,16 @@ def fare_cells(lines: DataFrame) -> DataFrame:
 
 
 def resolve_cells(cells: DataFrame, max_hours: int = MAX_HOURS) -> DataFrame:
-    """One row per (row_key, kind, hour): the latest line wins; at most ``max_hours`` hours per cell."""
-    latest = cells.groupBy("row_key", "kind", "hour").agg(
-        F.max_by(F.struct(*[c for c in FARE_COLUMNS if c not in ("row_key", "kind", "hour")]),
+    """One row per (departure year, row_key, kind, hour): the latest line wins; at most ``max_hours`` hours per cell.
+
+    Row keys hold no year, so each departure year is a table of its own; a filter on it reads that year's files only.
+    """
+    key = ["depart_year", "row_key", "kind"]
+    latest = cells.groupBy(*key, "hour").agg(
+        F.max_by(F.struct(*[c for c in FARE_COLUMNS if c not in (*key, "hour")]),
                  F.struct(*[F.col(c) for c in CELL_ORDER_COLUMNS])).alias("v"))
-    flat = latest.select("row_key", "kind", "hour", "v.*")
-    window = Window.partitionBy("row_key", "kind").orderBy(F.col("hour").desc())
+    flat = latest.select(*key, "hour", "v.*")
+    window = Window.partitionBy(*key).orderBy(F.col("hour").desc())
     kept = flat.withColumn("_n", F.row_number().over(window)).where(F.col("_n") <= max_hours)
     return kept.select(*FARE_COLUMNS)
 
@@ -76,13 +80,29 @@ def load_fares(lines: DataFrame, max_hours: int = MAX_HOURS) -> DataFrame:
 MANIFEST_SCHEMA = "day date, hour int, kind string"
 
 
-def _manifest(spark: SparkSession, table: str) -> DataFrame | None:
+def _read_existing(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{table}/manifest")
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException:
         return None
 
 
+def _loaded_and_streamed(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """What the hourly loader and the stream wrote, each in a folder of its own.
+
+    A streaming file sink keeps a log of its files, and Spark ignores any other file beside that log.
+    """
+    found = [df for part in (name, f"stream_{name}") if (df := _read_existing(spark, f"{table}/{part}")) is not None]
+    if not found:
+        raise ValueError(f"no {name} under {table}")
+    return found[0] if len(found) == 1 else found[0].unionByName(found[1])
+
+
+def read_rejected(spark: SparkSession, table: str) -> DataFrame:
+    """Rejected lines with their reason, each once, also if a load was repeated after a stop."""
+    return _loaded_and_streamed(spark, table, "rejected").dropDuplicates(["line_id", "day", "hour", "kind"])
+
+
 def load_fare_files(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
     """Load every file of ``lines`` not yet in the manifest of ``table``; returns the rejected lines.
 
@@ -91,7 +111,7 @@ def load_fare_files(spark: SparkSession, lines: DataFrame, table: str) -> DataFr
     loaded files are added to ``table/manifest`` only after their cells are
     written.
     """
-    done = _manifest(spark, table)
+    done = _read_existing(spark, f"{table}/manifest", MANIFEST_SCHEMA)
     pending = lines if done is None else lines.join(done, ["day", "hour", "kind"], "left_anti")
     pending = pending.cache()
     try:
@@ -103,7 +123,7 @@ def load_fare_files(spark: SparkSession, lines: DataFrame, table: str) -> DataFr
         files.write.mode("append").parquet(f"{table}/manifest")
     finally:
         pending.unpersist()
-    return spark.read.parquet(f"{table}/rejected")
+    return read_rejected(spark, table)
 
 
 def load_fare_hour(spark: SparkSession, day, hour: int, input_path: str, kind: str, table: str) -> DataFrame:
@@ -120,8 +140,7 @@ def load_fare_hour(spark: SparkSession, day, hour: int, input_path: str, kind: s
 
 def read_fares(spark: SparkSession, table: str, max_hours: int = MAX_HOURS) -> DataFrame:
     """The current fare table: latest line per cell version, ``max_hours`` versions per cell."""
-    cells = spark.read.parquet(f"{table}/cells")
-    return resolve_cells(cells, max_hours)
+    return resolve_cells(_loaded_and_streamed(spark, table, "cells"), max_hours)
 
 
 # --- layouts and snapshots ---------------------------------------------------------
@@ -161,11 +180,6 @@ def write_layouts(layouts: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/tall").unionByName(spark.read.parquet(f"{path}/wide"))
 
 
-def expand_hours(fares: DataFrame, hours: int = MAX_HOURS) -> DataFrame:
-    """Repeat each fare snapshot at every hour version 0..hours-1 (to seed a table with a full day of versions)."""
-    return fares.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))).select(*fares.columns)
-
-
 def fares_as_of_hour(fares: DataFrame, hour: int) -> DataFrame:
     """Per (row_key, kind), its newest version at or before ``hour``."""
     before = fares.where(F.col("hour") <= F.lit(hour))
@@ -226,13 +240,14 @@ def flights_json(lines: DataFrame, day, kind: str = "zhifei") -> DataFrame:
     """One ``{"fl": [...]}`` document per (dc, ac, da) from the day's valid lines of one kind.
 
     A flight number seen more than once keeps the record of the latest (hour,
-    line_id); records sort by ``st`` then ``no``; their text is kept as it is.
+    line_id) and, within a line, the last one; records sort by ``st`` then ``no``;
+    their text is kept as it is. Records that are not JSON objects are skipped.
     """
     q = valid_quotes(lines).where((F.col("day") == F.lit(as_date(day))) & (F.col("kind") == F.lit(kind)))
-    recs = q.select("dc", "ac", "da", "hour", "line_id", F.explode(_objects(F.col("dl"))).alias("rec"))
-    recs = recs.withColumn("k", F.from_json("rec", "no string, st string"))
+    recs = q.select("dc", "ac", "da", "hour", "line_id", F.posexplode(_objects(F.col("dl"))).alias("pos", "rec"))
+    recs = recs.where(F.ltrim("rec").startswith("{")).withColumn("k", F.from_json("rec", "no string, st string"))
     numbered = recs.where(F.col("k.no").isNotNull()).groupBy("dc", "ac", "da", F.col("k.no").alias("no")).agg(
-        F.max_by(F.struct(F.col("k.st").alias("st"), F.col("rec")), F.struct("hour", "line_id")).alias("r"))
+        F.max_by(F.struct(F.col("k.st").alias("st"), F.col("rec")), F.struct("hour", "line_id", "pos")).alias("r"))
     numbered = numbered.select("dc", "ac", "da", F.col("r.st").alias("st"), "no", F.col("r.rec").alias("rec"))
     unnumbered = recs.where(F.col("k.no").isNull()).select(
         "dc", "ac", "da", F.col("k.st").alias("st"), F.lit(None).cast("string").alias("no"), "rec")

@@ -12,20 +12,22 @@ versions with the same values.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from wayfarer.functions import binary
-from wayfarer.functions.dates import day_text
+from wayfarer.functions.dates import day_text, parse_day
 from wayfarer.functions.packing import NUMBER_PATTERN, route_item, route_object, with_rate_text
 from wayfarer.operators.catalog import replace_table
 from wayfarer.operators.cells import read_wide
 from wayfarer.operators.layout import storage_order
 from wayfarer.operators.mutations import MAX_VERSIONS, merge_cells
-from wayfarer.plans.profiles import AS_OF, profile_routes_exact
+from wayfarer.plans.profiles import best_route, profile_routes_exact
 
 PROFILE_QUALIFIERS = ["dep", "arr", "depdate", "cabin", "rate", "data", "offline"]
 
@@ -68,33 +70,74 @@ def best_route_cells(rows: DataFrame, version: int) -> DataFrame:
         F.lit(version).cast("long").alias("ts"), F.col("c.value").alias("value")).where(F.col("value").isNotNull())
 
 
-def publish_profiles(searches: DataFrame, cells: DataFrame, as_of=AS_OF, version: int = 0,
-                     max_versions: int = MAX_VERSIONS) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(profile rows, new profile cells, best-route cells)`` for a run at ``as_of`` and ``version``."""
-    rows = profile_rows(profile_routes_exact(searches, as_of))
-    new_cells = merge_cells(cells, profile_cells_of(rows, version), None, max_versions)
-    return rows.drop("_rate_text"), new_cells, best_route_cells(rows, version)
+PUBLISHED_SCHEMA = "folder string, published_at timestamp"
+
+
+def published(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
+    """The newest complete ``profile_cells`` or ``best_route_cells`` under ``out_dir``; None before the first run."""
+    try:
+        runs = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{out_dir}/published")
+    except AnalysisException:
+        return None
+    newest = runs.agg(F.max_by("folder", "published_at")).first()[0]
+    return None if newest is None else spark.read.parquet(f"{newest}/{name}")
 
 
 def train_publish_profiles(spark: SparkSession, searches: DataFrame, cells: DataFrame, as_of, version: int,
                            profile_table: str, out_dir: str, max_versions: int = MAX_VERSIONS) -> DataFrame:
-    """Daily entry point: rank, then replace ``profile_table`` and write the cell tables under ``out_dir``.
+    """Daily entry point: rank, then replace ``profile_table`` and publish the cell tables under ``out_dir``.
 
-    The profile cells go to ``out_dir/profile_cells`` and the best-route cells to
-    ``out_dir/best_route_cells``, both sorted by family, key, qualifier and
-    version descending. Returns the profile table as stored.
+    Both cell tables are written sorted by family, key, qualifier and version descending,
+    to a new folder for each attempt, which is named as the published one only when
+    both are complete (see :func:`published`). So a run can be repeated, and ``cells`` may be the table
+    published before. Best routes are merged into the published ones: users without a
+    new route keep theirs. Returns the profile table as stored.
     """
     ranked = profile_rows(profile_routes_exact(searches, as_of)).persist(StorageLevel.MEMORY_AND_DISK)
+    folder = f"{out_dir}/runs/{version}-{uuid.uuid4().hex[:12]}"
     try:
         stored = replace_table(ranked.drop("_rate_text"), profile_table)
         new_cells = merge_cells(cells, profile_cells_of(ranked, version), None, max_versions)
-        new_cells.orderBy(*storage_order()).write.parquet(f"{out_dir}/profile_cells")
-        best_route_cells(ranked, version).orderBy(*storage_order()).write.parquet(f"{out_dir}/best_route_cells")
+        new_cells.orderBy(*storage_order()).write.parquet(f"{folder}/profile_cells")
+        best = best_route_cells(ranked, version)
+        before = published(spark, out_dir, "best_route_cells")
+        merged = best if before is None else merge_cells(before, best, None, max_versions)
+        merged.orderBy(*storage_order()).write.parquet(f"{folder}/best_route_cells")
+        now = spark.range(1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("published_at"))
+        now.write.mode("append").parquet(f"{out_dir}/published")
     finally:
         ranked.unpersist()
     return stored
 
 
+def stored_best_routes(cells: DataFrame) -> DataFrame:
+    """Each stored user's newest best-route fields, typed; what isn't a date or a finite number is null."""
+    fields = ["dep", "arr", "depdate", "cabin", "rate"]
+    wide = read_wide(cells.where((F.col("family") == "basic") & F.col("qualifier").isin(fields)), "basic", fields)
+    rate = parse_rate(F.col("rate"))
+    return wide.select(F.col("row_key").alias("userid"), "dep", "arr", parse_day(F.col("depdate")).alias("depdate"),
+                       F.when(F.col("cabin") != "null", F.col("cabin")).alias("cabin"),
+                       F.when(F.abs(rate) < F.lit(float("inf")), rate).alias("rate"))
+
+
+def merge_best_routes(new_routes: DataFrame, cells: DataFrame) -> DataFrame:
+    """Every user's best route: the new one if there is one, else the stored one.
+
+    A new route replaces all fields of the stored one, nulls included. ``updated`` tells which.
+    """
+    new = new_routes.select("userid", "dep", "arr", "depdate", "cabin", F.col("rate").cast("double").alias("rate"))
+    kept = stored_best_routes(cells).join(new.select("userid"), "userid", "left_anti")
+    return new.withColumn("updated", F.lit(True)).unionByName(kept.withColumn("updated", F.lit(False)))
+
+
+def run_best_routes(spark: SparkSession, searches: DataFrame, cells: DataFrame, as_of, version: int, path: str) -> DataFrame:
+    """Daily entry point: merge the best routes of ``as_of`` and write them as cells, the rate as an 8-byte double, to the new folder ``path``."""
+    merged = merge_best_routes(best_route(searches, as_of), cells).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = merged.withColumn("depdate", day_text(F.col("depdate")))
+    best_route_cells(rows, version).orderBy(*storage_order()).write.parquet(path)
+    return merged
+
+
 # --- typed best-route cells ---------------------------------------------------------
 
 BEST_ROUTE_TYPES = {"dep": "string", "arr": "string", "depdate": "date", "cabin": "string", "rate": "double",

@@ -9,6 +9,7 @@ functions directly for other parameters.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from wayfarer.streaming import fares as fare_stream
 from wayfarer.streaming import mutations as mutation_stream
 from wayfarer.streaming import today_routes as today_stream
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
@@ -249,7 +252,10 @@ def put_fixed(spark, root):
 
 def put_nested(spark, root):
     rows = cell_jobs.batch_nested_rows(_t(spark, root, "cell_mutations"), 1)
-    new_cells, _rejected = cell_jobs.put_nested(_t(spark, root, "profile_cells"), rows)
+    new_cells, rejected = cell_jobs.put_nested(_t(spark, root, "profile_cells"), rows)
+    path = new_work_dir(spark, "put-nested")
+    rejected.write.parquet(f"{path}/rejected")
+    log.info("put_nested: rejected rows are in %s/rejected", path)
     return new_cells
 
 
@@ -438,6 +444,12 @@ def train_publish_profiles(spark, root):
                                           AS_OF, cell_jobs.RUN_VERSION, f"{db}.profiles", out)
 
 
+def merge_best_routes(spark, root):
+    """Every user's best route of the day's run, or else the stored one, also written as cells."""
+    return publish.run_best_routes(spark, _t(spark, root, "flight_searches"), _t(spark, root, "profile_cells"),
+                                   AS_OF, cell_jobs.RUN_VERSION, new_work_dir(spark, "best-routes"))
+
+
 def _best_with_count(spark, root):
     routes = profiles.route_profiles(_t(spark, root, "flight_searches"))
     per_user = routes.groupBy("userid").agg(
@@ -470,7 +482,9 @@ def custom_cell_types(spark, root):
 
 
 def profile_report(spark, root):
-    return publish.profile_report(_t(spark, root, "profile_cells"))
+    path = new_work_dir(spark, "profile-report")
+    log.info("profile_report: %d profiles", publish.report_profiles(_t(spark, root, "profile_cells"), path))
+    return spark.read.parquet(path)
 
 
 def row_counts(spark, root):

@@ -58,8 +58,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-before-used folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/wayfarer/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def utc_session(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; dates and hours in the data are UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")

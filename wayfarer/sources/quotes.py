@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.dates import parse_day
 
-LINE_SCHEMA = "dc string, ac string, da string, dl string, _corrupt string"
+LINE_SCHEMA = "array<struct<dc:string,ac:string,da:string,dl:string>>"
 
 
 def parse_quote(line: Column) -> Column:
-    """The struct ``(dc, ac, da, dl, _corrupt)``; ``_corrupt`` holds lines that are not JSON objects."""
-    return F.from_json(line, LINE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    """The struct ``(dc, ac, da, dl)``, or null for a line that is not one JSON object.
+
+    The line is read as the only element of a list, so text behind the object makes it invalid.
+    """
+    listed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), LINE_SCHEMA, {"allowSingleQuotes": "false"})
+    return F.when(F.size(listed) == 1, F.get(listed, 0))
 
 
 def read_quotes(lines: DataFrame) -> DataFrame:
@@ -33,7 +37,7 @@ def read_quotes(lines: DataFrame) -> DataFrame:
     date; the first failing check wins. Readable fields are kept either way.
     """
     q = lines.select("line_id", "day", "hour", "kind", "line", parse_quote(F.col("line")).alias("q"))
-    broken = F.col("q._corrupt").isNotNull() | F.col("q").isNull()
+    broken = F.col("q").isNull()
     cut_object = broken & F.ltrim(F.col("line")).startswith("{")
 
     def field(name: str):

@@ -5,8 +5,8 @@ which records every committed micro-batch in its log: a restart resumes from
 the checkpoint and neither skips nor repeats a mutation. Batches arrive in
 ``batch_id`` order, so once a later batch shows up every earlier one is
 complete; complete batches are applied by the same resumable job as the batch
-path, which records the last applied batch. When the source is exhausted the
-last batch is applied too. Rejected mutations stay in the queue with their
+path, which records the last applied batch. The newest batch may still grow: it
+is shown in the resulting table, but not recorded as applied. Rejected mutations stay in the queue with their
 reason and are also written to the apply job's quarantine.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators.mutations import DECLARED_FAMILIES, classify_mutations
-from wayfarer.plans.cell_jobs import apply_mutation_queue
+from wayfarer.plans.cell_jobs import apply_mutation_queue, with_open_batches
 from wayfarer.sources.tables import SCHEMAS
 from wayfarer.streaming.sources import read_stream
 
@@ -44,7 +44,7 @@ def quarantined(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def apply_complete(spark: SparkSession, cells: DataFrame, state_dir: str, final: bool = False) -> DataFrame:
-    """Apply every complete batch of the queue (all of it when ``final``) and return the published table."""
+    """Apply every complete batch of the queue and return the table; all of it when ``final``, which says that no batch will grow."""
     queue = queued(spark, state_dir).drop("reason")
     through = None
     if not final:
@@ -54,7 +54,8 @@ def apply_complete(spark: SparkSession, cells: DataFrame, state_dir: str, final:
 
 
 def run_to_end(spark: SparkSession, source: str, cells: DataFrame, state_dir: str) -> DataFrame:
-    """Consume everything available, then apply the whole queue; returns the new cell table."""
+    """Consume everything available and return the table with the whole queue applied, the newest batch as far as it has come."""
     query = start(spark, source, state_dir)
     query.awaitTermination()
-    return apply_complete(spark, cells, state_dir, final=True)
+    apply_complete(spark, cells, state_dir)
+    return with_open_batches(spark, cells, queued(spark, state_dir).drop("reason"), f"{state_dir}/apply")
