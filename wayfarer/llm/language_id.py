@@ -184,7 +184,7 @@ def predict_languages(docs: DataFrame, learn: Column, tokenizer_dir: str | None
                 if not languages:
                     yield pa.record_batch({"doc_id": batch.column(0)[run], "lang_pred": pa.array([UNKNOWN] * len(size)), "score": np.zeros(len(size))})
                     continue
-                total = np.column_stack([np.bincount(row, scores[at, i], len(size)) for i in range(len(languages))])
+                total = np.column_stack([np.bincount(row, scores[at, i], len(size)) for i in range(len(languages))]).astype(float)
                 total *= (np.minimum(size, EVIDENCE) / np.maximum(size, 1))[:, None]
                 share = np.exp(total - total.max(axis=1, keepdims=True))
                 best = total.argmax(axis=1)

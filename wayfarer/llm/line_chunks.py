@@ -44,18 +44,19 @@ def repeated_lines(docs: DataFrame, layers: int = LAYERS, least_chars: int = LEA
 
 
 def remove_repeated_passages(docs: DataFrame, layers: int = LAYERS, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """``docs`` with repeated passages removed from ``text``, and ``lines_removed``.
+    """``docs`` with repeated passages removed from ``text``, and ``lines_removed`` (in place of a column of that name).
 
     ``docs`` has ``doc_id`` (distinct, not null) and ``text``; other columns stay. Lines end at line breaks. Of a repeated
     passage the first occurrence stays (smallest id, then line). A text of which nothing is left is empty; a null text stays null.
     """
     gone = repeated_lines(docs.select("doc_id", "text"), layers, least_chars)
-    joined = docs.join(gone.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
-    lines = F.split("text", "\n")
+    # The document as one column, so that its own column names can't clash.
+    whole = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(gone, "doc_id", "left")
+    lines = F.split("row.text", "\n")
     rest = F.transform(F.array_except(F.sequence(F.lit(1), F.size(lines)), "gone"), lambda i: F.element_at(lines, i))
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
-                         F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(rest, "\n"))
+    return whole.select(*[text.alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "lines_removed"],
+                        F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ which would add their counts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -30,10 +31,11 @@ from wayfarer.llm.components import settled
 from wayfarer.llm.text import HashIndex, hash_text, mix, runs, split_words
 
 #: Contexts have up to this many words. A context, and a context with its next word, makes up this share
-#: of all tokens at least, so there are at most 1 / FREQUENT of each length. The test of a context
-#: gains at least this many bits, averaged over all tokens.
+#: of all tokens at least, so there are at most 1 / FREQUENT of each length. A context is kept if it
+#: gains at least this many bits, averaged over all tokens, and more bits than it takes to state its counts.
 LONGEST, FREQUENT, GAIN = 2, 1e-5, 1e-6
-#: Words scored from a broadcast table, the most frequent ones; others are joined.
+#: Words scored from a broadcast table, the most frequent ones (1 / FREQUENT at least, so that they include
+#: every word that a state knows as its next); others are joined.
 COMMON_WORDS = 131_072
 #: Distinct keys of a task after which it hands on its counts.
 TASK_KEYS = 1_000_000
@@ -149,8 +151,8 @@ def fit_tree(texts: DataFrame, words: DataFrame, tokens: int, longest: int = LON
         q = at["p"].reindex(longer["shorter"]).to_numpy()
         longer["p"] = longer["n"] * own["unit"].reindex(longer["context"]).to_numpy() + own["rest"].reindex(longer["context"]).to_numpy() * q
         gained = (longer["n"] * np.log2(longer["p"] / q)).groupby(longer["context"]).sum()
-        own["gain"] = (gained + (own["total"] - own["seen"]) * np.log2(own["rest"])) / tokens
-        kept = own[own["gain"] >= gain]
+        bits = gained + (own["total"] - own["seen"]) * np.log2(own["rest"])
+        kept = own[(bits >= gain * tokens) & (bits > own["kinds"] * np.log2(tokens) / 2)]
         states.append(kept)
         pairs.append(longer[longer["context"].isin(kept.index)])
         level = longer
@@ -217,7 +219,7 @@ def score_texts(docs: DataFrame, learn: Column, longest: int = LONGEST, frequent
     words = settled(word_counts(texts))
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tree = fit_tree(texts, words, tokens, longest, frequent, gain)
-    top = words.orderBy(F.desc("n"), "key").limit(common_words).toPandas()
+    top = words.orderBy(F.desc("n"), "key").limit(max(common_words, math.ceil(1 / frequent))).toPandas()
     count = top["n"].to_numpy(float)
     whole = max(tokens + kinds, 1)
     model = spark.sparkContext.broadcast((tree, longest, top["key"].to_numpy(np.int64).view(np.uint64), count, count / whole, np.log10((count + 1) / (tokens + kinds + 1))))
