@@ -155,7 +155,7 @@ def test_fingerprints_follow_the_edit(spark):
 
 def test_word_scores_equal_plain_counts(spark):
     texts = [*ODD, *(prose(i, 100) + f" only{i}" for i in range(30))]
-    rows = score_texts(documents(spark, texts), F.col("doc_id") % 7 != 2, frequent=0.02, common_words=5).collect()
+    rows = score_texts(documents(spark, texts), F.col("doc_id") % 7 != 2, frequent=0.02, common=0.02).collect()
     tokens = [words(t) + ["\n"] for t in texts]
     count = Counter(w for i, own in enumerate(tokens) if i % 7 != 2 for w in own)
     n = sum(count.values())

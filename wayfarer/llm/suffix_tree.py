@@ -16,7 +16,6 @@ which would add their counts.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -34,9 +33,8 @@ from wayfarer.llm.text import HashIndex, hash_text, mix, runs, split_words
 #: of all tokens at least, so there are at most 1 / FREQUENT of each length. A context is kept if it
 #: gains at least this many bits, averaged over all tokens, and more bits than it takes to state its counts.
 LONGEST, FREQUENT, GAIN = 2, 1e-5, 1e-6
-#: Words scored from a broadcast table, the most frequent ones (1 / FREQUENT at least, so that they include
-#: every word that a state knows as its next); others are joined.
-COMMON_WORDS = 131_072
+#: Words of this share of all tokens or more are scored from a broadcast table, 1 / COMMON at most; others are joined.
+COMMON = 2e-6
 #: Distinct keys of a task after which it hands on its counts.
 TASK_KEYS = 1_000_000
 END = np.uint64(hash_text("\n"))
@@ -203,7 +201,7 @@ def _score(model: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
 
 def score_texts(docs: DataFrame, learn: Column, longest: int = LONGEST, frequent: float = FREQUENT, gain: float = GAIN,
-                common_words: int = COMMON_WORDS) -> DataFrame:
+                common: float = COMMON) -> DataFrame:
     """Score every document with a tree learned from those that ``learn`` marks (null: not learned from).
 
     ``docs`` has ``doc_id`` (distinct, not null) and ``text`` (null: empty); other columns are ignored.
@@ -215,11 +213,12 @@ def score_texts(docs: DataFrame, learn: Column, longest: int = LONGEST, frequent
     all unknown words as one). Without training texts everything is unknown, with probability 1.
     """
     spark = docs.sparkSession
+    # States know frequent words only, and these are all common.
     texts = docs.where(F.coalesce(learn, F.lit(False))).select("text")
     words = settled(word_counts(texts))
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tree = fit_tree(texts, words, tokens, longest, frequent, gain)
-    top = words.orderBy(F.desc("n"), "key").limit(max(common_words, math.ceil(1 / frequent))).toPandas()
+    top = words.where(F.col("n") >= F.lit(min(common, frequent) * tokens)).toPandas()
     count = top["n"].to_numpy(float)
     whole = max(tokens + kinds, 1)
     model = spark.sparkContext.broadcast((tree, longest, top["key"].to_numpy(np.int64).view(np.uint64), count, count / whole, np.log10((count + 1) / (tokens + kinds + 1))))
