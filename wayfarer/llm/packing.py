@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.llm.components import settled
-from wayfarer.llm.pieces import WordIds, vocabulary_file
+from wayfarer.llm.pieces import REMEMBERED, WordIds, vocabulary_file
 from wayfarer.llm.text import runs, split_words
 
 LENGTH = 2048
@@ -69,6 +69,14 @@ def curve_places(ids: np.ndarray, offsets: np.ndarray, directions: np.ndarray) -
     return hilbert_key((shares * ((1 << DEPTH) - 1)).astype(np.int64))
 
 
+def _word_and_marks(text: str) -> tuple[str, str]:
+    """A word and the punctuation behind it, which the tokenizer encodes apart; A-Z, which it lower-cases, in lower case."""
+    word = text.rstrip(".,;:!?%&*#$")
+    if "<" in text or not word or not word[-1].isalnum():
+        return text, ""
+    return word.lower() if word.isascii() else word, text[len(word):]
+
+
 def token_rows(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's curve key and token ids (unsigned 16-bit, closed by the separator): ``doc_id, place, ids``."""
     model = docs.sparkSession.sparkContext.broadcast(vocabulary_file("word_bpe_49k.json", tokenizer_dir))
@@ -80,10 +88,17 @@ def token_rows(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
         tokenizer = Tokenizer.from_str(model.value.decode())
         directions = np.random.default_rng(3).normal(size=(tokenizer.get_vocab_size(), DIMENSIONS)).astype(np.float32)
 
+        known: dict[str, list[int]] = {"": []}
+
         def solve(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             text = data.tobytes()
-            found = tokenizer.encode_batch_fast([text[a:b].decode() for a, b in zip(offsets, offsets[1:])], add_special_tokens=False)
-            ids = [x.ids for x in found]
+            parts = [_word_and_marks(text[a:b].decode()) for a, b in zip(offsets, offsets[1:])]
+            if len(known) > REMEMBERED:
+                known.clear()
+                known[""] = []
+            new = list({part for pair in parts for part in pair if part not in known})
+            known.update(zip(new, (x.ids for x in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+            ids = [known[word] + known[marks] for word, marks in parts]
             return np.fromiter((i for x in ids for i in x), np.int32), np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int64)
 
         # White space only separates words here, so a text's ids are those of its words in turn.
