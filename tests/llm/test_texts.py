@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,7 +17,7 @@ from wayfarer.llm.fingerprints import compare_with_edits
 from wayfarer.llm.language_id import keep_known_languages, predict_languages
 from wayfarer.llm.line_chunks import drop_repeated_passages, remove_repeated_passages
 from wayfarer.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from wayfarer.llm.packing import hilbert_key, pack_documents
+from wayfarer.llm.packing import TokenIds, hilbert_key, pack_documents
 from wayfarer.llm.pieces import vocabulary_file
 from wayfarer.llm.sentence_pieces import Encoder, decode_texts, encode_texts
 from wayfarer.llm.suffix_tree import score_texts
@@ -122,6 +123,15 @@ def test_packing_keeps_every_token_once(spark):
             assert at == size[own[0].doc_id] if key == "doc_id" else at <= 256 and at & (at - 1) == 0
 
 
+def test_token_ids_equal_those_of_the_tokenizer():
+    signs = [*"abTS'' !.,<|>12-_\n", "'s", "'LL", "É", "e\u0301", "İ", "Σ", "—", "1\ufe0f\u20e3", "\u3000", "²", "ª", "中", "<|endoftext|>", "<|ENDOFTEXT|>", "\x1c", "\x85", "ﬁ", "ᄀ", "ᅡ"]
+    rng = np.random.default_rng(4)
+    texts = [*(t or "" for t in ODD), *("".join(rng.choice(signs, rng.integers(0, 30))) for _ in range(3000))]
+    token_ids = TokenIds(vocabulary_file("word_bpe_49k.json"))
+    ids, offsets = token_ids(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [token_ids.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_hilbert_curve_visits_neighbours_in_turn():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     key = hilbert_key(cells, 3)

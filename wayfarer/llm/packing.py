@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.llm.components import settled
-from wayfarer.llm.pieces import REMEMBERED, WordIds, vocabulary_file
-from wayfarer.llm.text import runs, split_words
+from wayfarer.llm.pieces import WordIds, per_worker, vocabulary_file
+from wayfarer.llm.text import SpanHash, Words, row_bytes, runs, split_words, take_spans
 
 LENGTH = 2048
 SEPARATOR = 1
 DIMENSIONS, DEPTH = 4, 12
 #: Rows of a partition give sequence numbers from this multiple of its number on.
 PARTITION_STRIDE = 1 << 32
+#: Words that the tokenizer gets as one text.
+TOGETHER = 64
+#: Kinds of bytes: 0 white space and non-ASCII, 1 letters, 2 digits, 3 apostrophes, 4 other marks.
+_KINDS = np.array([0 if chr(i).isspace() or i > 127 else 1 if chr(i).isalpha() else 2 if chr(i).isdigit() else 3 if chr(i) == "'" else 4
+                   for i in range(256)], np.uint8)
+#: Whether the tokenizer always separates a byte of one kind (row) from a byte of another behind it (column).
+_APART = np.array([[0, 0, 0, 0, 0],
+                   [0, 0, 1, 1, 1],
+                   [0, 1, 1, 1, 1],
+                   [0, 0, 1, 0, 0],
+                   [0, 1, 1, 0, 0]], bool).ravel()
 
 
 def hilbert_key(points: np.ndarray, depth: int = DEPTH) -> np.ndarray:
@@ -69,46 +81,82 @@ def curve_places(ids: np.ndarray, offsets: np.ndarray, directions: np.ndarray) -
     return hilbert_key((shares * ((1 << DEPTH) - 1)).astype(np.int64))
 
 
-def _word_and_marks(text: str) -> tuple[str, str]:
-    """A word and the punctuation behind it, which the tokenizer encodes apart; A-Z, which it lower-cases, in lower case."""
-    word = text.rstrip(".,;:!?%&*#$")
-    if "<" in text or not word or not word[-1].isalnum():
-        return text, ""
-    return word.lower() if word.isascii() else word, text[len(word):]
+def _parts(texts: pa.Array) -> Words:
+    """Parts of texts that the tokenizer encodes independently of each other, with A-Z, which it lower-cases, in lower case.
 
-
-def token_rows(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's curve key and token ids (unsigned 16-bit, closed by the separator): ``doc_id, place, ids``."""
-    model = docs.sparkSession.sparkContext.broadcast(vocabulary_file("word_bpe_49k.json", tokenizer_dir))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    It separates at white space, around digits, and between letters and marks; an apostrophe may go with the letters behind it.
+    Words with ``<|`` stay as they are, since they may spell a special token.
+    """
+    words = split_words(texts)
+    data, spans = words.data, words.spans
+    kind = _KINDS[data]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = _APART[kind[:-1] * 5 + kind[1:]]
+    special = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+    if len(special):
+        raw, data = row_bytes(texts)[0], data.copy()
+        for word in np.unique(np.searchsorted(words.start, special, "right") - 1):
+            own = slice(words.start[word], words.end[word])
+            data[own], cut[own] = raw[own], False
+        spans = SpanHash(data)
+    opens, closes = cut, cut.copy()
+    closes[words.start] = False
+    opens[words.start] = closes[words.end] = True
+    start, end = np.flatnonzero(opens), np.flatnonzero(closes)
+    first = np.searchsorted(start, np.append(words.start, len(data))[words.first])
+    return Words(data, start, end, first, spans(start, end), spans)
+
+
+class TokenIds:
+    """Token ids of texts, and a random direction for each token."""
+
+    def __init__(self, model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(model.value.decode())
-        directions = np.random.default_rng(3).normal(size=(tokenizer.get_vocab_size(), DIMENSIONS)).astype(np.float32)
+        self.tokenizer = Tokenizer.from_str(model.decode())
+        size = self.tokenizer.get_vocab_size()
+        self.directions = np.random.default_rng(3).normal(size=(size, DIMENSIONS)).astype(np.float32)
+        self.closing = np.array([self.tokenizer.id_to_token(i).endswith("</w>") for i in range(size)])
+        self.known = WordIds(self._solve)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and the offsets of the texts."""
+        return self.known(_parts(texts))
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.array([len(x) for x in found], np.int64)
+
+    def _solve(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        text, bounds = data.tobytes(), offsets.tolist()
+        parts = [text[a:b].decode() for a, b in zip(bounds, bounds[1:])]
+        plain = np.array([part.lower().isalpha() for part in parts], bool)
+        # Letters alone make one word for the tokenizer, whose last token is a closing one. Many are encoded together.
+        letters = list(compress(parts, plain))
+        ids, _ = self._encode([" ".join(letters[i:i + TOGETHER]) for i in range(0, len(letters), TOGETHER)])
+        size = np.diff(np.flatnonzero(self.closing[ids]), prepend=-1)
+        if len(size) != len(letters):
+            ids, size = self._encode(letters)
+        others, other_size = self._encode(list(compress(parts, ~plain)))
+        order = np.argsort(np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)]))
+        end = np.cumsum(np.concatenate([size, other_size]))
+        start = end - np.concatenate([size, other_size])
+        return take_spans(np.concatenate([ids, others]), start[order], end[order])
 
-        known: dict[str, list[int]] = {"": []}
 
-        def solve(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            text = data.tobytes()
-            parts = [_word_and_marks(text[a:b].decode()) for a, b in zip(offsets, offsets[1:])]
-            if len(known) > REMEMBERED:
-                known.clear()
-                known[""] = []
-            new = list({part for pair in parts for part in pair if part not in known})
-            known.update(zip(new, (x.ids for x in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-            ids = [known[word] + known[marks] for word, marks in parts]
-            return np.fromiter((i for x in ids for i in x), np.int32), np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int64)
+def token_rows(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's curve key and token ids (unsigned 16-bit, closed by the separator): ``doc_id, place, ids``."""
+    model = docs.sparkSession.sparkContext.broadcast(vocabulary_file("word_bpe_49k.json", tokenizer_dir))
 
-        # White space only separates words here, so a text's ids are those of its words in turn.
-        words_to_ids = WordIds(solve)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token_ids = per_worker(TokenIds, model)
         for batch in batches:
             for run in runs(batch.column(1)):
-                ids, offsets = words_to_ids(split_words(batch.column(1)[run], lower=False))
+                ids, offsets = token_ids(batch.column(1)[run])
                 ids = np.insert(ids, offsets[1:], SEPARATOR)
                 offsets = offsets + np.arange(len(offsets))
-                places = curve_places(ids, offsets, directions)
+                places = curve_places(ids, offsets, token_ids.directions)
                 short = ids.astype("<u2")
                 yield pa.record_batch({"doc_id": batch.column(0)[run], "place": places,
                                        "ids": pa.array([short[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())})

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from typing import NamedTuple
+from functools import lru_cache
+from typing import NamedTuple, TypeVar
 
 import numpy as np
+from pyspark import Broadcast
 
 from wayfarer.llm.text import HashIndex, SpanHash, Words, take_spans
 
@@ -20,6 +22,15 @@ def vocabulary_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+T = TypeVar("T")
+
+
+@lru_cache(maxsize=1)
+def per_worker(make: Callable[[bytes], T], model: Broadcast) -> T:
+    """``make(model.value)``, kept for the next tasks of the same Python worker, with the words it remembers."""
+    return make(model.value)
+
+
 def read_pieces(model: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Pieces of a SentencePiece model with a space for its space mark, their scores, and the ids of single bytes.
 

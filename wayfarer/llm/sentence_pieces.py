@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.pieces import PieceTable, WordIds, read_pieces, vocabulary_file
+from wayfarer.llm.pieces import PieceTable, WordIds, per_worker, read_pieces, vocabulary_file
 from wayfarer.llm.text import SpanHash, Words, row_bytes, runs, take_spans
 
 #: What a character that is no piece costs beyond the worst piece.
@@ -44,6 +44,7 @@ class Encoder:
         spelled = [bytes([int(np.flatnonzero(self.single == i)[0])]) if i in self.single else p for i, p in enumerate(self.pieces)]
         self.spelling = np.frombuffer(b"".join(spelled), np.uint8)
         self.spelling_at = np.concatenate([[0], np.cumsum([len(p) for p in spelled])]).astype(np.int64)
+        self.known = WordIds(self.solve)
 
     def _unknown_bytes(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of characters that are no piece, as pieces numbered after the vocabulary."""
@@ -169,12 +170,11 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     model = docs.sparkSession.sparkContext.broadcast(vocabulary_file("piece_bpe_32k.model", tokenizer_dir))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model.value)
-        words_to_ids = WordIds(encoder.solve)
+        encoder = per_worker(Encoder, model)
         for batch in batches:
             for run in runs(batch.column(1)):
                 words = _pieces_of_rows(batch.column(1)[run])
-                ids, offsets = words_to_ids(words)
+                ids, offsets = encoder.known(words)
                 data, at = encoder.decode(ids, offsets)
                 starts = np.append(words.start, len(words.data))[words.first]
                 same = np.diff(at) == np.diff(starts)
@@ -196,7 +196,7 @@ def decode_texts(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     model = encoded.sparkSession.sparkContext.broadcast(vocabulary_file("piece_bpe_32k.model", tokenizer_dir))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model.value)
+        encoder = per_worker(Encoder, model)
         for batch in batches:
             lists = batch.column(1)
             ids = pc.list_flatten(lists).to_numpy(zero_copy_only=False).astype(np.int64)
