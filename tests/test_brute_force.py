@@ -36,20 +36,20 @@ def test_cheapest_fares_brute_force(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     loaded = fares.load_fares(read_table(spark, root, "fare_quote_lines"))
     cells = {(r.row_key, r.kind, r.hour): r for r in loaded.collect()}
-    newest = defaultdict(int)
+    newest = {}
     for r in cells.values():
         g = (r.dc, r.ac, r.depart_date, r.kind)
-        newest[g] = max(newest[g], r.hour)
+        newest[g] = max(newest.get(g, (-10**9, 0)), (-r.lead_days, r.hour))
     prices = defaultdict(list)
     for p in fares.flatten_fare_flights(loaded).collect():
         c = cells[(p.row_key, p.kind, p.hour)]
         g = (c.dc, c.ac, c.depart_date, c.kind)
-        if c.hour == newest[g] and p.price is not None:
+        if (-c.lead_days, c.hour) == newest[g] and p.price is not None:
             prices[g].append((p.price, p.flight_no))
     want = {}
     for g, ps in prices.items():
         low = min(p for p, _ in ps)
-        want[g] = (newest[g], low, sorted({n for p, n in ps if p == low}))
+        want[g] = (newest[g][1], low, sorted({n for p, n in ps if p == low}))
     got = {(r.dc, r.ac, r.depart_date, r.kind): (r.hour, r.min_price, list(r.flights))
            for r in fares.cheapest_fares(loaded).collect()}
     assert got == want

@@ -83,6 +83,27 @@ def test_check_truncate_drop(spark):
     assert [catalog.drop_table(spark, name), catalog.drop_table(spark, name)] == [True, False]
 
 
+def test_snapshot_of_a_cell_table_keeps_its_settings(spark):
+    name = f"{database(spark, 'catalog_test3')}.profile"
+    catalog.drop_table(spark, name)
+    catalog.create_cell_table(spark, name, ["basic", "extra"], 3, ["g", "p"])
+    catalog.write_cells(spark.createDataFrame([("r1", "basic", "q", 1, "v")], SCHEMAS["profile_cells"]), name)
+    snap = catalog.snapshot_table(spark, name)
+    assert catalog.check_table(spark, snap, ["basic", "extra"]) and spark.table(snap).columns == spark.table(name).columns
+    assert catalog.table_split_keys(spark, snap) == ["g", "p"] and catalog.table_max_versions(spark, snap) == 3
+
+
+def test_loading_searches_again_changes_nothing(spark, tmp_path):
+    searches = spark.createDataFrame([(i % 40, f"u{i % 7}", "SHA", None, "", "Y") for i in range(60)], "seq long, userid string, dep string, arr string, pdate string, searchcabincode string")
+    searches = searches.selectExpr("*", "date'2026-03-31' AS dt", "timestamp_micros(1774915200123456) AS search_ts")
+    first = cell_jobs.load_live_searches(spark, searches, str(tmp_path / "first"), ranges=3)
+    again = cell_jobs.load_live_searches(spark, searches, str(tmp_path / "again"), first, ranges=3)
+    rows = sorted(first.collect())
+    assert len(rows) == 160 and rows == sorted(again.collect())
+    assert [tuple(r) for r in rows if r.row_key == "u0_0331_0"] == [
+        ("u0_0331_0", "basic", q, 1774915200123, v) for q, v in (("date", ""), ("dep", "SHA"), ("searchCabinCode", "Y"), ("userid", "u0"))]
+
+
 def test_replace_and_snapshot(spark):
     db = database(spark, "catalog_test2")
     name = f"{db}.t"

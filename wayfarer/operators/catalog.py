@@ -111,7 +111,16 @@ def snapshot_name(name: str, at: _dt.datetime | None = None) -> str:
 
 def snapshot_table(spark: SparkSession, name: str, target: str | None = None,
                    at: _dt.datetime | None = None) -> str:
-    """Copy the table under ``target`` (default: a time-stamped name); later source changes do not reach it."""
+    """Copy the table under ``target`` (default: a time-stamped name); later source changes do not reach it.
+
+    The copy of a cell table is one itself, with the same families, version limit, split keys and partitions.
+    """
     snap = target or snapshot_name(name, at)
-    spark.sql(f"CREATE TABLE {snap} USING parquet AS SELECT * FROM {name}")
+    writer = spark.table(name).write.format("parquet")
+    partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    (writer.partitionBy(*partitions) if partitions else writer).saveAsTable(snap)
+    settings = {k: v for k, v in table_properties(spark, name).items() if k in (FAMILIES, MAX_VERSIONS, SPLIT_KEYS)}
+    if settings:
+        listed = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in settings.items())
+        spark.sql(f"ALTER TABLE {snap} SET TBLPROPERTIES ({listed})")
     return snap

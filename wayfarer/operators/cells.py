@@ -156,6 +156,16 @@ def read_wide(cells: DataFrame, family: str, qualifiers: Iterable[str]) -> DataF
         *[F.max_by("value", F.when(F.col("qualifier") == F.lit(q), F.col("ts"))).alias(q) for q in quals])
 
 
+def cell_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Cells whose newest version or value differs between two states of a table: ``added``, ``removed`` or ``changed``."""
+    old = latest_cells(before).select(*CELL_KEY, F.struct("ts", "value").alias("old"))
+    new = latest_cells(after).select(*CELL_KEY, F.struct("ts", "value").alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    differing = old.join(new, CELL_KEY, "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+    return differing.select(*CELL_KEY, change.alias("change"), F.col("old.ts").alias("old_ts"), F.col("old.value").alias("old_value"),
+                            F.col("new.ts").alias("new_ts"), F.col("new.value").alias("new_value"))
+
+
 def newest_value(cells: DataFrame, family: str, qualifier: str, alias: str = "value") -> DataFrame:
     """``row_key`` and the newest value of one column, for rows that have it."""
     one = cells.where((F.col("family") == F.lit(family)) & (F.col("qualifier") == F.lit(qualifier)))

@@ -48,9 +48,9 @@ def with_global_position(df: DataFrame, order: Sequence[Column], partitions: int
         running += int(row["count"])
     if not offsets:
         return numbered.drop("_rid").withColumn(pos_col, F.lit(None).cast("long"))
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
+    starts = F.array(*[F.lit(offsets.get(p, 0)) for p in range(max(offsets) + 1)])
     local = F.col("_rid").bitwiseAND(F.lit((1 << LOCAL_BITS) - 1))
-    return numbered.withColumn(pos_col, (F.element_at(offset_map, part) + local).cast("long")).drop("_rid")
+    return numbered.withColumn(pos_col, (F.get(starts, part.cast("int")) + local).cast("long")).drop("_rid")
 
 
 def _split_rows(spark: SparkSession, keys: DataFrame, key_col: str, ranges: int) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from wayfarer.operators.cells import CELL_COLUMNS, retain_versions
-from wayfarer.operators.layout import compute_splits, storage_order, split_list, write_sorted_cells
+from wayfarer.operators.layout import approx_split_keys, compute_splits, storage_order, split_list, write_sorted_cells
 from wayfarer.operators.mutations import (DECLARED_FAMILIES, MAX_VERSIONS, apply_queue, delete_cells,
                                           delete_columns, delete_families, delete_rows, delete_versions,
                                           fixed_to_cells, map_to_cells, merge_cells, upsert)
@@ -227,6 +227,29 @@ def bulk_write(spark: SparkSession, cells: DataFrame, writes: DataFrame, path: s
     return spark.read.parquet(path).select(*CELL_COLUMNS)
 
 
+LIVE_HEADERS = ["userid", "dep", "arr", "date", "searchCabinCode"]
+
+
+def live_search_cells(searches: DataFrame) -> DataFrame:
+    """Every search (copies once) as cells of the live search table, keyed by user, day and request number."""
+    at = F.unix_millis("search_ts")
+    fields = F.array("userid", "dep", "arr", "pdate", "searchcabincode")
+    rows = searches.dropDuplicates(["seq"]).select(
+        F.concat("userid", F.lit("_"), F.date_format("dt", "MMdd"), F.lit("_"), F.col("seq").cast("string")).alias("row_key"),
+        F.transform(fields, lambda value: F.struct(value.alias("value"), at.alias("ts"))).alias("values"))
+    return fixed_to_cells(rows, "basic", LIVE_HEADERS, version=None)
+
+
+def load_live_searches(spark: SparkSession, searches: DataFrame, path: str, stored: DataFrame | None = None,
+                       ranges: int = 8) -> DataFrame:
+    """Bulk-load the search log, on top of the ``stored`` live search table if there is one, as sorted files of
+    ``ranges`` key ranges under the new folder ``path``. Loading a log again changes nothing. Returns the written table."""
+    writes = live_search_cells(searches)
+    cells = writes.select(*CELL_COLUMNS) if stored is None else merge_cells(stored, writes)
+    write_sorted_cells(cells, path, split_list(approx_split_keys(cells, ranges)))
+    return spark.read.parquet(path).select(*CELL_COLUMNS)
+
+
 def bulk_load(spark: SparkSession, cells: DataFrame, mutations: DataFrame, path: str, ranges: int = 8,
               declared: Iterable[str] = DECLARED_FAMILIES, max_versions: int = MAX_VERSIONS) -> DataFrame:
     """Bulk-load all valid puts into ``cells`` and write the result as sorted, range-split files.

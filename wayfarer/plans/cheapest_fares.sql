@@ -1,4 +1,4 @@
--- Lowest price per route, departure day and kind in the newest hour, and the flights offering it.
+-- Lowest price per route, departure day and kind in the newest snapshot (search day, then hour), and the flights offering it.
 WITH q AS (
     SELECT line_id, day, hour, kind, line,
            json_valid(line) AND json_type(line) = 'OBJECT' AS is_obj
@@ -47,11 +47,12 @@ WITH q AS (
            CASE WHEN regexp_matches(c.p->>'fp', '^[0-9]+$') THEN TRY_CAST(c.p->>'fp' AS BIGINT) END AS price
     FROM cabin c WHERE json_type(c.p) = 'OBJECT'
 ), newest AS (
-    SELECT dc, ac, depart_date, kind, max(hour) AS hour FROM loaded GROUP BY dc, ac, depart_date, kind
+    SELECT DISTINCT dc, ac, depart_date, kind, lead_days, hour FROM loaded
+    QUALIFY rank() OVER (PARTITION BY dc, ac, depart_date, kind ORDER BY lead_days, hour DESC) = 1
 ), newest_prices AS (
     SELECT l.dc, l.ac, l.depart_date, l.kind, l.hour, pr.flight_no, pr.price
     FROM quoted pr JOIN loaded l ON l.row_key = pr.row_key AND l.kind = pr.kind AND l.hour = pr.hour
-    JOIN newest n ON n.dc = l.dc AND n.ac = l.ac AND n.depart_date = l.depart_date AND n.kind = l.kind AND n.hour = l.hour
+    JOIN newest n ON n.dc = l.dc AND n.ac = l.ac AND n.depart_date = l.depart_date AND n.kind = l.kind AND n.lead_days = l.lead_days AND n.hour = l.hour
     WHERE pr.price IS NOT NULL
 ), low AS (
     SELECT dc, ac, depart_date, kind, max(hour) AS hour, min(price) AS min_price FROM newest_prices

@@ -221,14 +221,16 @@ def flatten_fare_flights(fares: DataFrame, keep=()) -> DataFrame:
 
 
 def cheapest_fares(fares: DataFrame) -> DataFrame:
-    """Lowest price per (route, departure day, kind) in the newest hour, and the flights that offer it.
+    """Lowest price per (route, departure day, kind) in the newest snapshot, and the flights that offer it.
 
-    The newest hour is found with a window over each group's cells, before the
+    The newest snapshot is that of the latest search day and, on that day, the latest hour. It is found with a window over each group's cells, before the
     payloads are flattened, so the cells are read once and never joined back.
     """
     group = ["dc", "ac", "depart_date", "kind"]
-    newest = fares.withColumn("_newest", F.max("hour").over(Window.partitionBy(*group)))
-    latest = newest.where(F.col("hour") == F.col("_newest"))
+    # The fewest days before departure are the latest search day.
+    snapshot = F.struct((-F.col("lead_days")).alias("day"), F.col("hour"))
+    newest = fares.withColumn("_at", snapshot).withColumn("_newest", F.max("_at").over(Window.partitionBy(*group)))
+    latest = newest.where(F.col("_at") == F.col("_newest"))
     prices = flatten_fare_flights(latest, keep=["dc", "ac", "depart_date"]).where(F.col("price").isNotNull())
     low = prices.withColumn("_min", F.min("price").over(Window.partitionBy(*group)))
     return low.where(F.col("price") == F.col("_min")).groupBy(*group).agg(

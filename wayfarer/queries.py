@@ -295,6 +295,20 @@ def bulk_load_mutations(spark, root):
     return cell_jobs.bulk_load(spark, _t(spark, root, "profile_cells"), _t(spark, root, "cell_mutations"), path)
 
 
+def load_live_searches(spark, root):
+    return cell_jobs.load_live_searches(spark, _t(spark, root, "flight_searches"), new_work_dir(spark, "live-searches"))
+
+
+def snapshot_changes(spark, root):
+    """What a run of the mutation queue changes, against a snapshot taken before it."""
+    splits = layout.split_list(layout.compute_splits(_t(spark, root, "profile_cells"), 8))
+    name = _profile_table(spark, root, _fresh_database(spark), splits)
+    before = spark.table(catalog.snapshot_table(spark, name))
+    after = cell_jobs.apply_mutation_queue(spark, spark.table(name), _t(spark, root, "cell_mutations"),
+                                           new_work_dir(spark, "snapshot-changes"))
+    return cell_ops.cell_changes(before, after)
+
+
 # --- layout ------------------------------------------------------------------------
 
 def sort_cells(spark, root):
