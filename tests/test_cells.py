@@ -215,3 +215,23 @@ def test_newest_versions_inside_a_range_and_named_columns(spark):
     written = {(r.qualifier, r.value) for r in columns_to_cells(rows, "basic", ["dep", "arr", "rate"], 9,
                                                                 key_col="userid").collect()}
     assert written == {("dep", "SHA"), ("rate", "1.5")}
+
+
+def test_deleting_columns_of_two_families(spark):
+    from wayfarer.operators.mutations import delete_columns
+
+    cells = cells_df(spark, {("r1", "a", "x", 1): "1", ("r1", "a", "x", 2): "2", ("r1", "b", "x", 1): "3", ("r1", "b", "y", 1): "4",
+                             ("r2", "a", "x", 1): "5"})
+    left = as_dict(delete_columns(cells, spark.createDataFrame([("r1",)], "row_key string"), {"a": ["x"], "b": ["y"]}))
+    assert left == {("r1", "b", "x", 1): "3", ("r2", "a", "x", 1): "5"}
+
+
+def test_bulk_write_of_maps_and_lists_with_their_own_versions(spark, tmp_path):
+    from wayfarer.operators.mutations import fixed_to_cells, map_to_cells
+
+    cells = cells_df(spark, {("r1", "basic", "a", 1): "old"})
+    maps = spark.createDataFrame([("r2", {"a": ("m", 4)})], "row_key string, cells map<string,struct<value:string,ts:bigint>>")
+    lists = spark.createDataFrame([("r1", [("l", 5)])], "row_key string, values array<struct<value:string,ts:bigint>>")
+    loaded = cell_jobs.bulk_write(spark, cells, map_to_cells(maps, "basic"), str(tmp_path / "maps"), ["r2"])
+    loaded = cell_jobs.bulk_write(spark, loaded, fixed_to_cells(lists, "basic", ["a"], None), str(tmp_path / "lists"), ["r2"])
+    assert as_dict(loaded) == {("r1", "basic", "a", 1): "old", ("r1", "basic", "a", 5): "l", ("r2", "basic", "a", 4): "m"}

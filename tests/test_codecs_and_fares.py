@@ -39,6 +39,14 @@ def test_double_round_trip_matches_struct(spark):
         assert struct.pack(">d", r.b) == struct.pack(">d", r.x)
 
 
+def test_integers_of_every_width_round_trip(spark):
+    for width in (2, 4, 8):
+        top = 2 ** (8 * width - 1)
+        values = [-top, -2, -1, 0, 1, 255, top - 1]
+        rows = spark.createDataFrame([(v,) for v in values], "x long")
+        assert [r[0] for r in rows.select(binary.decode_integer(binary.encode_integer("x", width), width)).collect()] == values
+
+
 def test_encode_decode_round_trip_with_non_ascii(spark):
     rows = spark.createDataFrame(
         [("u1", "SHA", "PEK", dt.date(2026, 4, 1), "Ö舱", 1.19, 6), ("u2", "CAN", None, None, None, 0.004, -2)],
@@ -49,6 +57,16 @@ def test_encode_decode_round_trip_with_non_ascii(spark):
     assert sorted(back.collect()) == sorted(rows.collect())
 
 
+def test_arrays_and_structs_are_stored_as_json(spark):
+    types = {"stops": "array<struct<city:string,hours:int>>", "n": "long", "ok": "boolean", "share": "float"}
+    rows = spark.createDataFrame([("u1", [("SHA", 2), ("É", None)], 5, False, 0.25), ("u2", None, 6, True, None)],
+                                 "userid string, stops array<struct<city:string,hours:int>>, n long, ok boolean, share float")
+    cells = publish.encode_cells(rows, types)
+    stored = cells.where("row_key = 'u1' and qualifier = 'stops'").collect()[0].value
+    assert stored.decode() == '[{"city":"SHA","hours":2},{"city":"É"}]'
+    assert sorted(publish.decode_cells(cells, types).collect()) == sorted(rows.collect())
+
+
 def lines(spark, rows):
     return spark.createDataFrame(rows, SCHEMAS["fare_quote_lines"])
 

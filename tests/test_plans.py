@@ -35,3 +35,7 @@ def test_profile_scan_is_pruned_and_filtered(spark, root):
     pushed = text.split("PushedFilters: [")[1].split("]")[0]
     assert "GreaterThanOrEqual(dt," in pushed and "LessThanOrEqual(dt," in pushed
     assert "search_ts" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_responses_cut_each_ranking_before_its_shuffle(spark, root):
+    assert plan(queries.user_responses(spark, root)).count("WindowGroupLimit") >= 2

@@ -10,6 +10,8 @@ mantissa with exact power-of-two arithmetic, so no per-row Python runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,10 +31,10 @@ def encode_integer(col, width: int) -> Column:
 def decode_integer(col, width: int) -> Column:
     """The signed integer of ``width`` big-endian bytes (null when the length differs)."""
     b = _col(col)
-    unsigned = F.conv(F.hex(b), 16, 10).cast("decimal(20,0)")
-    top = F.lit(2 ** (8 * width)).cast("decimal(20,0)")
-    half = F.lit(2 ** (8 * width - 1)).cast("decimal(20,0)")
-    signed = F.when(unsigned >= half, unsigned - top).otherwise(unsigned)
+    digits = F.hex(b)
+    # Repeat the sign up to 8 bytes, then read the digits as a signed long.
+    sign = F.when(F.left(digits, F.lit(1)) >= "8", F.lit("F")).otherwise(F.lit("0"))
+    signed = F.conv(F.lpad(digits, F.lit(16), sign), 16, -10)
     return F.when(F.length(b) == width, signed.cast("long"))
 
 
@@ -137,3 +139,13 @@ DECODERS = {
     "short": lambda c: decode_integer(c, 2).cast("short"), "string": decode_string,
     "date": lambda c: F.to_date(decode_string(c), "yyyy-MM-dd"),
 }
+
+
+def encoder(kind: str) -> Callable[[Column], Column]:
+    """The encoder of a named type; any other type is that of an array, struct or map, stored as JSON."""
+    return ENCODERS.get(kind, encode_json)
+
+
+def decoder(kind: str) -> Callable[[Column], Column]:
+    """The inverse of :func:`encoder`; array, struct and map types are written as in a schema (``array<int>``)."""
+    return DECODERS.get(kind, lambda c: decode_json(c, kind))

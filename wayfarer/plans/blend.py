@@ -12,14 +12,14 @@ functions; the merge is a union and one aggregation keyed by (user, route).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.codes import normalize_code
 from wayfarer.functions.dates import as_date, day_text, month_day, parse_day
 from wayfarer.functions.packing import unpack_items, unpack_offline_list
 from wayfarer.operators.cells import newest_value
-from wayfarer.operators.ranking import rank_routes, route_order
+from wayfarer.operators.ranking import rank_routes
 from wayfarer.operators.scoring import route_stats
 from wayfarer.plans.profiles import AS_OF
 
@@ -136,10 +136,10 @@ def user_responses(searches: DataFrame, cells: DataFrame, as_of=AS_OF, today_top
     """One response per user, computed in a single pass.
 
     History and today's counts are merged once; each merged route keeps today's
-    own rate and day next to the blended ones, so both rankings run over the
-    same partitioning by user and one aggregation builds both arrays. The
-    result equals :func:`responses` of :func:`today_routes` and
-    :func:`blended_routes`, with one scan of the search log and half the shuffles.
+    own rate and day next to the blended ones. A route then enters up to two
+    rankings, which are cut to their top before they are shuffled, so a user with
+    very many routes doesn't fill a task. The result equals :func:`responses` of
+    :func:`today_routes` and :func:`blended_routes`, with one scan of the search log.
     """
     hist = unpack_routes(cells).select(*ROUTE_COLUMNS, F.lit(0).alias("_today"),
                                        F.col("pos").cast("long").alias("_pos"))
@@ -152,23 +152,19 @@ def user_responses(searches: DataFrame, cells: DataFrame, as_of=AS_OF, today_top
         F.max("_today").alias("_has_today"),
         F.max(F.when(F.col("_today") == 1, F.col("rate"))).alias("_t_rate"),
         F.max(F.when(F.col("_today") == 1, F.col("depdate"))).alias("_t_depdate"))
-    by_blend = Window.partitionBy("userid").orderBy(*route_order("rate"))
-    by_today = Window.partitionBy("userid").orderBy(*route_order("_t_rate"))
-    ranked = (merged.withColumn("_b_rank", F.row_number().over(by_blend))
-              .withColumn("_t_rank", F.when(F.col("_has_today") == 1, F.row_number().over(by_today))))
-    kept = ranked.where((F.col("_b_rank") <= blend_top) | (F.col("_t_rank") <= today_top))
-
-    def route(depdate, rate):
-        return F.struct(F.col("dep").alias("dep"), F.col("arr").alias("arr"), day_text(depdate).alias("date"),
-                        F.col("cabin").alias("cabin"), rate.cast("double").alias("rate"))
-
-    today_entry = F.when(F.col("_t_rank") <= today_top,
-                         F.struct(F.col("_t_rank").alias("r"), route(F.col("_t_depdate"), F.col("_t_rate")).alias("x")))
-    blend_entry = F.when(F.col("_b_rank") <= blend_top,
-                         F.struct(F.col("_b_rank").alias("r"), route(F.col("depdate"), F.col("rate")).alias("x")))
-    per_user = kept.groupBy("userid").agg(
-        F.sort_array(F.collect_list(today_entry), asc=False).alias("_cur"),
-        F.sort_array(F.collect_list(blend_entry), asc=False).alias("_comp"))
+    blended = F.struct(F.lit(False).alias("today"), F.col("depdate"), F.col("rate"))
+    own = F.struct(F.lit(True).alias("today"), F.col("_t_depdate").alias("depdate"), F.col("_t_rate").alias("rate"))
+    sides = F.when(F.col("_has_today") == 1, F.array(blended, own)).otherwise(F.array(blended))
+    entries = merged.select("userid", "dep", "arr", "cabin", F.explode(sides).alias("_side")).select(
+        "userid", "dep", "arr", "cabin", "_side.*")
+    ranked = rank_routes(entries, ["userid", "today"], top=max(today_top, blend_top))
+
+    route = F.struct(F.col("dep").alias("dep"), F.col("arr").alias("arr"), day_text("depdate").alias("date"),
+                     F.col("cabin").alias("cabin"), F.col("rate").cast("double").alias("rate"))
+    entry = F.struct(F.col("rank").alias("r"), route.alias("x"))
+    per_user = ranked.groupBy("userid").agg(
+        F.sort_array(F.collect_list(F.when(F.col("today") & (F.col("rank") <= today_top), entry)), asc=False).alias("_cur"),
+        F.sort_array(F.collect_list(F.when(~F.col("today") & (F.col("rank") <= blend_top), entry)), asc=False).alias("_comp"))
 
     def side(col):
         return F.when(F.size(col) > 0, F.transform(col, lambda e: e["x"])).cast(RESPONSE_ROUTE)

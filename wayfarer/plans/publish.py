@@ -146,8 +146,11 @@ BEST_ROUTE_TYPES = {"dep": "string", "arr": "string", "depdate": "date", "cabin"
 
 def encode_cells(rows: DataFrame, types: Mapping[str, str] = BEST_ROUTE_TYPES, key_col: str = "userid",
                  family: str = "basic") -> DataFrame:
-    """Typed columns to binary cells ``(row_key, family, qualifier, value)``; a null field writes no cell."""
-    stacked = F.array(*[F.struct(F.lit(q).alias("qualifier"), binary.ENCODERS[t](F.col(q)).alias("value"))
+    """Typed columns to binary cells ``(row_key, family, qualifier, value)``; a null field writes no cell.
+
+    ``types`` names each column's type; arrays, structs and maps (``array<int>``) are stored as JSON.
+    """
+    stacked = F.array(*[F.struct(F.lit(q).alias("qualifier"), binary.encoder(t)(F.col(q)).alias("value"))
                         for q, t in types.items()])
     return rows.select(F.col(key_col).alias("row_key"), F.explode(stacked).alias("c")).select(
         "row_key", F.lit(family).alias("family"), F.col("c.qualifier").alias("qualifier"),
@@ -158,7 +161,7 @@ def decode_cells(cells: DataFrame, types: Mapping[str, str] = BEST_ROUTE_TYPES,
     """Binary cells back to one typed row per key; a missing cell gives null."""
     wide = cells.groupBy("row_key").agg(
         *[F.max(F.when(F.col("qualifier") == F.lit(q), F.col("value"))).alias(q) for q in types])
-    return wide.select(F.col("row_key").alias(key_col), *[binary.DECODERS[t](F.col(q)).alias(q)
+    return wide.select(F.col("row_key").alias(key_col), *[binary.decoder(t)(F.col(q)).alias(q)
                                                           for q, t in types.items()])
 
 
