@@ -187,6 +187,18 @@ def test_repeated_passages_go_but_for_the_first(spark):
         assert {prose(i, 12), prose(i + 50, 12)} <= set(left) and len(left) + rows[i].lines_removed == 14 and len(left) < 9
 
 
+def test_short_passages_within_texts_go_whole(spark):
+    passages = ["\n".join(prose(1000 + 10 * size + i, 12) for i in range(size)) for size in range(2, 12)]
+    passages += ["\n".join(f"{n} {prose(n, 2)}" for n in range(20)), f"{prose(7, 30)}\n\nyes\nno", f"yes\n\n{prose(8, 30)}"]
+    texts = [f"{prose(2 * i + k, 12)}\n{passage}\n{prose(2 * i + k + 500, 12)}" for i, passage in enumerate(passages) for k in (0, 1)]
+    twice = prose(9, 12)
+    rows = {r.doc_id: r.text for r in remove_repeated_passages(documents(spark, [*texts, "\n".join([twice] * 5)])).collect()}
+    for i in range(len(passages)):
+        assert rows[2 * i] == texts[2 * i]
+        assert rows[2 * i + 1] == f"{prose(2 * i + 1, 12)}\n{prose(2 * i + 501, 12)}"
+    assert rows[len(texts)] == f"{twice}\n{twice}"
+
+
 def test_toxic_words_are_learned_and_neighbours_are_exact(spark):
     # Insults made up for this test.
     texts = [prose(i, 30) + (f" {['zzgrub', 'zzgrubby', 'qqvile'][i // 3 % 3]}" if i % 3 == 0 else "") for i in range(240)]

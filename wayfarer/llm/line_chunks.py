@@ -1,55 +1,80 @@
 """Removing passages of several lines that many documents repeat.
 
-Lines are gathered into chunks whose ends the content chooses: a chunk ends where the hash of the last two line
-hashes is even. A passage is thus cut alike wherever it stands, but for its first lines. Several
-layers of such cuts, each with a hash of its own, cover more of them. Chunks with equal hashes are
-compared byte by byte, and all but the first occurrence of a repeated chunk go.
+From every line on, and back from every line, the shortest chunk that counts as a passage is taken.
+A common passage of any length is thus covered by common chunks, wherever it stands. Chunks with
+equal hashes are compared byte by byte with the first of them, and all but the first occurrence go.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LAYERS = 2
-#: A chunk has at least two lines that aren't blank and this many characters; shorter repeats are usual in clean text.
+from wayfarer.llm.text import WHITE_SPACE, SpanHash, row_bytes, runs
+
+#: A passage has at least two lines that aren't blank and this many characters; shorter repeats are usual in clean text.
 LEAST_CHARS = 60
 
 
-def _chunks(docs: DataFrame, layers: int) -> DataFrame:
-    """Chunks of two or more lines: ``doc_id, layer, at`` (first line, from 0), ``size`` (lines), ``key``."""
-    hashed = docs.select("doc_id", F.transform(F.split("text", "\n"), lambda x: F.xxhash64(x)).alias("h"))
-    hashed = hashed.where(F.size("h") > 1).select("doc_id", "h", F.explode(F.sequence(F.lit(1), F.lit(layers))).alias("layer"))
-    ends = hashed.withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("h")), lambda i: (i == F.size("h")) | (
-        F.xxhash64("layer", F.element_at("h", F.greatest(i - 1, F.lit(1))), F.element_at("h", i)).bitwiseAND(F.lit(1)) == 0)))
-    cuts = ends.select("doc_id", "layer", "h", F.explode(F.arrays_zip(
-        F.concat(F.array(F.lit(0)), F.slice("ends", 1, F.size("ends") - 1)).alias("at"), F.col("ends").alias("end"))).alias("c"))
-    return cuts.where("c.end - c.at > 1").select(
-        "doc_id", "layer", F.col("c.at").alias("at"), (F.col("c.end") - F.col("c.at")).alias("size"),
-        F.xxhash64("layer", F.slice("h", F.col("c.at") + 1, F.col("c.end") - F.col("c.at"))).alias("key"))
+def _shortest(texts: pa.Array, least_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first line (from 0), number of lines and hash of the shortest passages from and up to each line."""
+    data, offsets = row_bytes(texts)
+    breaks = np.flatnonzero(data == 10)
+    size = np.diff(np.searchsorted(breaks, offsets)) + 1
+    row, first = np.repeat(np.arange(len(size)), size), np.concatenate([[0], np.cumsum(size)])
+    start = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
+    end = np.append(start[1:] - 1, 0)
+    end[first[1:] - 1] = offsets[1:]
+    # Characters and other than blank bytes before each byte, and lines that aren't blank before each line.
+    chars, solid = (np.concatenate([[0], np.cumsum(x)]) for x in ((data & 0xC0) != 0x80, ~WHITE_SPACE[data]))
+    full = np.concatenate([[0], np.cumsum(solid[end] > solid[start])])
+    line = np.arange(len(row))
+    to = np.maximum(np.searchsorted(full[1:], full[:-1] + 2), np.searchsorted(chars[end], chars[start] + least_chars))
+    since = np.minimum(np.searchsorted(full[:-1], full[1:] - 2, "right"), np.searchsorted(chars[start], chars[end] - least_chars, "right")) - 1
+    ahead, back = to < first[row + 1], since >= first[row]
+    both = np.concatenate([line[ahead] * len(row) + to[ahead], since[back] * len(row) + line[back]])
+    at, last = np.divmod(np.unique(both), len(row))
+    return row[at], at - first[row[at]], last - at + 1, SpanHash(data)(start[at], end[last])
+
+
+def _chunks(docs: DataFrame, least_chars: int) -> DataFrame:
+    """Chunks of two or more lines: ``doc_id, at`` (first line, from 0), ``size`` (lines), ``key``."""
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in runs(batch.column(1)):
+                row, at, size, key = _shortest(batch.column(1)[run], least_chars)
+                yield pa.record_batch({"doc_id": batch.column(0)[run].take(pa.array(row)), "at": at.astype(np.int32), "size": size.astype(np.int32), "key": key.view(np.int64)})
+
+    return docs.select("doc_id", "text").mapInArrow(chunks, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, at int, size int, key long")
 
 
-def repeated_lines(docs: DataFrame, layers: int = LAYERS, least_chars: int = LEAST_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """For each document with repeated passages, the numbers of the lines to remove: ``doc_id, gone`` (from 1)."""
-    chunks = _chunks(docs, layers)
-    often = chunks.groupBy("key").count().where("count > 1").select("key")
-    wanted = chunks.join(often, "key", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("layer", "at", "size")).alias("chunks"))
+    chunks = _chunks(docs, least_chars)
+    often = chunks.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    wanted = chunks.join(often, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "at", "size", "first")).alias("chunks"))
     lines = docs.join(wanted, "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), F.explode("chunks").alias("c"))
-    spelled = lines.select("doc_id", "c.*", F.slice("lines", F.col("c.at") + 1, F.col("c.size")).alias("own")).where(
-        F.size(F.filter("own", lambda x: F.trim(x) != "")) > 1).select("doc_id", "layer", "at", "size", F.array_join("own", "\n").alias("chunk"))
-    spelled = spelled.where(F.length("chunk") >= least_chars)
-    first = spelled.groupBy("layer", "chunk").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = spelled.join(first, ["layer", "chunk"]).where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("at") != F.col("first.at")))
-    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence(F.col("at") + 1, F.col("at") + F.col("size"))))).alias("gone"))
+    spelled = lines.select("doc_id", "c.*", F.array_join(F.slice("lines", F.col("c.at") + 1, F.col("c.size")), "\n").alias("chunk"))
+    inside = F.col("doc_id") == F.col("first.doc_id")
+    is_first = inside & (F.col("at") == F.col("first.at"))
+    later = spelled.where(~is_first).join(spelled.where(is_first).select("key", F.col("chunk").alias("original")), "key").where("chunk = original")
+    # An occurrence that overlaps with the first one leaves it whole.
+    since = F.when(inside, F.greatest("at", F.col("first.at") + F.col("size"))).otherwise(F.col("at"))
+    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence(since + 1, F.col("at") + F.col("size"))))).alias("gone"))
 
 
-def remove_repeated_passages(docs: DataFrame, layers: int = LAYERS, least_chars: int = LEAST_CHARS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``docs`` with repeated passages removed from ``text``, and ``lines_removed`` (in place of a column of that name).
 
     ``docs`` has ``doc_id`` (distinct, not null) and ``text``; other columns stay. Lines end at line breaks. Of a repeated
     passage the first occurrence stays (smallest id, then line). A text of which nothing is left is empty; a null text stays null.
     """
-    gone = repeated_lines(docs.select("doc_id", "text"), layers, least_chars)
+    gone = repeated_lines(docs.select("doc_id", "text"), least_chars)
     # The document as one column, so that its own column names can't clash.
     whole = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(gone, "doc_id", "left")
     lines = F.split("row.text", "\n")
