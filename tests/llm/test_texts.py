@@ -217,3 +217,13 @@ def test_toxic_words_are_learned_and_neighbours_are_exact(spark):
     near, cosine = nearest(index, stems, own, 7)
     every = (dense @ own)[:len(index.ids)].round(12)
     assert near.tolist() == np.lexsort((index.ids, -every))[:7].tolist() and cosine == pytest.approx(every[near])
+
+
+def test_an_insult_that_stood_beside_stronger_ones_tells_alone(spark):
+    # Insults made up for this test.
+    toxic = [" zzgrub" + " qqvile" * (i % 10 > 0) for i in range(80)]
+    texts = [prose(i, 30) + (toxic[i // 3] if i % 3 == 0 else "") for i in range(240)] + [f"{prose(500, 30)} qqvile", prose(501, 30)]
+    docs = documents(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    found = {r.doc_id: r for r in score_toxicity(docs, labels, F.col("doc_id") < 240).collect()}
+    assert (found[240].predicted, found[241].predicted) == (1, 0) and found[240].evidence

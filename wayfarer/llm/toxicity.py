@@ -4,7 +4,8 @@ Training texts and texts to score become TF-IDF vectors over word stems (the fir
 whole word) that occur far more often in toxic examples than in others. An inverted index holds the
 examples in blocks, with the greatest weight of every stem in each block. These bound the cosine a
 block can reach, so blocks are visited from the best bound down, until no other one can hold a
-nearer example. The result is the same as comparing with every example. The nearest ones vote by their similarity.
+nearer example. The result is the same as comparing with every example. The nearest ones vote by their similarity
+and by how far the text's most trusted stem is trusted.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from wayfarer.llm.text import NOT_LETTERS, HashIndex, runs, split_words
 #: Training examples of each label, and stems that the vectors have at most (the most telling ones).
 EXAMPLES, STEMS = 5000, 8000
 #: A stem occurs in this many times as large a share of toxic examples as of others, and its G statistic is at least
-#: this; it also tells of this many toxic examples that no stronger stem tells of.
+#: this. One that tells of this many toxic examples that no stronger stem tells of is trusted in full.
 LIFT, EVIDENCE, NEW = 9.0, 15.0, 3
 NEIGHBOURS, BLOCK = 15, 64
 #: Weight of the overall share of toxic texts in a vote.
@@ -65,6 +66,7 @@ class Index(NamedTuple):
 
     stems: HashIndex
     idf: np.ndarray
+    trust: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     votes: np.ndarray
@@ -104,11 +106,8 @@ def nearest(index: Index, stems: np.ndarray, own: np.ndarray, k: int = NEIGHBOUR
     return examples, scores
 
 
-def _needed_stems(rows: pd.DataFrame) -> list[int]:
-    """Stems that tell of toxic examples which no stronger one tells of, by ``doc_id, toxic, stem`` (0: the strongest).
-
-    Words that merely stand in the same texts as insults, such as those of copied toxic texts, tell nothing new.
-    """
+def _independent_stems(rows: pd.DataFrame) -> list[int]:
+    """Stems that tell of toxic examples which no stronger one tells of, by ``doc_id, toxic, stem`` (0: the strongest)."""
     document, which = np.unique(rows["doc_id"], return_inverse=True)
     told, kept = np.zeros(len(document), bool), []
     toxic = rows["toxic"].to_numpy() == 1
@@ -135,7 +134,7 @@ def fit_index(docs: DataFrame, labels: DataFrame, learn: Column, examples: int =
     part = lambda n, whole: F.when(n > 0, n * F.log(n * F.lit(float(toxic + other)) / ((a + b) * F.lit(float(whole or 1))))).otherwise(0.0)
     gain = 2 * (part(a, toxic) + part(b, other))
     telling = counts.where(((a + 0.0) / max(toxic, 1) > LIFT * (b + 0.5) / max(other, 1)) & (gain >= EVIDENCE))
-    telling = telling.orderBy(gain.desc(), "stem").limit(stems).toPandas()
+    telling = telling.withColumn("gain", gain).orderBy(F.desc("gain"), "stem").limit(stems).toPandas()
     found = HashIndex(telling["stem"].to_numpy(np.int64).view(np.uint64))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,13 +147,13 @@ def fit_index(docs: DataFrame, labels: DataFrame, learn: Column, examples: int =
                                        "stem": at[hit].astype(np.int64), "n": count[hit]})
 
     rows = texts.mapInArrow(vectors, "doc_id long, toxic long, stem long, n long").toPandas()
-    kept = _needed_stems(rows)
-    rows = rows[rows["stem"].isin(kept)].assign(stem=lambda x: np.searchsorted(kept, x["stem"]))
-    telling = telling.iloc[kept]
-    found = HashIndex(telling["stem"].to_numpy(np.int64).view(np.uint64))
+    # Other stems may be insults that stand beside stronger ones, or words that merely stand in the same texts, such as
+    # those of copied toxic texts. The latter have far less evidence than the strongest stem, and so little weight.
+    trust = (telling["gain"] / telling["gain"].max()).to_numpy(float) ** 2
+    trust[_independent_stems(rows)] = 1.0
     share = {label: known.get(label, 0) / max(n, 1) for label, n in ((0, other), (1, toxic))}
     rows = rows.sort_values(["doc_id", "stem"])
-    idf = np.log(1 + (toxic + other) / np.maximum(telling["a"] + telling["b"], 1)).to_numpy(float)
+    idf = np.log(1 + (toxic + other) / np.maximum(telling["a"] + telling["b"], 1)).to_numpy(float) * trust
     own = (1 + np.log(rows["n"])) * idf[rows["stem"]]
     rows["weight"] = own / np.sqrt((own ** 2).groupby(rows["doc_id"]).transform("sum"))
     # Examples with the same leading stem stand together, which makes the bounds of the blocks tight.
@@ -170,7 +169,7 @@ def fit_index(docs: DataFrame, labels: DataFrame, learn: Column, examples: int =
     seen = lead["toxic"].value_counts()
     bare = [(n - seen.get(label, 0)) * share[label] for label, n in ((0, other), (1, toxic))]
     usual = known.get(1, 0) / max(sum(known.values()), 1)
-    return Index(found, idf, lead["doc_id"].to_numpy(np.int64), lead["toxic"].to_numpy(float), votes, start, rows["example"].to_numpy(), rows["weight"].to_numpy(), most,
+    return Index(found, idf, trust, lead["doc_id"].to_numpy(np.int64), lead["toxic"].to_numpy(float), votes, start, rows["example"].to_numpy(), rows["weight"].to_numpy(), most,
                  usual, bare[1] / sum(bare) if sum(bare) else usual)
 
 
@@ -199,7 +198,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, examples:
                 for i in np.unique(row):
                     own = stems[bounds[i]:bounds[i + 1]]
                     near, cosine = nearest(ix, own, weights(count[bounds[i]:bounds[i + 1]], ix.idf[own]))
-                    vote = cosine * ix.votes[near]
+                    vote = cosine * ix.votes[near] * ix.trust[own].max()
                     scores[i] = (vote @ ix.toxic[near] + PRIOR * ix.usual) / (vote.sum() + PRIOR)
                     evidence[i] = ix.ids[near].tolist()
                 yield pa.record_batch({"doc_id": batch.column(0)[run], "score": scores, "predicted": (scores >= threshold).astype(np.int32),
