@@ -10,7 +10,7 @@ import math
 import duckdb
 
 TABLES = ["flight_searches", "ticket_orders", "ticket_details", "air_routes", "fare_quote_lines",
-          "profile_cells", "cell_mutations"]
+          "profile_cells", "cell_mutations", "fare_watch_lines", "conversations"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
