@@ -11,6 +11,7 @@ from wayfarer.llm.line_chunks import remove_repeated_passages
 from wayfarer.llm.near_duplicates import near_duplicates
 from wayfarer.llm.neighbours import nearest_vectors
 from wayfarer.llm.packing import pack_documents
+from wayfarer.llm.phrases import find_phrases
 from wayfarer.llm.sentence_pieces import encode_texts
 from wayfarer.llm.suffix_tree import score_texts
 from wayfarer.llm.toxicity import score_toxicity
@@ -76,3 +77,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     return remove_repeated_passages(_table(spark, folder, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words that stand out most in each language."""
+    return find_phrases(_table(spark, folder, "documents"))

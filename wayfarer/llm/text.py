@@ -126,6 +126,19 @@ def take_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np
     return data[np.repeat(start - offsets[:-1], size) + np.arange(offsets[-1])], offsets
 
 
+def spaced_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all words with one space behind each, and each word's offset in them.
+
+    So words that follow each other are one span, whatever stood between them in the text.
+    """
+    size = words.end - words.start
+    letters, _ = take_spans(words.data, words.start, words.end)
+    offsets = np.concatenate([[0], np.cumsum(size + 1)]).astype(np.int64)
+    data = np.full(offsets[-1], 32, np.uint8)
+    data[np.arange(len(letters)) + np.repeat(np.arange(len(size)), size)] = letters
+    return data, offsets
+
+
 def as_binary(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
     """An Arrow array of binary (or string) values from their joined bytes and offsets."""
     kind = kind or pa.binary()
