@@ -1,17 +1,20 @@
 """Phrases whose words stand together more often than their parts explain, by partitioned mining.
 
-First each task's documents belong to one of a few shards, and each shard is mined completely for phrases that reach the
-shard's part of the least count. A phrase that is frequent overall must reach it in one shard at least, so the union of
-what the shards find holds every frequent phrase. Then the texts are read again, and the occurrences of these candidates, and of
-no other phrase, are counted exactly over all documents.
-
-The first pass knows phrases by 64-bit hashes alone. Two phrases with one hash only add a candidate; the second pass counts the words
-themselves. A shard is no unit of work: Spark spreads each one over as many tasks as there are.
+Each task's documents belong to one of a few shards, and each shard is mined completely for phrases that reach its
+part of the least count. A phrase that is frequent overall must reach it in one shard at least, so the union of
+what the shards find holds every frequent phrase. Then the texts are read again, and the occurrences of these candidates are
+counted exactly over all documents. A shard is no unit of work: Spark spreads each one over many tasks.
+
+The first pass needs no more than a set that holds all candidates. So it counts short hashes of phrases, packed into arrays, and marks the
+frequent ones in a filter of fixed size, which every task of the second pass gets. Phrases that share a mark with a candidate are
+counted too and then dropped for their true count; the fuller the filter, the more of them.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,61 +26,87 @@ from wayfarer.llm.components import settled
 from wayfarer.llm.text import SpanHash, as_binary, hash_text, mix, runs, spaced_words, split_words, take_spans
 
 SHARDS = 3
-#: Bytes of text whose phrases a task counts together before it passes them on.
-TOGETHER = 4_000_000
-#: Stands for the hash of a phrase where all words of a language are counted.
-ALL_WORDS = 0
+#: Size of the filter of candidates, as a power of two of bits (32 MB).
+FILTER = 28
+#: Candidates that a task of the second pass counts together before it passes them on.
+TOGETHER = 2_000_000
 _BREAKS = np.zeros(256, bool)
 _BREAKS[list(b".,;:!?\n\v\f\r")] = True
 _GAPS = _BREAKS.copy()
 _GAPS[[9, 32]] = True
 
 
-class _Counted:
-    """The distinct phrases of some texts: ``key``, ``count``, and for each one a row and a span of ``data`` where it stands."""
-
-    def __init__(self, texts: pa.Array, languages: np.ndarray, longest: int):
-        words = split_words(texts, gaps=_GAPS)
-        # A word's stretch: words of one stretch have no break between them.
-        stretch = np.cumsum(_BREAKS[words.data], dtype=np.int64)[words.start] if len(words.start) else words.start
-        row = words.row
-        self.words = np.diff(words.first)
-        self.data, offsets = spaced_words(words)
-        spans = SpanHash(self.data)
-        keys, begin, end = [], [], []
-        for width in range(1, longest + 1):
-            first = np.arange(max(0, len(words.start) - width + 1))
-            last = first + width - 1
-            first = first[(stretch[first] == stretch[last]) & (row[first] == row[last])]
-            begin.append(first)
-            end.append(first + width)
-            keys.append(mix(spans(offsets[first], offsets[first + width] - 1) ^ languages[row[first]]))
-        begin, end = np.concatenate(begin), np.concatenate(end)
-        self.key, place, self.count = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
-        self.row, self.start, self.end = row[begin[place]], offsets[begin[place]], offsets[end[place]] - 1
-
-
-def _counted(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[_Counted, pa.Array]]:
-    """Counts for rows of ``lang, text``, about ``TOGETHER`` bytes at a time, with the languages of the rows."""
+class _Phrases(NamedTuple):
+    """Every occurrence of a phrase in some rows: its hash, its row, and its span of ``data``."""
+
+    key: np.ndarray
+    row: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    data: np.ndarray
+    words: np.ndarray
+
+
+def _phrases(texts: pa.Array, lang: pa.Array, longest: int) -> _Phrases:
+    """All phrases of up to ``longest`` words. ``words`` has the number of words of each row."""
+    names = lang.dictionary_encode()
+    languages = np.array([hash_text(x) for x in names.dictionary.to_pylist()], np.uint64)[names.indices.to_numpy()]
+    words = split_words(texts, gaps=_GAPS)
+    row = words.row
+    # Words of one piece have no break between them.
+    piece = np.cumsum(_BREAKS[words.data])[words.start]
+    data, offsets = spaced_words(words)
+    spans = SpanHash(data)
+    first = [np.arange(max(0, len(row) - width + 1)) for width in range(1, longest + 1)]
+    first = [x[(piece[x] == piece[x + n]) & (row[x] == row[x + n])] for n, x in enumerate(first)]
+    begin, end = np.concatenate(first), np.concatenate([x + n + 1 for n, x in enumerate(first)])
+    start, end, row = offsets[begin], offsets[end] - 1, row[begin]
+    return _Phrases(mix(spans(start, end) ^ languages[row]), row, start, end, data, np.diff(words.first))
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
     for batch in batches:
-        for run in runs(batch.column(1), TOGETHER):
-            lang, text = (column.slice(run.start, run.stop - run.start) for column in batch.columns)
-            names = lang.dictionary_encode()
-            hashes = np.array([hash_text(x) for x in names.dictionary.to_pylist()], np.uint64)
-            yield _Counted(text, hashes[names.indices.to_numpy()], longest), lang
+        for run in runs(batch.column(1)):
+            yield batch.slice(run.start, run.stop - run.start).columns
 
 
-def _frequent(texts: DataFrame, least: int, longest: int) -> DataFrame:
-    """Hashes of all phrases that occur ``least`` times, and of some others: ``key``."""
+def _candidates(texts: DataFrame, least: int, longest: int) -> np.ndarray:
+    """The filter: bytes whose bits are set for all phrases that occur ``least`` times, by the first bits of their hashes."""
+    spark = texts.sparkSession
+    # Hashes are dealt into ranges, each of which one task merges; more tasks make them smaller.
+    deal = min(FILTER - 3, (8 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())
+    # If no shard had this many, all together would have fewer than the least count.
+    local = -(-least // SHARDS)
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % SHARDS
-        for found, _ in _counted(batches, longest):
-            yield pa.record_batch({"key": found.key.view(np.int64), "shard": np.full(len(found.key), shard, np.int32), "found": found.count})
-
-    counts = texts.mapInArrow(mine, "key long, shard int, found long").groupBy("key", "shard").agg(F.sum("found").alias("found"))
-    # If no shard had this many, all together would have fewer than the least count.
-    return counts.where(F.col("found") >= -(-least // SHARDS)).select("key").distinct()
+        for lang, text in _parts(batches):
+            key, count = np.unique(_phrases(text, lang, longest).key, return_counts=True)
+            part = (key >> np.uint64(64 - deal)).astype(np.int32)
+            used = np.flatnonzero(np.diff(part, prepend=-1))
+            edges = np.append(used, len(key))
+            short = (key << np.uint64(deal) >> np.uint64(32)).astype(np.uint32)
+            yield pa.record_batch({
+                "part": part[used], "shard": np.full(len(used), shard, np.int32), "keys": as_binary(short.view(np.uint8), 4 * edges),
+                "counts": as_binary(np.minimum(count, local).astype(np.uint32).view(np.uint8), 4 * edges)})
+
+    def merge(group: pa.Table) -> pa.Table:
+        marks = np.zeros(1 << (FILTER - deal), bool)
+        shards = group["shard"].to_numpy()
+        for shard in np.unique(shards):
+            own = group.filter(pa.array(shards == shard))
+            keys, counts = (np.frombuffer(b"".join(own[c].to_pylist()), np.uint32) for c in ("keys", "counts"))
+            order = np.argsort(keys)
+            first = np.flatnonzero(np.diff(keys[order].astype(np.int64), prepend=-1))
+            often = np.add.reduceat(counts[order].astype(np.int64), first) >= local
+            marks[keys[order][first[often]] >> np.uint32(32 - FILTER + deal)] = True
+        return pa.table({"part": group["part"][:1], "marks": [zlib.compress(np.packbits(marks).tobytes(), 1)]})
+
+    dealt = texts.mapInArrow(mine, "part int, shard int, keys binary, counts binary")
+    found = np.zeros((1 << deal, 1 << (FILTER - deal - 3)), np.uint8)
+    for part, marks in dealt.groupBy("part").applyInArrow(merge, "part int, marks binary").collect():
+        found[part] = np.frombuffer(zlib.decompress(marks), np.uint8)
+    return found.reshape(-1)
 
 
 def phrase_counts(docs: DataFrame, least: int, longest: int) -> DataFrame:
@@ -86,20 +115,36 @@ def phrase_counts(docs: DataFrame, least: int, longest: int) -> DataFrame:
     Returns ``lang, phrase, found``. A row without a phrase has the number of all words of its language.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    candidates = docs.sparkSession.sparkContext.broadcast(_candidates(texts, least, longest))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, lang in _counted(batches, longest):
-            phrases = as_binary(*take_spans(found.data, found.start, found.end), pa.string())
-            yield pa.record_batch({"key": found.key.view(np.int64), "lang": lang.take(pa.array(found.row)), "phrase": phrases, "found": found.count})
-            words = pa.table({"lang": lang, "found": found.words}).group_by("lang").aggregate([("found", "sum")]).combine_chunks()
-            yield pa.record_batch({
-                "key": np.full(len(words), ALL_WORDS), "lang": words["lang"].chunk(0), "phrase": pa.nulls(len(words), pa.string()),
-                "found": words["found_sum"].chunk(0)})
+    def together(parts: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        table = pa.concat_tables(parts)
+        _, first, place = np.unique(table["key"].to_numpy(), return_index=True, return_inverse=True)
+        found = np.bincount(place, table["found"].to_numpy()).astype(np.int64)
+        yield from table.select(["lang", "phrase"]).take(pa.array(first)).append_column("found", pa.array(found)).combine_chunks().to_batches()
 
-    wanted = _frequent(texts, least, longest).union(docs.sparkSession.range(1).select(F.lit(ALL_WORDS)))
-    counts = texts.mapInArrow(count, "key long, lang string, phrase string, found long").join(wanted, "key", "left_semi")
-    counts = counts.groupBy("key", "lang", "phrase").agg(F.sum("found").alias("found"))
-    return counts.where((F.col("found") >= least) | F.col("phrase").isNull()).select("lang", "phrase", "found")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, waiting, size = candidates.value, [], 0
+        for lang, text in _parts(batches):
+            every = _phrases(text, lang, longest)
+            place = every.key >> np.uint64(64 - FILTER)
+            often = np.flatnonzero(marks[place >> np.uint64(3)] >> (np.uint8(7) - (place & np.uint64(7)).astype(np.uint8)) & np.uint8(1))
+            key, first, found = np.unique(every.key[often], return_index=True, return_counts=True)
+            at = often[first]
+            waiting.append(pa.table({
+                "key": key, "lang": lang.take(pa.array(every.row[at])), "found": found,
+                "phrase": as_binary(*take_spans(every.data, every.start[at], every.end[at]), pa.string())}))
+            words = pa.table({"lang": lang, "found": every.words}).group_by("lang").aggregate([("found", "sum")])
+            yield from words.select([0]).append_column("phrase", pa.nulls(len(words), pa.string())).append_column("found", words["found_sum"]).combine_chunks().to_batches()
+            size += len(key)
+            if size > TOGETHER:
+                yield from together(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from together(waiting)
+
+    counts = texts.mapInArrow(count, "lang string, phrase string, found long").groupBy("lang", "phrase").agg(F.sum("found").alias("found"))
+    return counts.where((F.col("found") >= least) | F.col("phrase").isNull())
 
 
 def _part(words: str, start: Column | int, size: Column | int) -> Column:
