@@ -38,6 +38,23 @@ def decode_integer(col, width: int) -> Column:
     return F.when(F.length(b) == width, signed.cast("long"))
 
 
+_LOWEST = -(1 << 63)
+
+
+def encode_sortable(col) -> Column:
+    """8 bytes of an integer that sort, as unsigned bytes, like the numbers do, negative ones included."""
+    return encode_integer(_col(col).cast("long").bitwiseXOR(F.lit(_LOWEST)), 8)
+
+
+def decode_sortable(col) -> Column:
+    return decode_integer(col, 8).bitwiseXOR(F.lit(_LOWEST))
+
+
+def sortable_bytes(number: int) -> bytes:
+    """What ``encode_sortable`` makes of one number, to state a bound of a key range."""
+    return (number - _LOWEST).to_bytes(8, "big")
+
+
 def _scale(a: Column, k: Column) -> Column:
     """``a * 2^k`` exactly, in two steps so that 2^k itself never overflows."""
     return a * F.pow(F.lit(2.0), F.least(k, F.lit(1000))) * F.pow(F.lit(2.0), F.greatest(k - 1000, F.lit(0)))

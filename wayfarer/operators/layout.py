@@ -97,10 +97,11 @@ def approx_split_keys(keys: DataFrame, ranges: int, key_col: str = "row_key",
     return _split_rows(keys.sparkSession, sample.distinct(), key_col, ranges)
 
 
-def range_number(key: Column, split_keys: Sequence[str]) -> Column:
-    """Number of split keys ``<=`` the key: 0 below the first split, k from the last one on."""
-    arr = F.array(*[F.lit(s) for s in split_keys]) if split_keys else F.array().cast("array<string>")
-    return F.size(F.filter(arr, lambda s: s <= key)).cast("int")
+def range_number(key: Column, split_keys: Sequence) -> Column:
+    """Number of split keys ``<=`` the key: 0 below the first split and for a null key, k from the last one on."""
+    if not split_keys:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(s) for s in split_keys]), lambda s: s <= key)).cast("int")
 
 
 def split_list(splits: DataFrame) -> list[str]:
@@ -155,6 +156,7 @@ def write_sorted_cells(cells: DataFrame, path: str, split_keys: Sequence[str] |
         ranged = ranged.withColumn("file_no", file_number(F.col("row_key"), files_per_range))
         ranged = ranged.repartition(int(parts), "family", "range_no", "file_no")
     else:
-        ranged = ranged.repartitionByRange(int(parts), "family", "row_key")
+        # The rest of the order spreads a row with very many cells over several files.
+        ranged = ranged.repartitionByRange(int(parts), "family", "row_key", "qualifier", F.col("ts").desc())
     ordered = ranged.sortWithinPartitions("family", "range_no", "row_key", "qualifier", F.col("ts").desc())
     ordered.drop("file_no").write.partitionBy("family", "range_no").parquet(path)

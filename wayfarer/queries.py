@@ -9,6 +9,7 @@ functions directly for other parameters.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
 
@@ -20,7 +21,7 @@ from wayfarer.functions.packing import NUMBER_PATTERN
 from wayfarer.operators import catalog, layout
 from wayfarer.operators import cells as cell_ops
 from wayfarer.operators import mutations as mut
-from wayfarer.plans import blend, cell_jobs, evaluation, fares, monitoring, profiles, publish, reports
+from wayfarer.plans import blend, cell_jobs, evaluation, fare_prices, fares, monitoring, profiles, publish, reports, tickets
 from wayfarer.plans.profiles import AS_OF
 from wayfarer.session import new_work_dir
 from wayfarer.sources import quotes
@@ -164,6 +165,26 @@ def backtest_hit_rates(spark, root):
         _t(spark, root, "flight_searches"), _t(spark, root, "ticket_orders"), _t(spark, root, "ticket_details"))
 
 
+# --- tickets -----------------------------------------------------------------------
+
+#: The first and the last day (exclusive) of the flights to send delay notices for.
+NOTICE_WINDOW = (dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 4, 8, tzinfo=dt.timezone.utc))
+
+
+def load_ticket_history(spark, root):
+    return tickets.load_ticket_history(_t(spark, root, "ticket_orders"), _t(spark, root, "ticket_details"), new_work_dir(spark, "ticket-history"))
+
+
+def departing_tickets(spark, root):
+    path = new_work_dir(spark, "departures")
+    tickets.load_departures(_t(spark, root, "ticket_orders"), _t(spark, root, "ticket_details"), path)
+    return tickets.departing_tickets(spark, path, *NOTICE_WINDOW)
+
+
+def searches_before_purchase(spark, root):
+    return tickets.searches_before_purchase(_t(spark, root, "ticket_orders"), _t(spark, root, "ticket_details"), _t(spark, root, "flight_searches"))
+
+
 # --- cell-table reads --------------------------------------------------------------
 
 
@@ -389,6 +410,19 @@ def load_fare_layouts(spark, root):
     return fares.write_layouts(layouts, path)
 
 
+def fare_price_changes(spark, root):
+    return fare_prices.price_changes(_t(spark, root, "fare_watch_lines"))
+
+
+def searched_fare_alerts(spark, root):
+    return fare_prices.searched_fare_alerts(_t(spark, root, "flight_searches"), _t(spark, root, "fare_watch_lines"))
+
+
+def priced_recommendations(spark, root):
+    """The cheapest current fare of every route recommended to a user."""
+    return fare_prices.with_cheapest_fare(_predictions(spark, root), cheapest_fares(spark, root))
+
+
 # --- catalog tables ----------------------------------------------------------------
 
 

@@ -21,12 +21,12 @@ LINE_SCHEMA = "array<struct<dc:string,ac:string,da:string,dl:string>>"
 
 
 def parse_quote(line: Column) -> Column:
-    """The struct ``(dc, ac, da, dl)``, or null for a line that is not one JSON object.
+    """The struct ``(dc, ac, da, dl)`` as the only element of a list; null or another length for a line that is not one JSON object.
 
     The line is read as the only element of a list, so text behind the object makes it invalid.
     """
-    listed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), LINE_SCHEMA, {"allowSingleQuotes": "false"})
-    return F.when(F.size(listed) == 1, F.get(listed, 0))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), LINE_SCHEMA, strict)
 
 
 def read_quotes(lines: DataFrame) -> DataFrame:
@@ -36,7 +36,9 @@ def read_quotes(lines: DataFrame) -> DataFrame:
     ``dc``, ``ac`` or ``da`` is absent or null, ``date`` when ``da`` is not a real
     date; the first failing check wins. Readable fields are kept either way.
     """
-    q = lines.select("line_id", "day", "hour", "kind", "line", parse_quote(F.col("line")).alias("q"))
+    # Exploding the parsed line as the only element of a list keeps the optimizer from copying the parse into every use of a field.
+    once = F.explode_outer(F.array(parse_quote(F.col("line")))).alias("listed")
+    q = lines.select("line_id", "day", "hour", "kind", "line", once).withColumn("q", F.when(F.size("listed") == 1, F.get("listed", F.lit(0))))
     broken = F.col("q").isNull()
     cut_object = broken & F.ltrim(F.col("line")).startswith("{")
 

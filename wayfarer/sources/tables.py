@@ -23,6 +23,7 @@ SCHEMAS = {
     ),
     "air_routes": "scode string, ecode string, daily_flights int",
     "fare_quote_lines": "line_id bigint, day date, hour int, kind string, line string",
+    "fare_watch_lines": "line_id bigint, day date, hour int, kind string, line string",
     "profile_cells": "row_key string, family string, qualifier string, ts bigint, value string",
     "cell_mutations": (
         "seq bigint, batch_id int, op string, row_key string, family string, qualifier string, ts bigint, value string"
