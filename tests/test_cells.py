@@ -4,6 +4,7 @@ from collections import defaultdict
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from wayfarer.operators import cells as cell_ops
 from wayfarer.operators.mutations import apply_queue, merge_cells
@@ -235,3 +236,29 @@ def test_bulk_write_of_maps_and_lists_with_their_own_versions(spark, tmp_path):
     loaded = cell_jobs.bulk_write(spark, cells, map_to_cells(maps, "basic"), str(tmp_path / "maps"), ["r2"])
     loaded = cell_jobs.bulk_write(spark, loaded, fixed_to_cells(lists, "basic", ["a"], None), str(tmp_path / "lists"), ["r2"])
     assert as_dict(loaded) == {("r1", "basic", "a", 1): "old", ("r1", "basic", "a", 5): "l", ("r2", "basic", "a", 4): "m"}
+
+
+def test_a_small_batch_rewrites_one_range_and_rejects_once(spark, tmp_path):
+    from wayfarer.operators.ranged_tables import current_version
+    from wayfarer.plans.cell_jobs import apply_mutation_queue, rejected_mutations
+
+    base = {(f"r{i:03d}", "basic", "a", t): f"v{t}" for i in range(200) for t in (1, 2)}
+    muts = [{"batch_id": b, "op": "put", "row_key": "r100", "family": f, "qualifier": "a", "ts": b + 2, "value": "new", "seq": 2 * b + (f == "archive")}
+            for b in (1, 2) for f in ("basic", "archive")]
+    cells, queue, state = cells_df(spark, base), mutations_df(spark, muts), str(tmp_path / "state")
+    apply_mutation_queue(spark, cells, queue, state, through_batch=1)
+    before = current_version(spark, f"{state}/cells").folders
+    # What a run leaves that stopped before its table was complete.
+    spark.read.parquet(f"{state}/rejected").withColumn("batch_id", F.lit(2)).withColumn("seq", F.lit(5).cast("long")).write.mode("append").parquet(f"{state}/rejected")
+    after = apply_mutation_queue(spark, cells, queue, state)
+    assert sum(a != b for a, b in zip(before, current_version(spark, f"{state}/cells").folders)) == 1
+    assert as_dict(after) == model_apply(base, muts)
+    assert sorted((r.batch_id, r.seq) for r in rejected_mutations(spark, state).collect()) == [(1, 3), (2, 5)]
+
+
+def test_rows_without_requested_cells_can_be_kept(spark):
+    cells = cells_df(spark, {("r1", "basic", "a", 1): "old", ("r1", "basic", "a", 2): "new", ("r2", "extra", "b", 1): "x", ("r3", "basic", "c", 1): "y"})
+    wanted = {"basic": ["a", "a", "none"], "extra": []}
+    assert [tuple(r) for r in cell_ops.read_columns(cells, wanted).collect()] == [("r1", {"a": "new"}, {})]
+    kept = {r.row_key: (r.basic, r.extra) for r in cell_ops.read_columns(cells, wanted, with_ts=True, keep_empty_rows=True).collect()}
+    assert kept == {"r1": ({"a": ("new", 2)}, {}), "r2": ({}, {}), "r3": ({}, {})}

@@ -9,6 +9,7 @@ properties; jobs check them before writing.
 from __future__ import annotations
 
 import datetime as _dt
+import itertools
 import json
 from collections.abc import Iterable, Sequence
 
@@ -111,11 +112,13 @@ def snapshot_name(name: str, at: _dt.datetime | None = None) -> str:
 
 def snapshot_table(spark: SparkSession, name: str, target: str | None = None,
                    at: _dt.datetime | None = None) -> str:
-    """Copy the table under ``target`` (default: a time-stamped name); later source changes do not reach it.
+    """Copy the table under ``target`` (default: a time-stamped name, numbered from the second snapshot of a second on); later source changes do not reach it.
 
     The copy of a cell table is one itself, with the same families, version limit, split keys and partitions.
     """
-    snap = target or snapshot_name(name, at)
+    stamped = snapshot_name(name, at)
+    later = (f"{stamped}_{n}" for n in itertools.count(2))
+    snap = target or next(s for s in itertools.chain([stamped], later) if not table_exists(spark, s))
     writer = spark.table(name).write.format("parquet")
     partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
     (writer.partitionBy(*partitions) if partitions else writer).saveAsTable(snap)

@@ -73,12 +73,6 @@ def _requested(cells: DataFrame, columns: Mapping[str, Iterable[str]]) -> DataFr
     return cells.where(cond)
 
 
-def _family_map(family: str, with_ts: bool) -> Column:
-    value = F.struct(F.col("value").alias("value"), F.col("ts").alias("ts")) if with_ts else F.col("value")
-    entries = F.collect_list(F.when(F.col("family") == F.lit(family), F.struct(F.col("qualifier"), value)))
-    return F.map_from_entries(entries)
-
-
 def read_columns(cells: DataFrame, columns: Mapping[str, Iterable[str]], with_ts: bool = False,
                  keep_empty_rows: bool = False) -> DataFrame:
     """Newest value of the requested ``family -> qualifiers`` per row, one map column per family.
@@ -86,16 +80,21 @@ def read_columns(cells: DataFrame, columns: Mapping[str, Iterable[str]], with_ts
     A requested family with none of its columns present is an empty map. Rows with
     no requested cell are absent unless ``keep_empty_rows`` is set, in which case
     every row key of ``cells`` appears.
+
+    The columns are known, so each is one aggregate: only the newest version of each cell leaves the task that read it.
     """
-    newest = latest_cells(by_row(_requested(cells, columns)))
-    out = newest.groupBy("row_key").agg(*[_family_map(f, with_ts).alias(f) for f in columns])
-    if keep_empty_rows:
-        keys = cells.select("row_key").distinct()
-        out = keys.join(out, "row_key", "left")
-        for f in columns:
-            empty = F.create_map().cast(out.schema[f].dataType)
-            out = out.withColumn(f, F.coalesce(F.col(f), empty))
-    return out
+    newest, maps = [], []
+    for f, (family, qualifiers) in enumerate(columns.items()):
+        entries = []
+        for q, qualifier in enumerate(dict.fromkeys(qualifiers)):
+            wanted = (F.col("family") == F.lit(family)) & (F.col("qualifier") == F.lit(qualifier))
+            newest.append(F.max_by(F.struct("value", "ts"), F.when(wanted, F.col("ts"))).alias(f"_{f}_{q}"))
+            cell = F.col(f"_{f}_{q}")
+            entries.append(F.when(cell.isNotNull(), F.struct(F.lit(qualifier).alias("qualifier"), (cell if with_ts else cell["value"]).alias("value"))))
+        empty = F.create_map().cast(f"map<string,{'struct<value:string,ts:bigint>' if with_ts else 'string'}>")
+        maps.append((F.map_from_entries(F.filter(F.array(*entries), lambda e: e.isNotNull())) if entries else empty).alias(family))
+    source = cells if keep_empty_rows else _requested(cells, columns)
+    return source.groupBy("row_key").agg(*newest or [F.count("*")]).select("row_key", *maps)
 
 
 def read_families(cells: DataFrame, families: Iterable[str], with_ts: bool = False) -> DataFrame:
@@ -174,6 +173,10 @@ def newest_value(cells: DataFrame, family: str, qualifier: str, alias: str = "va
 
 def lookup_keys(keys: DataFrame, cells: DataFrame, family: str, qualifiers: Iterable[str],
                 key_col: str = "row_key") -> DataFrame:
-    """One row per key of ``keys`` with the newest value of each chosen cell; a miss yields nulls."""
-    wide = read_wide(cells, family, qualifiers)
+    """One row per key of ``keys`` with the newest value of each chosen cell; a miss yields nulls.
+
+    Cells of other keys are left out before any are gathered.
+    """
+    wanted = cells.join(keys.select(F.col(key_col).alias("row_key")).distinct(), "row_key", "left_semi")
+    wide = read_wide(wanted, family, qualifiers)
     return keys.join(wide.withColumnRenamed("row_key", key_col), key_col, "left")

@@ -8,26 +8,24 @@ persist their work under a state folder so that they can stop and resume:
 * :func:`bulk_load` writes a table as sorted, range-split files.
 
 The state folder must be shared storage on a cluster (for example a folder under
-``spark.checkpoint.dir``). Nothing is ever deleted from it: every new table
-version is written to a new sub-folder and the progress marker names the
-current one.
+``spark.checkpoint.dir``). Nothing is ever deleted from it: a run writes the key
+ranges it changes to new folders, and the newest table version names the current ones.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from wayfarer.operators.cells import CELL_COLUMNS, retain_versions
+from wayfarer.operators.cells import CELL_COLUMNS, CELL_KEY, retain_versions
 from wayfarer.operators.layout import approx_split_keys, compute_splits, storage_order, split_list, write_sorted_cells
-from wayfarer.operators.mutations import (DECLARED_FAMILIES, MAX_VERSIONS, apply_queue, delete_cells,
-                                          delete_columns, delete_families, delete_rows, delete_versions,
+from wayfarer.operators.mutations import (DECLARED_FAMILIES, MAX_VERSIONS, apply_queue, classify_mutations,
+                                          delete_cells, delete_columns, delete_families, delete_rows, delete_versions,
                                           fixed_to_cells, map_to_cells, merge_cells, upsert)
+from wayfarer.operators.ranged_tables import change_table, create_table, current_version, read_table
 
 RUN_VERSION = 1775001600000  # 2026-04-01 00:00 UTC in epoch ms: the version of a run for 2026-03-31
 
@@ -141,42 +139,36 @@ def delete_versions_job(cells, mutations, max_versions=MAX_VERSIONS):
 
 # --- the resumable queue job -------------------------------------------------------
 
-def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
+def _with_version_numbers(cells: DataFrame) -> DataFrame:
+    """Cells with the number of each version, the newest one of its cell being 1."""
+    newest = Window.partitionBy(*CELL_KEY).orderBy(F.desc("ts"))
+    return cells.select(*CELL_COLUMNS, F.row_number().over(newest).alias("version_no"))
 
 
-PROGRESS_SCHEMA = "applied_batch int, version_dir string, applied_at timestamp"
+def last_applied(spark: SparkSession, state_dir: str) -> tuple[int | None, str | None]:
+    """The last fully applied batch and the folder of the table it is in."""
+    version = current_version(spark, f"{state_dir}/cells")
+    return (None, None) if version is None else (int(version.note), f"{state_dir}/cells")
 
 
-def last_applied(spark: SparkSession, state_dir: str) -> tuple[int | None, str | None]:
-    """The last fully applied batch and the folder of the table it produced."""
-    progress = _read_or_none(spark, f"{state_dir}/progress", PROGRESS_SCHEMA)
-    if progress is None:
-        return None, None
-    top = progress.orderBy(F.col("applied_batch").desc()).limit(1).collect()
-    if not top:
-        return None, None
-    return int(top[0]["applied_batch"]), top[0]["version_dir"]
+def rejected_mutations(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Rejected mutations with their reason, each once, also if a run was repeated after a stop."""
+    return spark.read.parquet(f"{state_dir}/rejected").dropDuplicates(["batch_id", "seq"])
 
 
 def apply_mutation_queue(spark: SparkSession, cells: DataFrame, mutations: DataFrame, state_dir: str,
                          declared: Iterable[str] = DECLARED_FAMILIES, max_versions: int = MAX_VERSIONS,
                          through_batch: int | None = None) -> DataFrame:
-    """Apply every batch after the last applied one (up to ``through_batch``) and publish the new table.
-
-    ``cells`` is the table before the first batch. The working copy keeps every
-    version so that a later delete can uncover an older one exactly as in a
-    single pass; the published table keeps the ``max_versions`` newest versions,
-    sorted by family, key, qualifier and version descending. Progress is
-    recorded only after the new table is fully written, so a restart resumes
-    with the first batch not fully applied, and an applied batch is never
-    applied again. Rejected mutations are written with their seq and reason.
+    """Apply every batch after the last applied one (up to ``through_batch``) and return the new table.
+
+    ``cells`` is the table before the first batch. The table under ``state_dir`` keeps every version, so that a later delete can
+    uncover an older one exactly as in a single pass; the result has the ``max_versions`` newest ones. It is split into key
+    ranges, sorted by family, key, qualifier and version descending, and a run rewrites only the ranges that its mutations fall in.
+
+    The last applied batch is recorded with the table version that holds it, in one step. So a restart resumes with the first batch
+    not fully applied, and an applied batch is never applied again. Rejected mutations are written with their seq and reason.
     """
-    done, current_dir = last_applied(spark, state_dir)
+    done, table = last_applied(spark, state_dir)
     pending = mutations if done is None else mutations.where(F.col("batch_id") > F.lit(done))
     if through_batch is not None:
         pending = pending.where(F.col("batch_id") <= F.lit(through_batch))
@@ -184,21 +176,24 @@ def apply_mutation_queue(spark: SparkSession, cells: DataFrame, mutations: DataF
     try:
         top = pending.agg(F.max("batch_id").alias("b")).collect()[0]["b"]
         if top is None:
-            if current_dir is None:
-                return retain_versions(cells, max_versions)
-            return spark.read.parquet(f"{current_dir}/published")
-        base = cells if current_dir is None else spark.read.parquet(f"{current_dir}/working")
-        working, rejected = apply_queue(base, pending, declared, max_versions=None)
-        version_dir = f"{state_dir}/tables/through_batch={top}-{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S%f}"
-        working.write.parquet(f"{version_dir}/working")
-        rejected.write.mode("append").parquet(f"{state_dir}/rejected")
+            return retain_versions(cells, max_versions) if table is None else _newest(read_table(spark, table), max_versions)
+        rejected = classify_mutations(pending, declared).where(F.col("reason").isNotNull())
+        rejected.select("seq", "batch_id", "op", "row_key", "reason").write.mode("append").parquet(f"{state_dir}/rejected")
+
+        def change(stored: DataFrame) -> DataFrame:
+            return _with_version_numbers(apply_queue(stored.select(*CELL_COLUMNS), pending, declared, max_versions=None)[0])
+
+        if table is None:
+            new = create_table(change(cells), f"{state_dir}/cells", "row_key", storage_order(), note=str(top))
+        else:
+            new = change_table(spark, table, pending.select("row_key"), change, storage_order(), note=str(top))
     finally:
         pending.unpersist()
-    stored = spark.read.parquet(f"{version_dir}/working")
-    retain_versions(stored, max_versions).orderBy(*storage_order()).write.parquet(f"{version_dir}/published")
-    marker = spark.createDataFrame([(int(top), version_dir, _dt.datetime.now(_dt.timezone.utc))], PROGRESS_SCHEMA)
-    marker.write.mode("append").parquet(f"{state_dir}/progress")
-    return spark.read.parquet(f"{version_dir}/published")
+    return _newest(new, max_versions)
+
+
+def _newest(numbered: DataFrame, max_versions: int) -> DataFrame:
+    return numbered.where(F.col("version_no") <= max_versions).select(*CELL_COLUMNS)
 
 
 def with_open_batches(spark: SparkSession, cells: DataFrame, mutations: DataFrame, state_dir: str,
@@ -207,8 +202,8 @@ def with_open_batches(spark: SparkSession, cells: DataFrame, mutations: DataFram
 
     Nothing is recorded, so rows of these batches that arrive later are applied in their order.
     """
-    done, current_dir = last_applied(spark, state_dir)
-    base = cells if current_dir is None else spark.read.parquet(f"{current_dir}/working")
+    done, table = last_applied(spark, state_dir)
+    base = cells if table is None else read_table(spark, table).select(*CELL_COLUMNS)
     pending = mutations if done is None else mutations.where(F.col("batch_id") > F.lit(done))
     return apply_queue(base, pending, declared, max_versions)[0]
 

@@ -110,13 +110,18 @@ def evaluate(tickets: DataFrame, predictions: DataFrame) -> DataFrame:
                             F.coalesce("predict", F.lit("")).alias("predict"))
 
 
+def buyers_predictions(tickets: DataFrame, searches: DataFrame, cells: DataFrame, as_of=AS_OF) -> DataFrame:
+    """The blended routes of those who bought ``tickets``; nobody else's searches and profiles are read on."""
+    buyers = tickets.select("userid").distinct()
+    theirs = cells.join(buyers.withColumnRenamed("userid", "row_key"), "row_key", "left_semi")
+    return blended_routes(searches.join(buyers, "userid", "left_semi"), theirs, as_of)
+
+
 def evaluate_predictions(orders: DataFrame, details: DataFrame, searches: DataFrame, cells: DataFrame,
                          as_of=AS_OF) -> DataFrame:
-    """One evaluation row per buyer; only buyers' searches and profiles are read on."""
+    """One evaluation row per buyer."""
     tickets = eligible_tickets(orders, details, as_of)
-    buyers = tickets.select("userid").distinct()
-    theirs = cells.join(buyers.withColumnRenamed("userid", "row_key"), "row_key", "left_semi")
-    return evaluate(tickets, blended_routes(searches.join(buyers, "userid", "left_semi"), theirs, as_of))
+    return evaluate(tickets, buyers_predictions(tickets, searches, cells, as_of))
 
 
 def run_evaluation(spark: SparkSession, orders: DataFrame, details: DataFrame, searches: DataFrame,

@@ -17,7 +17,7 @@ in the manifest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -146,44 +146,46 @@ def read_fares(spark: SparkSession, table: str, max_hours: int = MAX_HOURS) -> D
 # --- layouts and snapshots ---------------------------------------------------------
 
 def fares_to_wide(fares: DataFrame) -> DataFrame:
-    """One row per (route and departure day key, kind, hour) with a map lead text -> payload."""
+    """One row per (departure year, route and departure day key, kind, hour) with a map lead text -> payload.
+
+    Keys hold no year, so the year stays beside them here and in all other layouts.
+    """
     entry = F.struct(pad_lead(F.col("lead_days")).alias("lead"), F.col("payload"))
-    return fares.groupBy(wide_fare_key(F.col("row_key"), F.col("lead_days")).alias("wide_key"), "kind", "hour").agg(
+    return fares.groupBy("depart_year", wide_fare_key(F.col("row_key"), F.col("lead_days")).alias("wide_key"), "kind", "hour").agg(
         F.map_from_entries(F.collect_list(entry)).alias("leads"))
 
 
 def fares_to_tall(wide: DataFrame) -> DataFrame:
-    """Back to one row per fare key: the wide key followed by each lead text."""
-    exploded = wide.select("wide_key", "kind", "hour", F.explode("leads").alias("lead", "payload"))
-    return exploded.select(F.concat("wide_key", "lead").alias("row_key"), "kind", "hour", "payload")
+    """Back to one row per departure year and fare key: the wide key followed by each lead text."""
+    exploded = wide.select("depart_year", "wide_key", "kind", "hour", F.explode("leads").alias("lead", "payload"))
+    return exploded.select("depart_year", F.concat("wide_key", "lead").alias("row_key"), "kind", "hour", "payload")
 
 
 def fare_layouts(fares: DataFrame) -> DataFrame:
     """The same cells in the tall layout (lead in the key) and the wide layout (lead as qualifier)."""
-    tall = fares.select(F.lit("tall").alias("layout"), "row_key", F.col("kind").alias("family"),
-                        F.lit("linedata").alias("qualifier"), F.col("hour").alias("version"),
-                        F.col("payload").alias("value"))
-    wide = fares.select(F.lit("wide").alias("layout"),
-                        wide_fare_key(F.col("row_key"), F.col("lead_days")).alias("row_key"),
-                        F.col("kind").alias("family"), pad_lead(F.col("lead_days")).alias("qualifier"),
-                        F.col("hour").alias("version"), F.col("payload").alias("value"))
-    return tall.unionByName(wide)
+    def cells(layout: str, key: Column, qualifier: Column) -> DataFrame:
+        return fares.select(
+            F.lit(layout).alias("layout"), "depart_year", key.alias("row_key"), F.col("kind").alias("family"), qualifier.alias("qualifier"),
+            F.col("hour").alias("version"), F.col("payload").alias("value"))
+
+    return cells("tall", F.col("row_key"), F.lit("linedata")).unionByName(
+        cells("wide", wide_fare_key(F.col("row_key"), F.col("lead_days")), pad_lead(F.col("lead_days"))))
 
 
 def write_layouts(layouts: DataFrame, path: str) -> DataFrame:
-    """Write each layout as its own table, sorted by key, qualifier and version descending."""
-    order = [F.col("row_key"), F.col("family"), F.col("qualifier"), F.col("version").desc()]
+    """Write each layout as its own table by departure year, sorted by key, qualifier and version descending."""
+    order = [F.col("depart_year"), F.col("row_key"), F.col("family"), F.col("qualifier"), F.col("version").desc()]
     for name in ("tall", "wide"):
         one = layouts.where(F.col("layout") == F.lit(name))
-        one.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{path}/{name}")
+        one.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("depart_year").parquet(f"{path}/{name}")
     spark = layouts.sparkSession
     return spark.read.parquet(f"{path}/tall").unionByName(spark.read.parquet(f"{path}/wide"))
 
 
 def fares_as_of_hour(fares: DataFrame, hour: int) -> DataFrame:
-    """Per (row_key, kind), its newest version at or before ``hour``."""
+    """Per (departure year, row_key, kind), its newest version at or before ``hour``."""
     before = fares.where(F.col("hour") <= F.lit(hour))
-    latest = before.groupBy("row_key", "kind").agg(
+    latest = before.groupBy("depart_year", "row_key", "kind").agg(
         F.max_by(F.struct("hour", "dc", "ac", "depart_date", "payload"), "hour").alias("v"))
     return latest.select("row_key", "kind", "v.hour", "v.dc", "v.ac", "v.depart_date", "v.payload")
 
@@ -192,7 +194,7 @@ FLIGHT_SCHEMA = "no string, airc string, st string, et string, sh string, cs arr
 PRICE_SCHEMA = "c string, cw string, fp string"
 
 
-def _objects(text) -> F.Column:
+def _objects(text) -> Column:
     return F.from_json(text, "array<string>")
 
 

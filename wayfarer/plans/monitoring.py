@@ -22,14 +22,14 @@ from wayfarer.plans.fares import flatten_fare_flights
 def fare_lead_curve(fares: DataFrame) -> DataFrame:
     """Per (dc, ac, kind, lead_days): cells, lowest price and the upper median of the cells' cheapest prices.
 
-    Each fare cell (row_key, kind) contributes its newest hour; its cheapest
+    Each fare cell (departure year, row_key, kind) contributes its newest hour; its cheapest
     price is the lowest numeric price among its flights. Cells without any
     price are left out.
     """
     newest = fares.withColumn("_n", F.row_number().over(
-        Window.partitionBy("row_key", "kind").orderBy(F.col("hour").desc()))).where(F.col("_n") == 1)
-    prices = flatten_fare_flights(newest, keep=["dc", "ac", "lead_days"]).where(F.col("price").isNotNull())
-    cheapest = prices.groupBy("row_key", "kind", "dc", "ac", "lead_days").agg(F.min("price").alias("cheapest"))
+        Window.partitionBy("depart_year", "row_key", "kind").orderBy(F.col("hour").desc()))).where(F.col("_n") == 1)
+    prices = flatten_fare_flights(newest, keep=["depart_year", "dc", "ac", "lead_days"]).where(F.col("price").isNotNull())
+    cheapest = prices.groupBy("depart_year", "row_key", "kind", "dc", "ac", "lead_days").agg(F.min("price").alias("cheapest"))
     return cheapest.groupBy("dc", "ac", "kind", "lead_days").agg(
         F.count(F.lit(1)).alias("cells"), F.min("cheapest").alias("min_price"),
         upper_median("cheapest").cast("long").alias("typical_price"))

@@ -140,12 +140,17 @@ def _predictions(spark, root):
     return blend.blended_routes(_t(spark, root, "flight_searches"), _t(spark, root, "profile_cells"))
 
 
+def _buyers_predictions(spark, root):
+    return evaluation.buyers_predictions(
+        eligible_tickets(spark, root), _t(spark, root, "flight_searches"), _t(spark, root, "profile_cells"))
+
+
 def attach_predictions(spark, root):
-    return evaluation.attach_predictions(eligible_tickets(spark, root), _predictions(spark, root))
+    return evaluation.attach_predictions(eligible_tickets(spark, root), _buyers_predictions(spark, root))
 
 
 def flag_hits(spark, root):
-    return evaluation.flag_hits(eligible_tickets(spark, root), _predictions(spark, root))
+    return evaluation.flag_hits(eligible_tickets(spark, root), _buyers_predictions(spark, root))
 
 
 def hit_counts(spark, root):
@@ -376,12 +381,16 @@ def load_fare_hour(spark, root):
     return fares.read_fares(spark, table)
 
 
-def fares_to_wide(spark, root):
+def _wide_fares(spark, root):
     return fares.fares_to_wide(fares.load_fares(_t(spark, root, "fare_quote_lines")))
 
 
+def fares_to_wide(spark, root):
+    return _wide_fares(spark, root).drop("depart_year")
+
+
 def fares_to_tall(spark, root):
-    return fares.fares_to_tall(fares_to_wide(spark, root))
+    return fares.fares_to_tall(_wide_fares(spark, root)).drop("depart_year")
 
 
 def fares_as_of_hour(spark, root):
@@ -407,7 +416,7 @@ def fare_route_coverage(spark, root):
 def load_fare_layouts(spark, root):
     path = new_work_dir(spark, "fare-layouts")
     layouts = fares.fare_layouts(fares.load_fares(_t(spark, root, "fare_quote_lines")))
-    return fares.write_layouts(layouts, path)
+    return fares.write_layouts(layouts, path).drop("depart_year")
 
 
 def fare_price_changes(spark, root):
@@ -515,7 +524,7 @@ def decode_cells(spark, root):
 
 
 def custom_cell_types(spark, root):
-    """Stored profiles written through caller conversions (binary key, typed values) and read back."""
+    """Stored profiles written through caller conversions (binary keys and qualifiers, typed values) and read back."""
     from wayfarer.functions.dates import parse_day
 
     wide = cell_ops.read_wide(_t(spark, root, "profile_cells"), "basic", ["dep", "arr", "depdate", "cabin", "rate"])
@@ -525,8 +534,8 @@ def custom_cell_types(spark, root):
                "cabin": binary.encode_string, "rate": binary.encode_double}
     readers = {"dep": binary.decode_string, "arr": binary.decode_string, "depdate": binary.DECODERS["date"],
                "cabin": binary.decode_string, "rate": binary.decode_double}
-    cells = publish.write_with(typed, binary.encode_string, writers, "basic")
-    return publish.read_with(cells, binary.decode_string, readers)
+    cells = publish.write_with(typed, binary.encode_string, writers, "basic", qualifier_writer=binary.encode_string)
+    return publish.read_with(cells, binary.decode_string, readers, qualifier_writer=binary.encode_string)
 
 
 def profile_report(spark, root):
