@@ -93,8 +93,12 @@ def approx_split_keys(keys: DataFrame, ranges: int, key_col: str = "row_key",
     approx = present.agg(F.approx_count_distinct(key_col).alias("n")).collect()[0]["n"] or 0
     target = sample_per_range * ranges
     uniform = F.pmod(F.xxhash64(F.col(key_col)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = present.where(uniform < F.lit(target / max(approx, 1)))
-    return _split_rows(keys.sparkSession, sample.distinct(), key_col, ranges)
+    # The sample's size is bounded by its rate, so it fits in one array.
+    sample = present.where(uniform < F.lit(target / max(approx, 1))).agg(F.array_sort(F.collect_set(key_col)).alias("keys"))
+    places = F.transform(F.sequence(F.lit(1), F.lit(max(ranges - 1, 1))), lambda i: F.floor(i * F.size("keys") / ranges).cast("int"))
+    picked = F.array_distinct(F.transform(places, lambda i: F.get("keys", i)))
+    chosen = sample.where((F.size("keys") > 0) & F.lit(ranges > 1)).select(F.posexplode(picked).alias("i", "split_key"))
+    return chosen.select((F.col("i") + 1).cast("int").alias("split_no"), "split_key")
 
 
 def range_number(key: Column, split_keys: Sequence) -> Column:

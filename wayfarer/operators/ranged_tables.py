@@ -17,17 +17,17 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import AtomicType, IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from wayfarer.operators.layout import approx_split_keys, range_number, split_list
 
 RANGE = "range_no"
-#: ``folders`` has one entry for each range, null for an empty one. ``note`` is the caller's, for example how far a queue was applied.
-VERSIONS = "version long, key string, columns string, splits array<{key}>, folders array<string>, note string"
 
 
 class Version(NamedTuple):
+    """``folders`` has one entry for each range, None for an empty one. ``note`` is the caller's, for example how far a queue was applied."""
+
     number: int
     key: str
     columns: StructType
@@ -48,16 +48,23 @@ def current_version(spark: SparkSession, path: str) -> Version | None:
 
 def _publish(spark: SparkSession, path: str, version: Version) -> None:
     kind = version.columns[version.key].dataType.simpleString()
-    row = (version.number, version.key, version.columns.json(), version.splits, version.folders, version.note)
-    spark.createDataFrame([row], VERSIONS.format(key=kind)).coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+    def listed(values: Sequence, of: str) -> Column:
+        return F.array(*[F.lit(v) for v in values]).cast(f"array<{of}>")
+
+    row = spark.range(1, numPartitions=1).select(
+        F.lit(version.number).cast("long").alias("version"), F.lit(version.key).alias("key"), F.lit(version.columns.json()).alias("columns"),
+        listed(version.splits, kind).alias("splits"), listed(version.folders, "string").alias("folders"), F.lit(version.note).cast("string").alias("note"))
+    row.write.mode("append").parquet(f"{path}/versions")
 
 
 def _write_ranges(rows: DataFrame, path: str, key: str, splits: Sequence, order: Sequence[Column | str]) -> dict[int, str]:
     """Write rows by range and return the folder of every range that has any."""
     load = f"rows/load-{uuid.uuid4().hex[:16]}"
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A key with very many rows is spread over several files, as its rows are cut by the rest of the order too.
-    ranged = rows.withColumn(RANGE, range_number(F.col(key), splits)).repartitionByRange(parts, RANGE, *order)
+    # A range goes to as many tasks as the shuffle allows, dealt by whole rows, so that a key with very many rows is spread as well.
+    tasks = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // (len(splits) + 1))
+    plain = [f.name for f in rows.schema if isinstance(f.dataType, AtomicType)]
+    ranged = rows.withColumn(RANGE, range_number(F.col(key), splits)).repartition(RANGE, F.pmod(F.xxhash64(*plain), F.lit(tasks)))
     ranged.sortWithinPartitions(RANGE, *order).write.partitionBy(RANGE).parquet(f"{path}/{load}")
     schema = StructType([*rows.schema.fields, StructField(RANGE, IntegerType())])
     filled = rows.sparkSession.read.schema(schema).parquet(f"{path}/{load}").select(RANGE).distinct().collect()
@@ -65,16 +72,15 @@ def _write_ranges(rows: DataFrame, path: str, key: str, splits: Sequence, order:
 
 
 def create_table(rows: DataFrame, path: str, key: str, order: Sequence[Column | str] = (), ranges: int = 8, note: str | None = None,
-                 splits: Sequence | None = None) -> DataFrame:
+                 like: DataFrame | None = None) -> DataFrame:
     """Write ``rows`` as the first version of a table under ``path``, or as its next version with new ranges.
 
-    ``order`` sorts the rows of a range; by default the key does. Rows without a key belong to the first range. ``splits`` gives the keys at which ranges begin,
-    instead of a sample of the rows.
+    ``order`` sorts the rows of a range; by default the key does. Rows without a key belong to the first range. Ranges are chosen from a
+    sample of the keys of ``like``, a table with much the same keys, where ``rows`` would be dear to compute more than once.
     """
     spark = rows.sparkSession
     before = current_version(spark, path)
-    if splits is None:
-        splits = split_list(approx_split_keys(rows, ranges, key))
+    splits = split_list(approx_split_keys(rows if like is None else like, ranges, key))
     found = _write_ranges(rows, path, key, splits, order or [key])
     folders = [found.get(n) for n in range(len(splits) + 1)]
     _publish(spark, path, Version(before.number + 1 if before else 1, key, rows.schema, list(splits), folders, note))

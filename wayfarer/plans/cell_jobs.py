@@ -184,7 +184,7 @@ def apply_mutation_queue(spark: SparkSession, cells: DataFrame, mutations: DataF
             return _with_version_numbers(apply_queue(stored.select(*CELL_COLUMNS), pending, declared, max_versions=None)[0])
 
         if table is None:
-            new = create_table(change(cells), f"{state_dir}/cells", "row_key", storage_order(), note=str(top))
+            new = create_table(change(cells), f"{state_dir}/cells", "row_key", storage_order(), note=str(top), like=cells)
         else:
             new = change_table(spark, table, pending.select("row_key"), change, storage_order(), note=str(top))
     finally:

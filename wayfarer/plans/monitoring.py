@@ -6,6 +6,8 @@
   one stored in the cell table, per user: whether the best route changes and how
   many routes are kept, added or dropped. It is meant to be read before a
   publish run replaces the stored profiles.
+* :func:`profile_drift` counts how many routes two publish runs have in common.
+* :func:`route_searches_by_hour` shows the demand that fare loads are sized by.
 """
 
 from __future__ import annotations
@@ -13,10 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfarer.functions.codes import normalize_code
+from wayfarer.functions.dates import as_date
 from wayfarer.operators.cells import read_wide
 from wayfarer.operators.scoring import upper_median
 from wayfarer.plans.blend import unpack_routes
 from wayfarer.plans.fares import flatten_fare_flights
+from wayfarer.plans.profiles import AS_OF, LOOKBACK_DAYS
 
 
 def fare_lead_curve(fares: DataFrame) -> DataFrame:
@@ -58,3 +63,20 @@ def profile_changes(new_routes: DataFrame, cells: DataFrame) -> DataFrame:
     return out.select("userid", "stored_dep", "stored_arr", "new_dep", "new_arr", changed.alias("best_changed"),
                       F.coalesce("kept", F.lit(0)).alias("kept"), F.coalesce("added", F.lit(0)).alias("added"),
                       F.coalesce("dropped", F.lit(0)).alias("dropped"))
+
+
+def profile_drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per user, the number of profile routes in two publish runs and of those in both; direction counts, date and rank don't."""
+    runs = before.select("userid", "dep", "arr", F.lit(1).alias("old"), F.lit(0).alias("new")).unionByName(
+        after.select("userid", "dep", "arr", F.lit(0).alias("old"), F.lit(1).alias("new")))
+    routes = runs.groupBy("userid", "dep", "arr").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    counts = {"routes_before": F.col("old"), "routes_after": F.col("new"), "kept": F.col("old") * F.col("new")}
+    return routes.groupBy("userid").agg(*[F.sum(c).cast("int").alias(name) for name, c in counts.items()])
+
+
+def route_searches_by_hour(searches: DataFrame, as_of=AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Searches of each route by hour of day (UTC), over the ``days`` log days before ``as_of``."""
+    day = F.lit(as_date(as_of))
+    recent = searches.where((F.col("dt") >= F.date_sub(day, days)) & (F.col("dt") < day))
+    hour = F.pmod(F.floor(F.unix_micros("search_ts") / 3_600_000_000), F.lit(24)).cast("int")
+    return recent.groupBy(normalize_code("dep").alias("dep"), normalize_code("arr").alias("arr"), hour.alias("hour")).agg(F.count("*").alias("searches"))

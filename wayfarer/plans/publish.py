@@ -16,18 +16,20 @@ import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from wayfarer.functions import binary
-from wayfarer.functions.dates import day_text, parse_day
-from wayfarer.functions.packing import NUMBER_PATTERN, route_item, route_object, with_rate_text
+from wayfarer.functions.dates import as_date, day_text, parse_day, utc_day
+from wayfarer.functions.packing import NUMBER_PATTERN, route_item, route_object, unpack_items, with_rate_text
 from wayfarer.operators.catalog import replace_table
 from wayfarer.operators.cells import read_wide
 from wayfarer.operators.layout import storage_order
 from wayfarer.operators.mutations import MAX_VERSIONS, merge_cells
-from wayfarer.plans.profiles import best_route, profile_routes_exact
+from wayfarer.operators.ranged_tables import create_table
+from wayfarer.plans.blend import unpack_routes
+from wayfarer.plans.profiles import DECAY, best_route, profile_routes_exact
 
 PROFILE_QUALIFIERS = ["dep", "arr", "depdate", "cabin", "rate", "data", "offline"]
 
@@ -138,6 +140,38 @@ def run_best_routes(spark: SparkSession, searches: DataFrame, cells: DataFrame,
     return merged
 
 
+# --- ageing ------------------------------------------------------------------------
+
+def aged_routes(cells: DataFrame, as_of, decay: float = DECAY) -> DataFrame:
+    """Every user's stored routes that haven't departed by ``as_of``, with rates decayed for each day since they were written."""
+    data = cells.where((F.col("family") == "basic") & (F.col("qualifier") == "data")).groupBy("row_key").agg(
+        F.max_by("value", "ts").alias("data"), F.max("ts").alias("ts"))
+    age = F.greatest(F.datediff(F.lit(as_date(as_of)), utc_day(F.timestamp_millis("ts"))), F.lit(0))
+    left = F.filter(unpack_items(F.col("data")), lambda r: r["depdate"] >= F.lit(as_date(as_of)))
+    routes = data.select(F.col("row_key").alias("userid"), F.pow(F.lit(decay), age).alias("weight"), F.posexplode(left).alias("at", "r"))
+    return routes.select("userid", (F.col("at") + 1).alias("pos"), "r.dep", "r.arr", "r.depdate", "r.cabin", (F.col("r.rate") * F.col("weight")).alias("rate"))
+
+
+def age_profiles(spark: SparkSession, cells: DataFrame, as_of, version: int, path: str, max_versions: int = MAX_VERSIONS) -> DataFrame:
+    """Daily upkeep: write the remaining routes at ``version`` and delete the profiles of users who have none left; returns the routes.
+
+    ``version`` is later than all stored ones and normally falls on ``as_of``. The new cell table goes to ``path``, split into key ranges.
+    Stored lists end with the best route, so what is last among the remaining ones is the best of them.
+    """
+    routes = aged_routes(cells, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        from_last = Window.partitionBy("userid").orderBy(F.desc("pos"))
+        writes = profile_cells_of(profile_rows(routes.withColumn("rank", F.row_number().over(from_last))), version)
+        had_routes = unpack_routes(cells).select("userid").distinct()
+        emptied = had_routes.join(routes.select("userid"), "userid", "left_anti").select(
+            F.lit("delete_family").alias("op"), F.col("userid").alias("row_key"), F.lit("basic").alias("family"),
+            F.lit(None).cast("string").alias("qualifier"), F.lit(None).cast("long").alias("ts"))
+        create_table(merge_cells(cells, writes, emptied, max_versions), path, "row_key", storage_order(), like=cells)
+    finally:
+        routes.unpersist()
+    return routes
+
+
 # --- typed best-route cells ---------------------------------------------------------
 
 BEST_ROUTE_TYPES = {"dep": "string", "arr": "string", "depdate": "date", "cabin": "string", "rate": "double",

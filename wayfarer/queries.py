@@ -21,7 +21,7 @@ from wayfarer.functions.packing import NUMBER_PATTERN
 from wayfarer.operators import catalog, layout
 from wayfarer.operators import cells as cell_ops
 from wayfarer.operators import mutations as mut
-from wayfarer.plans import blend, cell_jobs, evaluation, fare_prices, fares, monitoring, profiles, publish, reports, tickets
+from wayfarer.plans import blend, cell_jobs, evaluation, fare_prices, fares, monitoring, profiles, publish, recommendations, reports, tickets
 from wayfarer.plans.profiles import AS_OF
 from wayfarer.session import new_work_dir
 from wayfarer.sources import quotes
@@ -578,3 +578,40 @@ def fare_lead_curve(spark, root):
 def profile_changes(spark, root):
     return monitoring.profile_changes(profiles.route_profiles(_t(spark, root, "flight_searches")),
                                       _t(spark, root, "profile_cells"))
+
+
+def profile_drift(spark, root):
+    searches = _t(spark, root, "flight_searches")
+    return monitoring.profile_drift(profiles.route_profiles(searches, AS_OF - dt.timedelta(days=1)), profiles.route_profiles(searches))
+
+
+def route_searches_by_hour(spark, root):
+    return monitoring.route_searches_by_hour(_t(spark, root, "flight_searches"))
+
+
+# --- upkeep and recommendations ----------------------------------------------------
+
+#: The first day of the purchases to predict.
+PURCHASES_FROM = dt.date(2026, 3, 25)
+
+
+#: The moment of the ageing run, 2026-03-31 12:00 UTC in epoch ms.
+AGEING_VERSION = 1774958400000
+
+
+def age_profiles(spark, root):
+    return publish.age_profiles(spark, _t(spark, root, "profile_cells"), AS_OF, AGEING_VERSION, new_work_dir(spark, "aged-profiles"))
+
+
+def suggest_new_routes(spark, root):
+    return recommendations.suggest_new_routes(_t(spark, root, "flight_searches"), _t(spark, root, "air_routes"))
+
+
+def predict_purchases(spark, root):
+    """Train on the week before, predict the next one, and log how well both rankings do."""
+    searches, orders, details = (_t(spark, root, name) for name in ("flight_searches", "ticket_orders", "ticket_details"))
+    model = recommendations.train_purchase_model(searches, orders, details, PURCHASES_FROM, new_work_dir(spark, "purchase-model"))
+    predicted = recommendations.predict_purchases(model, searches, PURCHASES_FROM)
+    known = recommendations.with_purchases(predicted, orders, details, PURCHASES_FROM)
+    log.info("predict_purchases: ranking shares %s", recommendations.ranking_shares(known))
+    return known.select("userid", "dep", "arr", "p", "bought")
