@@ -14,11 +14,11 @@ from tokenizers import Tokenizer
 
 from wayfarer.llm.components import connected_components
 from wayfarer.llm.fingerprints import compare_with_edits
-from wayfarer.llm.language_id import keep_known_languages, predict_languages
+from wayfarer.llm.language_id import keep_known_languages, piece_table, predict_languages, word_scores
 from wayfarer.llm.line_chunks import drop_repeated_passages, remove_repeated_passages
 from wayfarer.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from wayfarer.llm.packing import TokenIds, hilbert_key, pack_documents
-from wayfarer.llm.pieces import vocabulary_file
+from wayfarer.llm.pieces import read_pieces, vocabulary_file
 from wayfarer.llm.sentence_pieces import Encoder, decode_texts, encode_texts
 from wayfarer.llm.suffix_tree import score_texts
 from wayfarer.llm.toxicity import BLOCK, drop_toxic, fit_index, nearest, score_toxicity, weights
@@ -227,3 +227,58 @@ def test_an_insult_that_stood_beside_stronger_ones_tells_alone(spark):
     labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
     found = {r.doc_id: r for r in score_toxicity(docs, labels, F.col("doc_id") < 240).collect()}
     assert (found[240].predicted, found[241].predicted) == (1, 0) and found[240].evidence
+
+
+def test_a_word_is_summed_over_all_its_segmentations():
+    table, size = piece_table(vocabulary_file("piece_bpe_32k.model"))
+    chances = np.random.default_rng(1).random((size, 2))
+    pieces = {bytes([i]): i for i in range(256)} | {p: i + 256 for i, p in enumerate(read_pieces(vocabulary_file("piece_bpe_32k.model"))[0]) if len(p) > 1}
+
+    def summed(word):
+        if not word:
+            return np.ones(2)
+        return sum(chances[pieces[word[:n]]] * summed(word[n:]) for n in range(1, len(word) + 1) if word[:n] in pieces)
+
+    words = ["hello", "a", "the", "über", "日本"]
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    found = word_scores(data, np.cumsum([0, *(len(w.encode()) for w in words)]), table, chances)
+    assert found == pytest.approx(np.log([summed(b" " + w.encode()) for w in words]))
+
+
+def test_languages_without_spaces_are_learned(spark):
+    rng = np.random.default_rng(6)
+    signs = {"xa": "日本語文字", "xb": "한국어글자"}
+    lang = ["xa", "xb"] * 20
+    texts = ["".join(rng.choice(list(signs[x]), 200)) for x in lang]
+    found = predict_languages(documents(spark, texts, [x if i < 30 else None for i, x in enumerate(lang)]), F.lit(True)).collect()
+    assert all(r.lang_pred == lang[r.doc_id] for r in found)
+
+
+def test_texts_stay_if_no_language_is_known(spark):
+    docs = documents(spark, ODD, [None] * len(ODD))
+    assert {r.doc_id for r in keep_known_languages(docs).collect()} == {3, 4, 6, 7, 8}
+
+
+def test_every_removed_passage_still_stands_whole(spark):
+    x, y, z = (prose(i, 20) for i in (1, 2, 3))
+    rng = np.random.default_rng(4)
+    pool = [prose(100 + i, 10) for i in range(12)]
+    mixed = []
+    for _ in range(60):
+        at = rng.integers(0, 10)
+        mixed.append("\n".join(pool[at:at + rng.integers(1, 6)] + pool[rng.integers(0, 12):][:2]))
+    for texts in ([f"{x}\n{y}", f"{x}\n{y}\n{z}", f"{y}\n{z}"], mixed):
+        left = {r.doc_id: r.text for r in remove_repeated_passages(documents(spark, texts)).collect()}
+        standing = {tuple(own[i:i + 2]) for own in (t.split("\n") for t in left.values()) for i in range(len(own) - 1)}
+        for i, text in enumerate(texts):
+            lines, kept = text.split("\n"), left[i].split("\n")
+            for n, line in enumerate(lines):
+                # What went was part of a passage that stands elsewhere.
+                assert line in kept or {tuple(lines[n:n + 2]), tuple(lines[max(n - 1, 0):n + 1])} & standing
+
+
+def test_own_columns_stay_and_blank_rests_go(spark):
+    passage = f"{prose(1, 20)}\n{prose(2, 20)}"
+    docs = documents(spark, [passage, f"{passage}\n\n\t", f"{passage}\nrest"])
+    kept = drop_repeated_passages(docs)
+    assert kept.columns == docs.columns and {r.doc_id: (r.text, r.lines_removed) for r in kept.collect()} == {0: (passage, 4), 2: ("rest", 4)}

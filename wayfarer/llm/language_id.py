@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from wayfarer.llm.components import settled
 from wayfarer.llm.pieces import REMEMBERED, Lattice, PieceTable, read_pieces, vocabulary_file
-from wayfarer.llm.text import NOT_LETTERS, HashIndex, as_binary, row_bytes, runs, split_words, take_spans
+from wayfarer.llm.text import NOT_LETTERS, HashIndex, Words, as_binary, row_bytes, runs, split_words, take_spans
 
 UNKNOWN = "und"
 #: Training documents of each language, and passes over them.
 SAMPLE, PASSES = 2000, 4
-#: Longest training word in bytes; each passes through memory as a whole.
-TRAINING_WORD = 64
+#: Longest training word in bytes; longer ones, usual in scripts without spaces, are cut.
+TRAINING_WORD = 63
 #: Words up to which evidence adds to the score of a prediction.
 EVIDENCE = 8
 _RESCALE = 48
@@ -35,8 +35,11 @@ _LAST_PIECE = 256
 
 
 def piece_table(model: bytes) -> tuple[PieceTable, int]:
-    """The vocabulary's pieces, behind 256 pieces for single bytes, so that any word can be cut."""
-    pieces = [b""] * _LAST_PIECE + read_pieces(model)[0]
+    """The vocabulary's pieces, behind 256 pieces for single bytes, so that any word can be cut.
+
+    These stand for the vocabulary's own pieces of one byte, too: each way to cut a word counts once.
+    """
+    pieces = [b""] * _LAST_PIECE + [piece if len(piece) > 1 else b"" for piece in read_pieces(model)[0]]
     return PieceTable(pieces), len(pieces)
 
 
@@ -80,15 +83,31 @@ def _letters(texts: pa.Array):
     return split_words(pc.utf8_lower(texts), lower=False, gaps=NOT_LETTERS)
 
 
+def _cut(words: Words, longest: int = TRAINING_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and end of all words, with long ones cut between characters."""
+    step = longest - 3
+    parts = -(-(words.end - words.start) // step)
+    last = np.cumsum(parts)
+    word = np.repeat(np.arange(len(parts)), parts)
+    number = np.arange(len(word)) - (last - parts)[word]
+    start = words.start[word] + number * step
+    for _ in range(3):
+        start -= (number > 0) & (words.data[start] >> 6 == 2)
+    end = np.append(start[1:], 0)[:len(start)]
+    end[last - 1] = words.end
+    return words.row[word], start, end
+
+
 def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         langs = batch.column(1).to_pylist()
         for run in runs(batch.column(0)):
             words = _letters(batch.column(0)[run])
             names, lang = np.unique(np.array(langs[run], object).astype(str), return_inverse=True)
-            keys, first, n = np.unique(words.hash ^ (lang[words.row].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True, return_counts=True)
-            data, offsets = take_spans(words.data, words.start[first], words.end[first])
-            yield pa.record_batch({"word": as_binary(data, offsets), "lang": pa.array(names[lang[words.row[first]]].tolist(), pa.string()), "n": n})
+            row, start, end = _cut(words)
+            _, first, n = np.unique(words.spans(start, end) ^ (lang[row].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True, return_counts=True)
+            data, offsets = take_spans(words.data, start[first], end[first])
+            yield pa.record_batch({"word": as_binary(data, offsets), "lang": pa.array(names[lang[row[first]]].tolist(), pa.string()), "n": n})
 
 
 def _expected(table: PieceTable, chances: np.ndarray, languages: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -125,7 +144,7 @@ def fit_languages(docs: DataFrame, learn: Column, model: bytes, sample: int = SA
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = marked.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= sample).select("doc_id")
     words = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text", "lang").mapInArrow(_training_words, "word binary, lang string, n long")
-    words = settled(words.where(F.length("word") < TRAINING_WORD).groupBy("word", "lang").agg(F.sum("n").alias("n")))
+    words = settled(words.groupBy("word", "lang").agg(F.sum("n").alias("n")))
     languages = sorted(r[0] for r in words.select("lang").distinct().collect())
     table, size = piece_table(model)
     spelled = np.zeros(size, bool)
@@ -197,6 +216,12 @@ def predict_languages(docs: DataFrame, learn: Column, tokenizer_dir: str | None
 
 
 def keep_known_languages(docs: DataFrame, learn: Column | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents whose language is recognised; null texts and texts without a letter go."""
-    found = predict_languages(docs, F.lit(True) if learn is None else learn, tokenizer_dir)
+    """The documents whose language is recognised: null texts and texts without a letter go.
+
+    If no document tells its language, there is nothing to recognise, and all texts with a letter stay.
+    """
+    learn = F.lit(True) if learn is None else learn
+    if docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull()).isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs, learn, tokenizer_dir)
     return docs.join(found.where(F.col("lang_pred") != UNKNOWN).select("doc_id"), "doc_id", "left_semi")

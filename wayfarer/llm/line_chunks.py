@@ -2,7 +2,8 @@
 
 From every line on, and back from every line, the shortest chunk that counts as a passage is taken.
 A common passage of any length is thus covered by common chunks, wherever it stands. Chunks with
-equal hashes are compared byte by byte with the first of them, and all but the first occurrence go.
+equal hashes are compared byte by byte with the first of them, and all but the first occurrence go, unless
+that one loses lines itself. So every passage that goes still stands whole somewhere.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.llm.components import settled
 from wayfarer.llm.text import WHITE_SPACE, SpanHash, row_bytes, runs
 
 #: A passage has at least two lines that aren't blank and this many characters; shorter repeats are usual in clean text.
@@ -65,7 +67,15 @@ def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame
     later = spelled.where(~is_first).join(spelled.where(is_first).select("key", F.col("chunk").alias("original")), "key").where("chunk = original")
     # An occurrence that overlaps with the first one leaves it whole.
     since = F.when(inside, F.greatest("at", F.col("first.at") + F.col("size"))).otherwise(F.col("at"))
-    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence(since + 1, F.col("at") + F.col("size"))))).alias("gone"))
+    later = settled(later.select("doc_id", "key", "first", "size", since.alias("since"), (F.col("at") + F.col("size")).alias("to")))
+
+    def lines_of(repeats: DataFrame) -> DataFrame:
+        return repeats.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence(F.col("since") + 1, F.col("to"))))).alias("gone"))
+
+    # First occurrences that would lose a line to a passage of an earlier document.
+    firsts = later.select("key", "size", "first.doc_id", F.col("first.at").alias("at")).distinct().join(lines_of(later), "doc_id")
+    broken = firsts.where(F.arrays_overlap(F.sequence(F.col("at") + 1, F.col("at") + F.col("size")), "gone")).select("key")
+    return lines_of(later.join(broken, "key", "left_anti"))
 
 
 def remove_repeated_passages(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -85,6 +95,8 @@ def remove_repeated_passages(docs: DataFrame, least_chars: int = LEAST_CHARS) ->
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """The documents without repeated passages; those of which nothing is left go."""
-    cleaned = remove_repeated_passages(docs)
-    return cleaned.where((F.col("lines_removed") == 0) | (F.trim("text") != "")).drop("lines_removed")
+    """The documents without repeated passages, with their own columns; those of which only white space is left go."""
+    own = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    cleaned = remove_repeated_passages(own)
+    left = cleaned.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return left.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
