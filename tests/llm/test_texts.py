@@ -165,7 +165,7 @@ def test_fingerprints_follow_the_edit(spark):
 
 def test_word_scores_equal_plain_counts(spark):
     texts = [*ODD, *(prose(i, 100) + f" only{i}" for i in range(30))]
-    rows = score_texts(documents(spark, texts), F.col("doc_id") % 7 != 2, frequent=0.02, common=0.02).collect()
+    rows = score_texts(documents(spark, texts), F.col("doc_id") % 7 != 2, common=0.02).collect()
     tokens = [words(t) + ["\n"] for t in texts]
     count = Counter(w for i, own in enumerate(tokens) if i % 7 != 2 for w in own)
     n = sum(count.values())
@@ -282,3 +282,45 @@ def test_own_columns_stay_and_blank_rests_go(spark):
     docs = documents(spark, [passage, f"{passage}\n\n\t", f"{passage}\nrest"])
     kept = drop_repeated_passages(docs)
     assert kept.columns == docs.columns and {r.doc_id: (r.text, r.lines_removed) for r in kept.collect()} == {0: (passage, 4), 2: ("rest", 4)}
+
+
+def plain_tree_scores(train, tokens, longest, least):
+    """The score of each of ``tokens`` under a tree kept in dictionaries."""
+    count = Counter(tuple(t[i:i + n]) for t in train for n in range(1, longest + 2) for i in range(len(t) - n + 1))
+    size, kinds = sum(n for s, n in count.items() if len(s) == 1), sum(len(s) == 1 for s in count)
+    followers, kept = {}, {}
+    for s, n in count.items():
+        if len(s) > 1 and n >= least:
+            followers.setdefault(s[:-1], {})[s[-1]] = n
+
+    def chance(context, word):
+        if not context:
+            return count.get((word,), kinds) / (size + kinds)
+        if context not in kept:
+            return chance(context[1:], word)
+        unit, rest = kept[context]
+        return followers[context].get(word, 0) * unit + rest * chance(context[1:], word)
+
+    for context in sorted(followers, key=len):
+        own, total = followers[context], count[context]
+        seen, n = sum(own.values()), len(own)
+        unit, rest = 1 / (total + n), (total - seen + n) / (total + n)
+        bits = (total - seen) * math.log2(rest)
+        for word, times in own.items():
+            q = chance(context[1:], word)
+            bits += times * math.log2((times * unit + rest * q) / q)
+        if bits > n * math.log2(size) / 2:
+            kept[context] = unit, rest
+    assert {len(c) for c in kept} == set(range(1, longest + 1))
+    return [sum(math.log10(chance(tuple(t[max(0, i - longest):i]), word)) for i, word in enumerate(t)) for t in tokens]
+
+
+@pytest.mark.parametrize(("longest", "least"), [(2, 8), (1, 3)])
+def test_scores_equal_a_plain_tree(spark, longest, least):
+    rng = np.random.default_rng(8)
+    said = [prose(i, 5) for i in range(12)]
+    texts = [*ODD[:7], *(" ".join(rng.choice(said, 20)) + f" only{i}" for i in range(40))]
+    rows = {r.doc_id: r.score for r in score_texts(documents(spark, texts), F.col("doc_id") % 7 != 2, longest, least, common=0.01).collect()}
+    tokens = [words(t) + ["\n"] for t in texts]
+    want = plain_tree_scores([t for i, t in enumerate(tokens) if i % 7 != 2], tokens, longest, least)
+    assert [rows[i] for i in range(len(texts))] == pytest.approx(want)

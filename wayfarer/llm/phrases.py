@@ -1,33 +1,24 @@
 """Phrases whose words stand together more often than their parts explain, by partitioned mining.
 
-Each task's documents belong to one of a few shards, and each shard is mined completely for phrases that reach its
-part of the least count. A phrase that is frequent overall must reach it in one shard at least, so the union of
-what the shards find holds every frequent phrase. Then the texts are read again, and the occurrences of these candidates are
-counted exactly over all documents. A shard is no unit of work: Spark spreads each one over many tasks.
-
-The first pass needs no more than a set that holds all candidates. So it counts short hashes of phrases, packed into arrays, and marks the
-frequent ones in a filter of fixed size, which every task of the second pass gets. Phrases that share a mark with a candidate are
-counted too and then dropped for their true count; the fuller the filter, the more of them.
+Each shard of the documents is mined completely for phrases that reach its part of the least count; what any shard finds is a candidate (see
+``marks``). Then the texts are read again, and the occurrences of the candidates are counted exactly over all documents. Phrases that share
+a mark with a candidate are counted too and then dropped for their true count.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.llm.components import settled
+from wayfarer.llm.marks import frequent_marks, marked
 from wayfarer.llm.text import SpanHash, as_binary, hash_text, mix, runs, spaced_words, split_words, take_spans
 
-SHARDS = 3
-#: Size of the filter of candidates, as a power of two of bits (32 MB).
-FILTER = 28
 #: Candidates that a task of the second pass counts together before it passes them on.
 TOGETHER = 2_000_000
 _BREAKS = np.zeros(256, bool)
@@ -70,52 +61,14 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
             yield batch.slice(run.start, run.stop - run.start).columns
 
 
-def _candidates(texts: DataFrame, least: int, longest: int) -> np.ndarray:
-    """The filter: bytes whose bits are set for all phrases that occur ``least`` times, by the first bits of their hashes."""
-    spark = texts.sparkSession
-    # Hashes are dealt into ranges, each of which one task merges; more tasks make them smaller.
-    deal = min(FILTER - 3, (8 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())
-    # If no shard had this many, all together would have fewer than the least count.
-    local = -(-least // SHARDS)
-
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() % SHARDS
-        for lang, text in _parts(batches):
-            key, count = np.unique(_phrases(text, lang, longest).key, return_counts=True)
-            part = (key >> np.uint64(64 - deal)).astype(np.int32)
-            used = np.flatnonzero(np.diff(part, prepend=-1))
-            edges = np.append(used, len(key))
-            short = (key << np.uint64(deal) >> np.uint64(32)).astype(np.uint32)
-            yield pa.record_batch({
-                "part": part[used], "shard": np.full(len(used), shard, np.int32), "keys": as_binary(short.view(np.uint8), 4 * edges),
-                "counts": as_binary(np.minimum(count, local).astype(np.uint32).view(np.uint8), 4 * edges)})
-
-    def merge(group: pa.Table) -> pa.Table:
-        marks = np.zeros(1 << (FILTER - deal), bool)
-        shards = group["shard"].to_numpy()
-        for shard in np.unique(shards):
-            own = group.filter(pa.array(shards == shard))
-            keys, counts = (np.frombuffer(b"".join(own[c].to_pylist()), np.uint32) for c in ("keys", "counts"))
-            order = np.argsort(keys)
-            first = np.flatnonzero(np.diff(keys[order].astype(np.int64), prepend=-1))
-            often = np.add.reduceat(counts[order].astype(np.int64), first) >= local
-            marks[keys[order][first[often]] >> np.uint32(32 - FILTER + deal)] = True
-        return pa.table({"part": group["part"][:1], "marks": [zlib.compress(np.packbits(marks).tobytes(), 1)]})
-
-    dealt = texts.mapInArrow(mine, "part int, shard int, keys binary, counts binary")
-    found = np.zeros((1 << deal, 1 << (FILTER - deal - 3)), np.uint8)
-    for part, marks in dealt.groupBy("part").applyInArrow(merge, "part int, marks binary").collect():
-        found[part] = np.frombuffer(zlib.decompress(marks), np.uint8)
-    return found.reshape(-1)
-
-
 def phrase_counts(docs: DataFrame, least: int, longest: int) -> DataFrame:
     """Every phrase of up to ``longest`` words with at least ``least`` occurrences in the texts of a language.
 
     Returns ``lang, phrase, found``. A row without a phrase has the number of all words of its language.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    candidates = docs.sparkSession.sparkContext.broadcast(_candidates(texts, least, longest))
+    every = lambda batch: (_phrases(text, lang, longest).key for lang, text in _parts([batch]))
+    candidates = docs.sparkSession.sparkContext.broadcast(frequent_marks(texts, every, least))
 
     def together(parts: list[pa.Table]) -> Iterator[pa.RecordBatch]:
         table = pa.concat_tables(parts)
@@ -127,8 +80,7 @@ def phrase_counts(docs: DataFrame, least: int, longest: int) -> DataFrame:
         marks, waiting, size = candidates.value, [], 0
         for lang, text in _parts(batches):
             every = _phrases(text, lang, longest)
-            place = every.key >> np.uint64(64 - FILTER)
-            often = np.flatnonzero(marks[place >> np.uint64(3)] >> (np.uint8(7) - (place & np.uint64(7)).astype(np.uint8)) & np.uint8(1))
+            often = np.flatnonzero(marked(marks, every.key))
             key, first, found = np.unique(every.key[often], return_index=True, return_counts=True)
             at = often[first]
             waiting.append(pa.table({

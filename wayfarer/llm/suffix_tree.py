@@ -1,14 +1,15 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 The root of the tree holds the frequency of every training word and one share for all unknown
-words. Its other states are contexts: sequences of preceding words. A context is kept if it is
-frequent and if what follows it differs enough from what follows the context one word shorter. What a
+words. Its other states are contexts: sequences of preceding words. A context is kept if what follows it differs enough from what
+follows the context one word shorter to pay for stating its counts. What a
 state hasn't seen often enough is left to its shorter states, and the longest kept suffix of the
 preceding words scores the next word.
 
-Counts cover all training texts. States and their frequent next words are bounded by their share
-of all tokens, so they fit in memory at any corpus size; the word counts at the root grow with the
-corpus and are joined to the documents, except for the most common words.
+Counts cover all training texts, and the tree grows with them: whatever occurs often enough, by a fixed count, takes part. So the tree is a table. The logarithm of a
+text's probability is a sum over its words and word sequences, each of which adds a value of its own: a context adds
+the share that it leaves to shorter states, and a context with its next word adds what their probability is above that. So the sequences
+of the documents are joined to the table once, and only those that a filter of fixed size doesn't rule out.
 
 Words stand as 64-bit hashes. Among a billion distinct words some two share one with a chance of 3 %,
 which would add their counts.
@@ -20,19 +21,17 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.llm.components import settled
+from wayfarer.llm.marks import frequent_marks, marked
 from wayfarer.llm.text import HashIndex, hash_text, mix, runs, split_words
 
-#: Contexts have up to this many words. A context, and a context with its next word, makes up this share
-#: of all tokens at least, so there are at most 1 / FREQUENT of each length. A context is kept if it
-#: gains at least this many bits, averaged over all tokens, and more bits than it takes to state its counts.
-LONGEST, FREQUENT, GAIN = 2, 1e-5, 1e-6
+#: Contexts have up to this many words, and a context with its next word occurs this often at least.
+LONGEST, LEAST = 2, 8
 #: Words of this share of all tokens or more are scored from a broadcast table, 1 / COMMON at most; others are joined.
 COMMON = 2e-6
 #: Distinct keys of a task after which it hands on its counts.
@@ -69,8 +68,16 @@ def _before(t: Tokens, length: int) -> np.ndarray:
     return np.concatenate([np.zeros(1, np.uint64), _sequences(t, length)[:-1]])
 
 
-def _count_sequences(length: int, shorter: HashIndex | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each task's counts of token sequences; of longer ones, only those whose first and last parts are frequent."""
+def _kept_sequences(t: Tokens, length: int, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of marked sequences of ``length`` tokens, and their keys."""
+    use = np.flatnonzero(t.place >= length - 1)
+    keys = _sequences(t, length)[use]
+    good = marked(marks, keys)
+    return use[good], keys[good]
+
+
+def _count_sequences(length: int, marks: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each task's counts of words, or of marked longer sequences with the keys of their first and last parts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
@@ -82,13 +89,11 @@ def _count_sequences(length: int, shorter: HashIndex | None) -> Callable[[Iterat
         for batch in batches:
             for run in runs(batch.column(0)):
                 t = _tokens(batch.column(0)[run])
-                keys = _sequences(t, length)
-                if shorter is not None:
-                    context, suffix = _before(t, length - 1), _sequences(t, length - 1)
-                    use = np.flatnonzero(t.place >= length - 1)
-                    use = use[shorter.find(suffix[use]) >= 0]
-                    use = use[shorter.find(context[use]) >= 0]
-                    keys = keys[use]
+                if marks is None:
+                    keys = t.key
+                else:
+                    use, keys = _kept_sequences(t, length, marks.value)
+                    context, suffix = _before(t, length - 1)[use], _sequences(t, length - 1)[use]
                 keys, first, times = np.unique(keys, return_index=True, return_counts=True)
                 at = index.find(keys)
                 new = at < 0
@@ -101,8 +106,8 @@ def _count_sequences(length: int, shorter: HashIndex | None) -> Callable[[Iterat
                 at[new] = np.arange(old, index.size)
                 counts[at] += times
                 if parents:
-                    parents["context"][old:index.size] = context[use][first[new]]
-                    parents["shorter"][old:index.size] = suffix[use][first[new]]
+                    parents["context"][old:index.size] = context[first[new]]
+                    parents["shorter"][old:index.size] = suffix[first[new]]
                 if index.size >= TASK_KEYS:
                     yield flush()
                     index, counts = HashIndex(), np.zeros(1024, np.int64)
@@ -118,90 +123,86 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(_count_sequences(1, None), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-class Tree(NamedTuple):
-    """Contexts with the shares of their shorter state and of a count, and the counts of frequent next words."""
+def _long_sequences(length: int, shorter: Broadcast | None) -> Callable[[pa.RecordBatch], Iterator[np.ndarray]]:
+    """Keys of all sequences of ``length`` tokens, or of those whose first and last parts are marked in ``shorter``."""
+
+    def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for run in runs(batch.column(0)):
+            t = _tokens(batch.column(0)[run])
+            use = np.flatnonzero(t.place >= length - 1)
+            if shorter is not None:
+                good = marked(shorter.value, _sequences(t, length - 1))
+                use = use[good[use] & good[use - 1]]
+            yield _sequences(t, length)[use]
 
-    states: HashIndex
-    rest: np.ndarray
-    unit: np.ndarray
-    pairs: HashIndex
-    count: np.ndarray
+    return keys
 
 
-def fit_tree(texts: DataFrame, words: DataFrame, tokens: int, longest: int = LONGEST, frequent: float = FREQUENT, gain: float = GAIN) -> Tree:
-    """Fit the contexts to training texts with the given word counts. Sequences grow by one word at a time."""
-    least = F.lit(frequent * tokens)
-    level = words.where(F.col("n") >= least).toPandas()
-    level["p"] = level["n"] / max(tokens, 1)
-    states, pairs = [], []
+def fit_tree(texts: DataFrame, words: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
+    """What each sequence adds to the score of a text that has it: ``key, value``.
+
+    ``words`` has the ``key``, the count ``n`` and the probability ``p`` at the root of each training word. Sequences grow by one word at a time.
+    """
+    sc = texts.sparkSession.sparkContext
+    tokens = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    level, marks, values = words, None, words.select("key", F.lit(0.0).alias("value")).where("false")
     for length in range(2, longest + 2):
-        if level.empty:
-            break
-        seen = HashIndex(level["key"].to_numpy(np.int64).view(np.uint64))
-        counted = texts.select("text").mapInArrow(_count_sequences(length, seen), "key long, n long, context long, shorter long")
-        longer = counted.groupBy("key", "context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
-        at = level.set_index("key")
-        longer["total"] = at["n"].reindex(longer["context"]).to_numpy()
-        own = longer.groupby("context").agg(total=("total", "first"), seen=("n", "sum"), kinds=("n", "size"))
-        own["rest"] = (own["total"] - own["seen"] + own["kinds"]) / (own["total"] + own["kinds"])
-        own["unit"] = 1 / (own["total"] + own["kinds"])
+        marks = sc.broadcast(frequent_marks(texts, _long_sequences(length, marks), least))
+        counted = texts.mapInArrow(_count_sequences(length, marks), "key long, n long, context long, shorter long")
+        longer = counted.groupBy("key", "context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         # The shorter state gives the next word the probability q; this one gives it p.
-        q = at["p"].reindex(longer["shorter"]).to_numpy()
-        longer["p"] = longer["n"] * own["unit"].reindex(longer["context"]).to_numpy() + own["rest"].reindex(longer["context"]).to_numpy() * q
-        gained = (longer["n"] * np.log2(longer["p"] / q)).groupby(longer["context"]).sum()
-        bits = gained + (own["total"] - own["seen"]) * np.log2(own["rest"])
-        kept = own[(bits >= gain * tokens) & (bits > own["kinds"] * np.log2(tokens) / 2)]
-        states.append(kept)
-        pairs.append(longer[longer["context"].isin(kept.index)])
-        level = longer
-    state = pd.concat(states) if states else pd.DataFrame({"rest": [], "unit": []}, index=pd.Index([], dtype="int64"))
-    pair = pd.concat(pairs) if pairs else pd.DataFrame({"key": [], "n": []})
-    return Tree(HashIndex(state.index.to_numpy(np.int64).view(np.uint64)), np.append(state["rest"].to_numpy(float), 1.0), np.append(state["unit"].to_numpy(float), 0.0),
-                HashIndex(pair["key"].to_numpy(np.int64).view(np.uint64)), np.append(pair["n"].to_numpy(float), 0.0))
+        longer = longer.join(level.select(F.col("key").alias("context"), F.col("n").alias("total")), "context").join(
+            level.select(F.col("key").alias("shorter"), F.col("p").alias("q")), "shorter")
+        longer = settled(longer)
+        states = longer.groupBy("context", "total").agg(F.sum("n").alias("seen"), F.count("*").alias("kinds"))
+        states = states.withColumn("rest", (F.col("total") - F.col("seen") + F.col("kinds")) / (F.col("total") + F.col("kinds")))
+        pairs = longer.join(states.drop("total"), "context").withColumn("own", F.col("n") / (F.col("total") + F.col("kinds")) + F.col("rest") * F.col("q"))
+        bits = F.sum(F.col("n") * F.log2(F.col("own") / F.col("q"))) + F.first((F.col("total") - F.col("seen")) * F.log2("rest"))
+        kept = pairs.groupBy("context", "rest", "kinds").agg(bits.alias("bits")).where(F.col("bits") > F.col("kinds") * float(np.log2(max(tokens, 2)) / 2))
+        kept = settled(kept.select("context", F.lit(True).alias("kept"), F.log10("rest").alias("left")))
+        level = settled(pairs.join(kept, "context", "left").select(
+            "key", "n", F.when(F.col("kept"), F.col("own")).otherwise(F.col("q")).alias("p"),
+            F.when(F.col("kept"), F.log10("own") - F.col("left") - F.log10("q")).alias("value")))
+        values = values.unionByName(kept.select(F.col("context").alias("key"), F.col("left").alias("value"))).unionByName(
+            level.where("value is not null").select("key", "value"))
+    return values.groupBy("key").agg(F.sum("value").alias("value"))
 
 
 def _score(model: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each document's sums over common words and contexts, and a row for each of its other words.
+    """Each document's sums over common words, and a row for each of its other words and of its sequences in the tree.
 
-    The sums stand in a row whose key is the document's id; it counts for no word.
+    The sums stand in a row whose key is the document's id; it counts for no word. ``words`` is 1 for a word and 0 for a sequence.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, longest, common, count, root, base = model.value
+        marks, longest, common, value, base = model.value
         index = HashIndex(common)
-        root, base = np.append(root, 1.0), np.append(base, 0.0)
+        value, base = np.append(value, 0.0), np.append(base, 0.0)
         for batch in batches:
             for run in runs(batch.column(1)):
                 ids, t = batch.column(0)[run].to_numpy(), _tokens(batch.column(1)[run])
                 at = index.find(t.key)
-                # A joined word has the factor that its context gives to the root.
-                p = root[at]
-                for length in range(1, longest + 1):
-                    context = _before(t, length)
-                    use = np.flatnonzero(t.place >= length)
-                    state = tree.states.find(context[use])
-                    use, state = use[state >= 0], state[state >= 0]
-                    pair = tree.pairs.find(_sequences(t, length + 1)[use])
-                    p[use] = tree.count[pair] * tree.unit[state] + tree.rest[state] * p[use]
                 n = len(ids)
                 other = np.flatnonzero(at < 0)
-                order = other[np.lexsort((t.key[other], t.row[other]))]
-                row, key = t.row[order], t.key[order]
+                long = [_kept_sequences(t, length, marks) for length in range(2, longest + 2)]
+                place, key = np.concatenate([other, *(x for x, _ in long)]), np.concatenate([t.key[other], *(k for _, k in long)])
+                order = np.lexsort((key, t.row[place]))
+                row, key, word = t.row[place[order]], key[order], order < len(other)
                 first = np.flatnonzero(np.concatenate([np.ones(min(len(row), 1), bool), (row[1:] != row[:-1]) | (key[1:] != key[:-1])]))
-                zeros = np.zeros(len(first))
+                nothing = np.zeros(len(first), np.int64)
                 yield pa.record_batch({
                     "doc_id": np.concatenate([ids, ids[row[first]]]), "key": np.concatenate([ids, key[first].view(np.int64)]),
                     "times": np.concatenate([np.zeros(n, np.int64), np.diff(np.append(first, len(row)))]),
-                    "tokens": np.concatenate([np.bincount(t.row, minlength=n), zeros.astype(np.int64)]),
-                    "known": np.concatenate([np.bincount(t.row, at >= 0, n).astype(np.int64), zeros.astype(np.int64)]),
-                    "base": np.concatenate([np.bincount(t.row, base[at], n), zeros]),
-                    "score": np.concatenate([np.bincount(t.row, np.log10(p), n), zeros])})
+                    "words": np.concatenate([np.zeros(n, np.int64), word[first].astype(np.int64)]),
+                    "tokens": np.concatenate([np.bincount(t.row, minlength=n), nothing]),
+                    "known": np.concatenate([np.bincount(t.row, at >= 0, n).astype(np.int64), nothing]),
+                    "base": np.concatenate([np.bincount(t.row, base[at], n), nothing]),
+                    "score": np.concatenate([np.bincount(t.row, value[at], n), nothing])})
 
     return score
 
 
-def score_texts(docs: DataFrame, learn: Column, longest: int = LONGEST, frequent: float = FREQUENT, gain: float = GAIN,
-                common: float = COMMON) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, longest: int = LONGEST, least: int = LEAST, common: float = COMMON) -> DataFrame:
     """Score every document with a tree learned from those that ``learn`` marks (null: not learned from).
 
     ``docs`` has ``doc_id`` (distinct, not null) and ``text`` (null: empty); other columns are ignored.
@@ -212,25 +213,28 @@ def score_texts(docs: DataFrame, learn: Column, longest: int = LONGEST, frequent
     count, and one for unknown words) and ``score`` (log10 probability under the tree, which also takes
     all unknown words as one). Without training texts everything is unknown, with probability 1.
     """
-    spark = docs.sparkSession
-    # States know frequent words only, and these are all common.
+    sc = docs.sparkSession.sparkContext
     texts = docs.where(F.coalesce(learn, F.lit(False))).select("text")
     words = settled(word_counts(texts))
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tree = fit_tree(texts, words, tokens, longest, frequent, gain)
-    top = words.where(F.col("n") >= F.lit(min(common, frequent) * tokens)).toPandas()
-    count = top["n"].to_numpy(float)
-    whole = max(tokens + kinds, 1)
-    model = spark.sparkContext.broadcast((tree, longest, top["key"].to_numpy(np.int64).view(np.uint64), count, count / whole, np.log10((count + 1) / (tokens + kinds + 1))))
+    whole = float(max(tokens + kinds, 1))
+    tree = settled(fit_tree(texts, words.withColumn("p", F.col("n") / whole), longest, least))
+    in_tree = frequent_marks(tree.select("key"), lambda batch: iter([batch.column(0).to_numpy().view(np.uint64)]), 1)
+    # A word's own value, and what it adds as a context.
+    words = words.join(tree, "key", "left").select("key", "n", (F.log10(F.col("n") / whole) + F.coalesce("value", F.lit(0.0))).alias("value"))
+    known = settled(words.unionByName(tree.join(words, "key", "left_anti").withColumn("n", F.lit(None).cast("long"))))
+    top = known.where(F.col("n") >= F.lit(common * tokens)).toPandas()
+    base = np.log10((top["n"].to_numpy(float) + 1) / (tokens + kinds + 1))
+    model = sc.broadcast((in_tree, longest, top["key"].to_numpy(np.int64).view(np.uint64), top["value"].to_numpy(float), base))
 
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _score(model), "doc_id long, key long, times long, tokens long, known long, base double, score double")
-    n, times = F.col("n"), F.col("times")
-    joined = found.join(words, "key", "left")
-    per_word = lambda x: F.sum(F.when(times > 0, times * x).otherwise(0))
+        _score(model), "doc_id long, key long, times long, words long, tokens long, known long, base double, score double")
+    joined = found.join(known, "key", "left")
+    of_words = F.col("times") * F.col("words")
+    unknown = F.col("words") * float(np.log10(max(kinds, 1) / whole))
     return joined.groupBy("doc_id").agg(
         F.sum("tokens").alias("n_tokens"),
-        (F.sum("known") + per_word(F.when(n.isNotNull(), 1).otherwise(0))).alias("n_known"),
+        F.sum(F.col("known") + F.when(F.col("n").isNotNull(), of_words).otherwise(0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.sum("base") + per_word(F.log10((F.coalesce(n, F.lit(0)) + 1) / F.lit(float(tokens + kinds + 1))))).alias("base_score"),
-        (F.sum("score") + per_word(F.log10(F.coalesce(n, F.lit(max(kinds, 1))) / F.lit(float(whole))))).alias("score"))
+        F.sum(F.col("base") + of_words * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(tokens + kinds + 1)))).alias("base_score"),
+        F.sum(F.col("score") + F.when(F.col("times") > 0, F.col("times") * F.coalesce("value", unknown)).otherwise(0)).alias("score"))
