@@ -31,9 +31,9 @@ from wayfarer.llm.marks import frequent_marks, marked
 from wayfarer.llm.text import HashIndex, hash_text, mix, runs, split_words
 
 #: Contexts have up to this many words, and a context with its next word occurs this often at least.
-LONGEST, LEAST = 2, 8
-#: Words of this share of all tokens or more are scored from a broadcast table, 1 / COMMON at most; others are joined.
-COMMON = 2e-6
+LONGEST, LEAST = 2, 16
+#: Words and sequences of this share of all tokens or more are scored from a broadcast table, 1 / COMMON of each length at most; others are joined.
+COMMON = 1e-6
 #: Distinct keys of a task after which it hands on its counts.
 TASK_KEYS = 1_000_000
 END = np.uint64(hash_text("\n"))
@@ -139,13 +139,14 @@ def _long_sequences(length: int, shorter: Broadcast | None) -> Callable[[pa.Reco
 
 
 def fit_tree(texts: DataFrame, words: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
-    """What each sequence adds to the score of a text that has it: ``key, value``.
+    """What each sequence adds to the score of a text that has it: ``key, value``, and its count ``n``.
 
     ``words`` has the ``key``, the count ``n`` and the probability ``p`` at the root of each training word. Sequences grow by one word at a time.
     """
     sc = texts.sparkSession.sparkContext
     tokens = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    level, marks, values = words, None, words.select("key", F.lit(0.0).alias("value")).where("false")
+    # A frequent sequence has frequent words only.
+    level, marks, values = words.where(F.col("n") >= least), None, words.select("key", "n", F.lit(0.0).alias("value")).where("false")
     for length in range(2, longest + 2):
         marks = sc.broadcast(frequent_marks(texts, _long_sequences(length, marks), least))
         counted = texts.mapInArrow(_count_sequences(length, marks), "key long, n long, context long, shorter long")
@@ -158,14 +159,14 @@ def fit_tree(texts: DataFrame, words: DataFrame, longest: int = LONGEST, least:
         states = states.withColumn("rest", (F.col("total") - F.col("seen") + F.col("kinds")) / (F.col("total") + F.col("kinds")))
         pairs = longer.join(states.drop("total"), "context").withColumn("own", F.col("n") / (F.col("total") + F.col("kinds")) + F.col("rest") * F.col("q"))
         bits = F.sum(F.col("n") * F.log2(F.col("own") / F.col("q"))) + F.first((F.col("total") - F.col("seen")) * F.log2("rest"))
-        kept = pairs.groupBy("context", "rest", "kinds").agg(bits.alias("bits")).where(F.col("bits") > F.col("kinds") * float(np.log2(max(tokens, 2)) / 2))
-        kept = settled(kept.select("context", F.lit(True).alias("kept"), F.log10("rest").alias("left")))
+        kept = pairs.groupBy("context", "total", "rest", "kinds").agg(bits.alias("bits")).where(F.col("bits") > F.col("kinds") * float(np.log2(max(tokens, 2)) / 2))
+        kept = settled(kept.select("context", F.col("total").alias("context_n"), F.log10("rest").alias("left")))
         level = settled(pairs.join(kept, "context", "left").select(
-            "key", "n", F.when(F.col("kept"), F.col("own")).otherwise(F.col("q")).alias("p"),
-            F.when(F.col("kept"), F.log10("own") - F.col("left") - F.log10("q")).alias("value")))
-        values = values.unionByName(kept.select(F.col("context").alias("key"), F.col("left").alias("value"))).unionByName(
-            level.where("value is not null").select("key", "value"))
-    return values.groupBy("key").agg(F.sum("value").alias("value"))
+            "key", "n", F.when(F.col("left").isNotNull(), F.col("own")).otherwise(F.col("q")).alias("p"),
+            (F.log10("own") - F.col("left") - F.log10("q")).alias("value")))
+        values = values.unionByName(kept.select(F.col("context").alias("key"), F.col("context_n").alias("n"), F.col("left").alias("value"))).unionByName(
+            level.where("value is not null").select("key", "n", "value"))
+    return values.groupBy("key", "n").agg(F.sum("value").alias("value"))
 
 
 def _score(model: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -183,9 +184,16 @@ def _score(model: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 ids, t = batch.column(0)[run].to_numpy(), _tokens(batch.column(1)[run])
                 at = index.find(t.key)
                 n = len(ids)
+                total = np.bincount(t.row, value[at], n)
                 other = np.flatnonzero(at < 0)
-                long = [_kept_sequences(t, length, marks) for length in range(2, longest + 2)]
-                place, key = np.concatenate([other, *(x for x, _ in long)]), np.concatenate([t.key[other], *(k for _, k in long)])
+                place, key = [other], [t.key[other]]
+                for length in range(2, longest + 2):
+                    use, keys = _kept_sequences(t, length, marks)
+                    often = index.find(keys)
+                    total += np.bincount(t.row[use], value[often], n)
+                    place.append(use[often < 0])
+                    key.append(keys[often < 0])
+                place, key = np.concatenate(place), np.concatenate(key)
                 order = np.lexsort((key, t.row[place]))
                 row, key, word = t.row[place[order]], key[order], order < len(other)
                 first = np.flatnonzero(np.concatenate([np.ones(min(len(row), 1), bool), (row[1:] != row[:-1]) | (key[1:] != key[:-1])]))
@@ -197,7 +205,7 @@ def _score(model: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                     "tokens": np.concatenate([np.bincount(t.row, minlength=n), nothing]),
                     "known": np.concatenate([np.bincount(t.row, at >= 0, n).astype(np.int64), nothing]),
                     "base": np.concatenate([np.bincount(t.row, base[at], n), nothing]),
-                    "score": np.concatenate([np.bincount(t.row, value[at], n), nothing])})
+                    "score": np.concatenate([total, nothing])})
 
     return score
 
@@ -221,8 +229,8 @@ def score_texts(docs: DataFrame, learn: Column, longest: int = LONGEST, least: i
     tree = settled(fit_tree(texts, words.withColumn("p", F.col("n") / whole), longest, least))
     in_tree = frequent_marks(tree.select("key"), lambda batch: iter([batch.column(0).to_numpy().view(np.uint64)]), 1)
     # A word's own value, and what it adds as a context.
-    words = words.join(tree, "key", "left").select("key", "n", (F.log10(F.col("n") / whole) + F.coalesce("value", F.lit(0.0))).alias("value"))
-    known = settled(words.unionByName(tree.join(words, "key", "left_anti").withColumn("n", F.lit(None).cast("long"))))
+    own = words.select("key", "n", F.log10(F.col("n") / whole).alias("value"))
+    known = settled(own.unionByName(tree).groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value")))
     top = known.where(F.col("n") >= F.lit(common * tokens)).toPandas()
     base = np.log10((top["n"].to_numpy(float) + 1) / (tokens + kinds + 1))
     model = sc.broadcast((in_tree, longest, top["key"].to_numpy(np.int64).view(np.uint64), top["value"].to_numpy(float), base))
