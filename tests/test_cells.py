@@ -243,17 +243,17 @@ def test_a_small_batch_rewrites_one_range_and_rejects_once(spark, tmp_path):
     from wayfarer.plans.cell_jobs import apply_mutation_queue, rejected_mutations
 
     base = {(f"r{i:03d}", "basic", "a", t): f"v{t}" for i in range(200) for t in (1, 2)}
-    muts = [{"batch_id": b, "op": "put", "row_key": "r100", "family": f, "qualifier": "a", "ts": b + 2, "value": "new", "seq": 2 * b + (f == "archive")}
+    muts = [{"batch_id": b, "op": "put", "row_key": "r100", "family": f, "qualifier": "a", "ts": b + 2, "value": "new", "seq": 2 * b - 1 + (f == "archive")}
             for b in (1, 2) for f in ("basic", "archive")]
     cells, queue, state = cells_df(spark, base), mutations_df(spark, muts), str(tmp_path / "state")
     apply_mutation_queue(spark, cells, queue, state, through_batch=1)
     before = current_version(spark, f"{state}/cells").folders
     # What a run leaves that stopped before its table was complete.
-    spark.read.parquet(f"{state}/rejected").withColumn("batch_id", F.lit(2)).withColumn("seq", F.lit(5).cast("long")).write.mode("append").parquet(f"{state}/rejected")
+    spark.read.parquet(f"{state}/rejected").withColumn("batch_id", F.lit(2)).withColumn("seq", F.lit(4).cast("long")).write.mode("append").parquet(f"{state}/rejected")
     after = apply_mutation_queue(spark, cells, queue, state)
     assert sum(a != b for a, b in zip(before, current_version(spark, f"{state}/cells").folders)) == 1
     assert as_dict(after) == model_apply(base, muts)
-    assert sorted((r.batch_id, r.seq) for r in rejected_mutations(spark, state).collect()) == [(1, 3), (2, 5)]
+    assert sorted((r.batch_id, r.seq) for r in rejected_mutations(spark, state).collect()) == [(1, 2), (2, 4)]
 
 
 def test_rows_without_requested_cells_can_be_kept(spark):
