@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from wayfarer.llm.components import connected_components
@@ -19,7 +20,7 @@ from wayfarer.llm.line_chunks import drop_repeated_passages, remove_repeated_pas
 from wayfarer.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from wayfarer.llm.packing import TokenIds, hilbert_key, pack_documents
 from wayfarer.llm.pieces import read_pieces, vocabulary_file
-from wayfarer.llm.sentence_pieces import Encoder, decode_texts, encode_texts
+from wayfarer.llm.sentence_pieces import Encoder, decode_texts, encode_texts, split_pieces
 from wayfarer.llm.suffix_tree import score_texts
 from wayfarer.llm.toxicity import BLOCK, drop_toxic, fit_index, nearest, score_toxicity, weights
 
@@ -150,6 +151,18 @@ def test_pieces_are_restored_and_streamed_alike(spark):
         assert not text or list(encoder.stream_ids([" ", text])) == rows[i].ids
 
 
+def test_piece_ids_equal_those_of_the_library():
+    signs = [*"aaabcdeeesthT   \n\t.,0123", "日", "本", "🙂", "é", "の", "ing", "the", "  ", "ст"]
+    rng = np.random.default_rng(1)
+    texts = [*(t or "" for t in ODD), "a" * 3000, " " * 700, "日本語" * 300, "a<s>b", *("".join(rng.choice(signs, rng.integers(0, 60))) for _ in range(3000))]
+    model = vocabulary_file("piece_bpe_32k.model")
+    encoder, library = Encoder(model), SentencePieceProcessor(model_proto=model)
+    ids, offsets = encoder.known(split_pieces(pa.array(texts)))
+    want = library.encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == want
+    assert all(list(encoder.stream_ids([" ", *t])) == ids for t, ids in zip(texts[:500], want) if t)
+
+
 def test_fingerprints_follow_the_edit(spark):
     texts = [*ODD, *(prose(i, 400) for i in range(10))]
     rows = {r.doc_id: r for r in compare_with_edits(documents(spark, texts)).collect()}
