@@ -28,6 +28,19 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(table.where("false"), table.where("false")).collect() == []
 
 
+def test_vectors_of_very_different_lengths(spark):
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(400, 6)) * np.where(np.arange(400) < 10, 1e39, 1.0)[:, None]
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, table.where("vec_id % 20 = 0"), k=20, shard=100).collect()
+    hits = 0
+    for query in range(0, 400, 20):
+        product = (points * points[query]).sum(axis=1)
+        product[query] = -np.inf
+        hits += len(set(np.lexsort((np.arange(400), -product))[:20].tolist()) & {r.vec_id for r in found if r.query_id == query})
+    assert hits >= 0.95 * 400
+
+
 def test_canonical_urls(spark):
     pairs = {"HTTP://User@Example.COM:80#top": "http://example.com/", "https://a.b.:443/X?y=1#z": "https://a.b/X?y=1",
              "https://a.b:8443/": "https://a.b:8443/", " not an address ": "not an address", None: None}

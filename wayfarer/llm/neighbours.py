@@ -1,9 +1,9 @@
 """Approximate nearest neighbours: one hierarchical navigable small-world graph per shard.
 
-Vectors are dealt into shards of a bounded size. Each shard's graph is built in one task and stored in flat
+Vectors of about the same length are dealt into shards of a bounded size. Each shard's graph is built in one task and stored in flat
 arrays: the vectors, and for every layer the numbers of each vector's neighbours. A search walks down
 the layers to the best entry point and keeps the best vectors found on the lowest layer while it follows their
-neighbours. Blocks of queries are searched in every shard, and the shards' results are merged.
+neighbours. Blocks of as many queries as a shard has vectors are searched in every shard, and the shards' results are merged.
 
 Equal vectors are indexed once, with their smallest ids, so that thousands of copies don't clog the graph.
 For the largest inner product, every vector gets one more coordinate that makes all of them equally long; the
@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from wayfarer.llm.components import settled
 
 #: Vectors of a shard, about; neighbours of a vector on each layer (twice as many on the lowest);
-#: vectors kept while building and while searching; queries searched at once.
+#: vectors kept while building and while searching; queries searched side by side.
 SHARD, LINKS, BUILD, SEARCH, QUERIES = 8192, 16, 64, 96, 512
+#: Vectors of one shard differ in length by less than 2 to this power, so that single precision tells them apart.
+RANGE = 20
 
 
 class Graph(NamedTuple):
@@ -38,7 +40,8 @@ class Graph(NamedTuple):
 
 def lifted(vectors: np.ndarray) -> np.ndarray:
     """Vectors scaled by the longest one, with a coordinate that makes each as long as that."""
-    vectors = vectors.astype(np.float32)
+    # The largest number comes first, as squares of very large ones would overflow.
+    vectors = (vectors / (np.abs(vectors).max(initial=0) or 1)).astype(np.float32)
     vectors = vectors / max(np.sqrt((vectors ** 2).sum(axis=1)).max(initial=0), 1e-30)
     return np.column_stack([vectors, np.sqrt(np.maximum(0, 1 - (vectors ** 2).sum(axis=1)))]).astype(np.float32)
 
@@ -150,7 +153,8 @@ def build_graph(vectors: np.ndarray, seed: int = 1, links: int = LINKS, keep: in
 def search_graph(graph: Graph, queries: np.ndarray, keep: int = SEARCH) -> np.ndarray:
     """Numbers of the points found for each query, best first; the number of points stands for none."""
     n = len(graph.points)
-    length = np.maximum(np.sqrt((queries ** 2).sum(axis=1, keepdims=True)), 1e-30)
+    queries = queries / np.abs(queries).max(axis=1, keepdims=True)
+    length = np.sqrt((queries ** 2).sum(axis=1, keepdims=True))
     # A query has 0 in the added coordinate, so products keep the order of the original ones.
     queries = np.column_stack([queries / length, np.zeros(len(queries))]).astype(np.float32)
     entry = None
@@ -169,6 +173,19 @@ def _pack(array: np.ndarray) -> bytes:
     return np.ascontiguousarray(array).tobytes()
 
 
+def _dealt(distinct: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """The vectors with the number of their shard, and how many shards there are."""
+    largest = F.array_max(F.transform("embedding", F.abs))
+    ranged = distinct.withColumn("range", F.floor((F.log2(largest) + RANGE / 2) / RANGE))
+    # Doubles span about a hundred ranges.
+    shards = {r["range"]: -(-r["count"] // size) for r in ranged.groupBy("range").count().collect()}
+    number, before = F.lit(0), 0
+    for span, own in sorted(shards.items()):
+        number = F.when(F.col("range") == span, before + F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(own))).otherwise(number)
+        before += own
+    return ranged.select(number.cast("int").alias("shard"), "ids", "embedding"), before
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, shard: int = SHARD, keep: int = SEARCH) -> DataFrame:
     """The vectors with the largest inner product with each query.
 
@@ -186,8 +203,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, shard:
     order = Window.partitionBy("embedding").orderBy("vec_id")
     few = clean(vectors).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k + 1)
     distinct = settled(few.groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")))
-    shards = max(1, -(-distinct.count() // shard))
-    dealt = distinct.select(F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(shards)).cast("int").alias("shard"), "ids", "embedding")
+    dealt, shards = _dealt(distinct, shard)
 
     def build(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("ids", key=lambda s: s.str[0])
@@ -195,35 +211,38 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, shard:
         graph = build_graph(values)
         sizes = frame["ids"].str.len().to_numpy()
         return pd.DataFrame({"shard": frame["shard"].iloc[:1], "size": len(values), "vectors": _pack(values), "ids": _pack(np.concatenate(frame["ids"].to_numpy()).astype(np.int64)), "sizes": _pack(sizes),
-                             "members": [[_pack(m) for m in graph.members]], "links": [[_pack(x) for x in graph.links]]})
+                             "members": [[_pack(m.astype(np.int32)) for m in graph.members]], "links": [[_pack(x.astype(np.int32)) for x in graph.links]]})
 
     graphs = settled(dealt.groupBy("shard").applyInPandas(
         build, "shard int, size int, vectors binary, ids binary, sizes binary, members array<binary>, links array<binary>"))
     asked = clean(queries)
-    blocks = max(1, -(-asked.count() // QUERIES))
+    blocks = max(1, -(-asked.count() // shard))
     grouped = asked.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-    tasks = grouped.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(graphs, "shard")
+    tasks = grouped.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(max(shards, 1) - 1)))).join(graphs, "shard")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
+        for batch in (whole.slice(i, 1) for whole in batches for i in range(whole.num_rows)):
+            row = batch.drop_columns(["queries"]).to_pylist()[0]
             values = np.frombuffer(row["vectors"]).reshape(row["size"], -1)
-            members = [np.frombuffer(m, np.int64) for m in row["members"]]
-            links = [np.frombuffer(x, np.int64).reshape(len(m) + 1, -1) for x, m in zip(row["links"], members)]
+            members = [np.frombuffer(m, np.int32) for m in row["members"]]
+            links = [np.frombuffer(x, np.int32).reshape(len(m) + 1, -1) for x, m in zip(row["links"], members)]
             ids, bounds = np.frombuffer(row["ids"], np.int64), np.concatenate([[0], np.cumsum(np.frombuffer(row["sizes"], np.int64))])
-            query_ids, points = np.array([q["vec_id"] for q in row["queries"]]), np.array([q["embedding"] for q in row["queries"]])
-            found = search_graph(Graph(lifted(values), members, links), points, max(keep, 2 * k))
-            out = []
-            for query, point, near in zip(query_ids, points, found):
-                near = near[near < len(values)]
-                product = (values[near] * point).sum(axis=1)
-                size = bounds[near + 1] - bounds[near]
-                own = np.concatenate([ids[bounds[i]:bounds[i + 1]] for i in near])
-                scores = np.repeat(product, size)
-                scores, own = scores[own != query], own[own != query]
-                best = np.lexsort((own, -scores))[:k]
-                out.append((np.full(len(best), query), own[best], scores[best]))
-            columns = [np.concatenate(c) for c in zip(*out)]
-            yield pa.record_batch(columns, names=["query_id", "vec_id", "score"])
+            graph = Graph(lifted(values), members, links)
+            query_ids, points = batch.column("queries").flatten().flatten()
+            query_ids, points = query_ids.to_numpy(), points.flatten().to_numpy().reshape(len(query_ids), -1)
+            for at in range(0, len(query_ids), QUERIES):
+                out = []
+                found = search_graph(graph, points[at:at + QUERIES], max(keep, 2 * k))
+                for query, point, near in zip(query_ids[at:at + QUERIES], points[at:at + QUERIES], found):
+                    near = near[near < len(values)]
+                    product = (values[near] * point).sum(axis=1)
+                    size = bounds[near + 1] - bounds[near]
+                    own = np.concatenate([ids[bounds[i]:bounds[i + 1]] for i in near])
+                    scores = np.repeat(product, size)
+                    scores, own = scores[own != query], own[own != query]
+                    best = np.lexsort((own, -scores))[:k]
+                    out.append((np.full(len(best), query), own[best], scores[best]))
+                yield pa.record_batch([np.concatenate(c) for c in zip(*out)], names=["query_id", "vec_id", "score"])
 
     found = tasks.repartition("block", "shard").select("queries", "size", "vectors", "ids", "sizes", "members", "links").mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
