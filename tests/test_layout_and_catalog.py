@@ -20,15 +20,23 @@ def test_assign_ranges_golden(spark):
     assert got == {"a": 0, "g": 1, "p": 2, "z": 2}
 
 
-def test_compute_splits_matches_sorted_positions(spark):
+@pytest.mark.parametrize("few", [20_000, 5])
+def test_compute_splits_matches_sorted_positions(spark, few):
     random.seed(7)
-    keys = [f"k{random.randint(0, 5000):05d}" for _ in range(3000)] + ["Z", "a", "é", "ÿ"]
-    got = [r.split_key for r in layout.compute_splits(keys_df(spark, keys), 8).orderBy("split_no").collect()]
+    keys = [f"k{random.randint(0, 5000):05d}" for _ in range(3000)] + ["Z", "a", "é", "ÿ", None]
+    got = [r.split_key for r in layout.compute_splits(keys_df(spark, keys), 8, few=few).orderBy("split_no").collect()]
+    keys.remove(None)
     distinct = sorted(set(keys), key=lambda k: k.encode())
     want = sorted({distinct[(i * len(distinct)) // 8] for i in range(1, 8)}, key=lambda k: k.encode())
     assert got == want
 
 
+def test_compute_splits_of_few_keys(spark):
+    assert layout.compute_splits(keys_df(spark, ["a"]).where("false"), 8).collect() == []
+    assert layout.compute_splits(keys_df(spark, ["a", "b"]), 1).collect() == []
+    assert [tuple(r) for r in layout.compute_splits(keys_df(spark, ["b", "a", "b"]), 8).orderBy("split_no").collect()] == [(1, "a"), (2, "b")]
+
+
 def test_approx_split_keys_balance(spark):
     keys = [f"user{i:06d}" for i in range(20000)]
     splits = [r.split_key for r in layout.approx_split_keys(keys_df(spark, keys), 8, sample_per_range=200)

@@ -14,6 +14,9 @@ No step moves all rows into one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,8 @@ from pyspark.sql import functions as F
 from wayfarer.session import checkpoint_root
 
 LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
+#: Keys that one task sorts to pick split keys from, and places at which a turn of counting cuts the spans of keys.
+FEW_KEYS, CUTS = 20_000, 256
 
 
 def _partitions(spark: SparkSession) -> int:
@@ -53,16 +58,6 @@ def with_global_position(df: DataFrame, order: Sequence[Column], partitions: int
     return numbered.withColumn(pos_col, (F.get(starts, part.cast("int")) + local).cast("long")).drop("_rid")
 
 
-def _split_rows(spark: SparkSession, keys: DataFrame, key_col: str, ranges: int) -> DataFrame:
-    ordered = with_global_position(keys, [F.col(key_col)], pos_col="_pos")
-    total = ordered.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
-    targets = sorted({(i * total) // ranges for i in range(1, ranges)}) if total else []
-    if not targets:
-        return spark.createDataFrame([], "split_no int, split_key string")
-    picked = ordered.where(F.col("_pos").isin(targets)).select(F.col(key_col).alias("split_key")).distinct()
-    return number_splits(picked)
-
-
 def number_splits(splits: DataFrame) -> DataFrame:
     """Number a small set of split keys 1..k in ascending order."""
     keyed = splits.groupBy().agg(F.array_sort(F.collect_set("split_key")).alias("keys"))
@@ -70,13 +65,67 @@ def number_splits(splits: DataFrame) -> DataFrame:
         (F.col("i") + 1).cast("int").alias("split_no"), "split_key")
 
 
-def compute_splits(keys: DataFrame, ranges: int, key_col: str = "row_key") -> DataFrame:
+class Span(NamedTuple):
+    """Keys from ``low`` (null: from the first) to before ``high`` (null: to the last), and how many there are before and in it."""
+
+    low: str | None
+    high: str | None
+    before: int
+    size: int
+
+    def holds(self, key: Column) -> Column:
+        from_low = F.lit(True) if self.low is None else key >= F.lit(self.low)
+        return from_low if self.high is None else from_low & (key < F.lit(self.high))
+
+
+def _narrowed(keys: DataFrame, spans: list[Span], places: list[int], turn: int) -> list[Span]:
+    """The parts of the spans that hold one of the places, cut at a random sample of the spans' keys."""
+    key, cuts = F.col("key"), max(4, CUTS // len(spans))
+    uniform = F.pmod(F.xxhash64(F.lit(turn), key), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    sampled = reduce(or_, [span.holds(key) & (uniform < cuts / span.size) for span in spans])
+    edges = {r["key"] for r in keys.where(sampled).distinct().collect()}
+    edges = sorted(edges | {e for span in spans for e in (span.low, span.high) if e is not None})
+    distinct = keys.where(reduce(or_, [span.holds(key) for span in spans])).distinct()
+    counts = {r["part"]: r["count"] for r in distinct.groupBy(range_number(key, edges).alias("part")).count().collect()}
+    found = []
+    for span in spans:
+        before = span.before
+        first = 0 if span.low is None else edges.index(span.low) + 1
+        last = len(edges) if span.high is None else edges.index(span.high)
+        for part in range(first, last + 1):
+            size = counts.get(part, 0)
+            if any(before <= place < before + size for place in places):
+                found.append(Span(edges[part - 1] if part else None, edges[part] if part < len(edges) else None, before, size))
+            before += size
+    return found
+
+
+def compute_splits(keys: DataFrame, ranges: int, key_col: str = "row_key", few: int = FEW_KEYS) -> DataFrame:
     """The exact keys ``K[floor(i * N / ranges)]``, i = 1..ranges-1, over the distinct sorted keys.
 
-    Repeated splits (few keys) are kept once.
+    Repeated splits (few keys) are kept once. Nothing is sorted or stored as a whole: the keys are counted
+    in ever narrower spans around the wanted places, until each span has at most ``few`` keys to sort. Only
+    counts and a few hundred sampled keys a turn reach the driver.
     """
-    distinct = keys.select(key_col).where(F.col(key_col).isNotNull()).distinct()
-    return _split_rows(keys.sparkSession, distinct, key_col, ranges)
+    present = keys.select(F.col(key_col).alias("key")).where("key IS NOT NULL")
+    total = present.distinct().count()
+    places = sorted({i * total // ranges for i in range(1, ranges)}) if total else []
+    wide, narrow, turn = [Span(None, None, 0, total)] if places else [], [], 0
+    while wide:
+        narrow += [span for span in wide if span.size <= few]
+        wide = [span for span in wide if span.size > few]
+        if wide:
+            wide, turn = _narrowed(present, wide, places, turn + 1), turn + 1
+    picked = keys.select(F.col(key_col).alias("split_key")).where("false")
+    if narrow:
+        number, wanted = F.lit(None).cast("int"), []
+        for i, span in enumerate(narrow):
+            number = F.when(span.holds(F.col("key")), i).otherwise(number)
+            wanted.append(F.array(*[F.lit(place - span.before) for place in places if span.before <= place < span.before + span.size]))
+        sorted_keys = present.select(number.alias("span"), "key").where("span IS NOT NULL").groupBy("span").agg(F.array_sort(F.collect_set("key")).alias("keys"))
+        own = F.get(F.array(*wanted), F.col("span"))
+        picked = sorted_keys.select(F.explode(F.transform(own, lambda i: F.get("keys", i))).alias("split_key"))
+    return number_splits(picked)
 
 
 def approx_split_keys(keys: DataFrame, ranges: int, key_col: str = "row_key",
