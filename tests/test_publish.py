@@ -32,6 +32,16 @@ def test_rerun_and_users_without_new_routes(spark, tmp_path):
     spark.sql("DROP TABLE publish_test")
 
 
+def test_best_routes_start_from_the_last_run(spark, tmp_path):
+    cells = spark.createDataFrame([("old", "basic", "dep", 5, "CAN"), ("old", "basic", "rate", 5, "0.25")], SCHEMAS["profile_cells"])
+    first = publish.run_best_routes(spark, searches(spark, ["u1"]), cells, DAY, 10, str(tmp_path / "1")).collect()
+    last = spark.read.parquet(str(tmp_path / "1"))
+    then = publish.run_best_routes(spark, searches(spark, ["u2"]), last, DAY, 11, str(tmp_path / "2")).collect()
+    kept = {r.userid: tuple(r)[1:6] for r in then if not r.updated}
+    assert kept == {r.userid: tuple(r)[1:6] for r in first} and kept["old"] == ("CAN", None, None, None, 0.25)
+    assert {r.userid for r in then if r.updated} == {"u2"}
+
+
 def test_merge_best_routes(spark):
     # Stored cells made up for this test: a null cabin as text, an impossible date, a rate that is no number.
     rows = [("u1", "dep", "CAN"), ("u1", "cabin", "F"), ("u2", "dep", "XIY"), ("u2", "cabin", "null"), ("u2", "depdate", "2026-02-30"),

@@ -18,6 +18,7 @@ from collections.abc import Callable, Mapping
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 from pyspark.sql.utils import AnalysisException
 
 from wayfarer.functions import binary
@@ -113,10 +114,17 @@ def train_publish_profiles(spark: SparkSession, searches: DataFrame, cells: Data
 
 
 def stored_best_routes(cells: DataFrame) -> DataFrame:
-    """Each stored user's newest best-route fields, typed; what isn't a date or a finite number is null."""
+    """Each stored user's newest best-route fields, typed; what isn't a date or a finite number is null.
+
+    Reads text cells, or those in storage bytes that :func:`best_route_cells` makes.
+    """
     fields = ["dep", "arr", "depdate", "cabin", "rate"]
     wide = read_wide(cells.where((F.col("family") == "basic") & F.col("qualifier").isin(fields)), "basic", fields)
-    rate = parse_rate(F.col("rate"))
+    if isinstance(cells.schema["value"].dataType, BinaryType):
+        rate = binary.decode_double(F.col("rate"))
+        wide = wide.withColumns({c: binary.decode_string(F.col(c)) for c in fields if c != "rate"})
+    else:
+        rate = parse_rate(F.col("rate"))
     return wide.select(F.col("row_key").alias("userid"), "dep", "arr", parse_day(F.col("depdate")).alias("depdate"),
                        F.when(F.col("cabin") != "null", F.col("cabin")).alias("cabin"),
                        F.when(F.abs(rate) < F.lit(float("inf")), rate).alias("rate"))
@@ -133,7 +141,10 @@ def merge_best_routes(new_routes: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def run_best_routes(spark: SparkSession, searches: DataFrame, cells: DataFrame, as_of, version: int, path: str) -> DataFrame:
-    """Daily entry point: merge the best routes of ``as_of`` and write them as cells, the rate as an 8-byte double, to the new folder ``path``."""
+    """Daily entry point: merge the best routes of ``as_of`` and write them as cells, the rate as an 8-byte double, to the new folder ``path``.
+
+    The next day's run takes that table as its ``cells``.
+    """
     merged = merge_best_routes(best_route(searches, as_of), cells).persist(StorageLevel.MEMORY_AND_DISK)
     rows = merged.withColumn("depdate", day_text(F.col("depdate")))
     best_route_cells(rows, version).orderBy(*storage_order()).write.parquet(path)
