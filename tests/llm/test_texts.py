@@ -17,7 +17,7 @@ from wayfarer.llm.components import connected_components
 from wayfarer.llm.fingerprints import compare_with_edits
 from wayfarer.llm.language_id import keep_known_languages, piece_table, predict_languages, word_scores
 from wayfarer.llm.line_chunks import drop_repeated_passages, remove_repeated_passages
-from wayfarer.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from wayfarer.llm.near_duplicates import HASHES, _band_links, drop_near_duplicates, estimate, near_duplicates
 from wayfarer.llm.packing import TokenIds, hilbert_key, pack_documents
 from wayfarer.llm.pieces import read_pieces, vocabulary_file
 from wayfarer.llm.sentence_pieces import Encoder, decode_texts, encode_texts, split_pieces
@@ -101,6 +101,28 @@ def test_near_duplicates_equal_all_pairs(spark, block):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {i: (len(sets[i]), g, g == i) for i, g in enumerate(group)}
 
 
+def test_no_link_within_a_band_is_lost_between_blocks():
+    rng = np.random.default_rng(3)
+    slots, family = rng.integers(0, 16, (3, HASHES)), [0, 1, 2]
+    for _ in range(300):
+        # Each text differs from an earlier one in some slots, so that chains lead far away.
+        parent, changed = rng.integers(0, len(slots)), rng.integers(0, HASHES, rng.integers(1, 45))
+        new = slots[parent].copy()
+        new[changed] = rng.integers(0, 16, len(changed))
+        slots, family = np.vstack([slots, new]), [*family, family[parent]]
+    order = rng.permutation(len(slots))
+    slots, family = slots[order], np.array(family)[order]
+    bits = np.bitwise_or.reduce(slots.astype(np.uint64).reshape(len(slots), -1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4)), axis=2)
+    rows = pa.record_batch({"band": np.full(len(bits), 5), "id": np.arange(len(bits)), "bits": pa.array([x.tobytes() for x in bits], pa.binary())})
+    for block in (2, 7, 4096):
+        group = np.arange(len(bits))
+        for links in _band_links(0.75, block)(iter([rows])):
+            for a, b in zip(links["a"].to_numpy(), links["b"].to_numpy()):
+                group[group == group[b]] = group[a]
+        assert all((group[i] == group[estimate(bits[i], bits) >= 0.75]).all() for i in range(len(bits)))
+        assert all(len(set(family[group == g])) == 1 for g in set(group))
+
+
 def test_languages_are_told_apart(spark):
     sounds = {"xa": ["sch", "ung", "ein", "ver"], "xb": ["ción", "que", "los", "ado"]}
     rng = np.random.default_rng(5)

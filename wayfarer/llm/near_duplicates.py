@@ -94,17 +94,15 @@ def _sketches(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return sketch
 
 
-def spread(n: int, near: Callable[[int, np.ndarray], np.ndarray], known: int = 0) -> tuple[list[tuple[int, np.ndarray]], list[int]]:
+def spread(n: int, near: Callable[[int, np.ndarray], np.ndarray], known: int = 0) -> list[tuple[int, np.ndarray]]:
     """Links that connect n items as all their pairwise links would, found without comparing linked ones again.
 
     ``near(i, others)`` marks which of the others are linked to i. The first ``known``
-    items are taken as compared with each other. Returns the links as (i, linked items)
-    and items that together reach all: those that found others, and those alone.
+    items are taken as compared with each other. Returns the links as (i, linked items).
     """
-    left, links, centres = np.arange(n), [], []
+    left, links = np.arange(n), []
     while len(left):
-        start, left = left[0], left[1:]
-        front, found = [start], False
+        front, left = [left[0]], left[1:]
         while front and len(left):
             at = front.pop()
             # Known items were compared with each other before.
@@ -112,31 +110,39 @@ def spread(n: int, near: Callable[[int, np.ndarray], np.ndarray], known: int = 0
             hit = rest[near(at, rest)] if len(rest) else rest
             if len(hit):
                 links.append((at, hit))
-                centres.append(at)
                 front.extend(hit.tolist())
                 left = np.setdiff1d(left, hit, assume_unique=True)
-                found = True
-        if not found:
-            centres.append(start)
-    return links, centres
+    return links
+
+
+def centres(bits: np.ndarray, least: float) -> np.ndarray:
+    """Texts of which every other one is estimated to be at least this similar to one."""
+    left, found = np.arange(len(bits)), []
+    while len(left):
+        found.append(left[0])
+        left = left[1:][estimate(bits[left[0]], bits[left[1:]]) < least]
+    return np.array(found, np.int64)
 
 
 def _groups(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(np.any(keys[1:] != keys[:-1], axis=1)) + 1, [len(keys)]])
 
 
-def _band_links(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _band_links(least: float, block: int = BAND_BLOCK) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links within bands; the rows come sorted by band.
 
-    A band with many texts passes in blocks. From each block only the texts that
-    reach all others stay to be compared with the next one.
+    A band with many texts passes in blocks, and only centres of those seen stay to be compared with the next ones. The
+    number of unequal slots obeys the triangle inequality: a text that is near to one that didn't stay is at
+    most twice as far from that one's centre. So centres link at twice the distance, and no link between blocks is lost. What
+    is linked too much, the comparison of full sets takes apart.
     """
+    across = 2 * least - 1
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_band, kept_ids, kept_bits = None, np.zeros(0, np.int64), np.zeros((0, HASHES * BITS // 64), np.uint64)
         for batch in batches:
-            for at in range(0, batch.num_rows, BAND_BLOCK):
-                part = batch.slice(at, BAND_BLOCK)
+            for at in range(0, batch.num_rows, block):
+                part = batch.slice(at, block)
                 band, ids = part.column(0).to_numpy(), part.column(1).to_numpy()
                 bits = np.frombuffer(b"".join(part.column(2).to_pylist()), np.uint64).reshape(len(ids), -1)
                 edges = _groups(band[:, None])
@@ -154,12 +160,13 @@ def _band_links(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                     known = len(kept_ids) if band[lo] == open_band else 0
                     own_ids = np.concatenate([kept_ids[:known], ids[lo:hi]])
                     own_bits = np.concatenate([kept_bits[:known], bits[lo:hi]])
-                    links, centres = spread(len(own_ids), lambda i, rest: estimate(own_bits[i], own_bits[rest]) >= least, known)
-                    for i, hit in links:
+                    near = lambda i, rest: estimate(own_bits[i], own_bits[rest]) >= np.where((i < known) | (rest < known), across, least)
+                    for i, hit in spread(len(own_ids), near, known):
                         a.append(np.full(len(hit), own_ids[i]))
                         b.append(own_ids[hit])
                     if hi == len(band):
-                        open_band, kept_ids, kept_bits = band[lo], own_ids[centres], own_bits[centres]
+                        stay = centres(own_bits, least)
+                        open_band, kept_ids, kept_bits = band[lo], own_ids[stay], own_bits[stay]
                 yield pa.record_batch({"a": np.concatenate(a).astype(np.int64), "b": np.concatenate(b).astype(np.int64)})
 
     return link
@@ -203,7 +210,7 @@ def exact_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[
         out[fits] = 100 * both >= percent * (size[i] + size[picked] - both)
         return out
 
-    links, _ = spread(len(ids), near)
+    links = spread(len(ids), near)
     none = [np.zeros(0, np.int64)]
     return (np.concatenate([np.full(len(hit), ids[i]) for i, hit in links] or none),
             np.concatenate([ids[hit] for _, hit in links] or none))
