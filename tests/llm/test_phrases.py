@@ -44,6 +44,14 @@ def test_phrases_equal_plain_counts(spark, least, longest, parts):
     assert len(got) == len(set(got)) and set(got) == plain_phrases(rows, least, longest, 40, 50)
 
 
+def test_words_that_are_names_of_languages(spark):
+    rows = [(i, text, lang, 1, 2, 3) for i, (text, lang) in enumerate([
+        *[("en de en", "de")] * 12, *[("de en", "en")] * 15, *[("und de", None)] * 11, *[("de und", "de")] * 14, *[("en und", "und")] * 10])]
+    found = find_phrases(spark.createDataFrame(rows, SCHEMA).coalesce(1), 10, 3, top=40)
+    got = {tuple(r) for r in found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score").collect()}
+    assert got == plain_phrases(rows, 10, 3, 40, 50)
+
+
 def test_no_texts(spark):
     assert find_phrases(spark.createDataFrame([], SCHEMA)).collect() == []
     assert find_phrases(spark.createDataFrame([(1, None, None, 1, 2, 3)], SCHEMA)).collect() == []

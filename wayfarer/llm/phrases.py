@@ -41,7 +41,8 @@ class _Phrases(NamedTuple):
 def _phrases(texts: pa.Array, lang: pa.Array, longest: int) -> _Phrases:
     """All phrases of up to ``longest`` words. ``words`` has the number of words of each row."""
     names = lang.dictionary_encode()
-    languages = np.array([hash_text(x) for x in names.dictionary.to_pylist()], np.uint64)[names.indices.to_numpy()]
+    # Mixed once more, or the word "en" in "de" would have the key of the word "de" in "en".
+    languages = mix(np.array([hash_text(x) for x in names.dictionary.to_pylist()], np.uint64))[names.indices.to_numpy()]
     words = split_words(texts, gaps=_GAPS)
     row = words.row
     # Words of one piece have no break between them.
