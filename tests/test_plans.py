@@ -39,3 +39,8 @@ def test_profile_scan_is_pruned_and_filtered(spark, root):
 
 def test_responses_cut_each_ranking_before_its_shuffle(spark, root):
     assert plan(queries.user_responses(spark, root)).count("WindowGroupLimit") >= 2
+
+
+def test_chances_of_new_routes_are_not_shuffled(spark, root):
+    # Searches meet once by user and route, to add up the scores, and once by user. A row for each user and reachable route would need more.
+    assert plan(queries.suggest_new_routes(spark, root)).count("Exchange hashpartitioning(userid") == 2

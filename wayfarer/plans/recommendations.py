@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -14,11 +18,12 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.codes import normalize_code
 from wayfarer.functions.dates import as_date, utc_day
-from wayfarer.operators.ranking import rank_routes
 from wayfarer.plans.profiles import ANONYMOUS_USER, AS_OF, DECAY, LOOKBACK_DAYS, decayed_scores
 from wayfarer.plans.tickets import sold_tickets
 
 ROUTE = ["dep", "arr"]
+#: Chances that a task works out together (16 MB).
+CHANCES = 2_000_000
 
 
 # --- routes of similar users -------------------------------------------------------
@@ -28,20 +33,51 @@ def suggest_new_routes(searches: DataFrame, routes: DataFrame, as_of=AS_OF, top:
 
     The ``chance`` of a route is that of a walk: from the user to one of their routes (by score), on to any user who has it, and to
     any route of that user. Only listed routes count, of which there are few. So the last two steps are summed up first, for each
-    pair of routes, and no user meets another one.
+    pair of routes, and no user meets another one. Every task then gets these sums as a matrix and needs nothing but a user's own
+    routes to find the chances of all others, so only the best ones are ever written down as rows.
     """
-    listed = routes.select(normalize_code("scode").alias("dep"), normalize_code("ecode").alias("arr")).distinct()
-    scores = decayed_scores(searches, as_of).join(listed, ROUTE).select("userid", F.struct(*ROUTE).alias("route"), "score")
-    users = scores.groupBy("route").agg(F.count("*").alias("users"))
-    own = scores.groupBy("userid").agg(F.collect_set("route").alias("routes"), F.sum("score").alias("total"))
-
-    steps = own.select(F.explode("routes").alias("route"), "routes").select("route", F.explode("routes").alias("to"), (1 / F.size("routes")).alias("share"))
-    steps = steps.groupBy("route", "to").agg(F.sum("share").alias("share")).join(users, "route").select("route", "to", (F.col("share") / F.col("users")).alias("share"))
-
-    begin = scores.join(own.select("userid", "total"), "userid").select("userid", "route", (F.col("score") / F.col("total")).alias("p"))
-    reached = begin.join(steps, "route").groupBy("userid", F.col("to").alias("route")).agg(F.round(F.sum(F.col("p") * F.col("share")), 9).alias("rate"))
-    new = reached.join(scores, ["userid", "route"], "left_anti").select("userid", "route.dep", "route.arr", "rate")
-    return rank_routes(new, ["userid"], top=top).select("userid", *ROUTE, F.col("rate").alias("chance"), F.col("rank").cast("int"))
+    spark = searches.sparkSession
+    listed = routes.select(normalize_code("scode").alias("dep"), normalize_code("ecode").alias("arr")).dropna().distinct().orderBy(*ROUTE).toArrow()
+    numbers = spark.createDataFrame(listed.append_column("route", pa.array(range(len(listed)), pa.int32())))
+    scores = decayed_scores(searches, as_of).join(numbers, ROUTE).select("userid", F.struct("route", "score").alias("own"))
+    own = scores.groupBy("userid").agg(F.collect_list("own").alias("own")).select("userid", "own.route", "own.score")
+
+    pairs = own.select(F.explode("route").alias("from"), "route").select("from", F.explode("route").alias("to"), (1 / F.size("route")).alias("share"))
+    pairs = pairs.groupBy("from", "to").agg(F.sum("share").alias("share")).toArrow()
+    steps = np.zeros((len(listed), len(listed)))
+    steps[pairs["from"].to_numpy(), pairs["to"].to_numpy()] = pairs["share"].to_numpy()
+    # The shares of a user add up to 1, so those of a route add up to the number of its users.
+    steps /= np.maximum(steps.sum(axis=1, keepdims=True), 1)
+    known = spark.sparkContext.broadcast((listed, steps))
+
+    def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed, steps = known.value
+        together = max(1, CHANCES // max(1, len(listed)))
+        for batch in batches:
+            for at in range(0, len(batch), together):
+                users = batch.slice(at, together)
+                user, route, chance = _best_new_routes(users["route"], users["score"], steps, top)
+                rank = np.arange(len(user)) - np.searchsorted(user, user) + 1
+                yield from pa.table({
+                    "userid": users["userid"].take(pa.array(user)), **{c: listed[c].take(pa.array(route)) for c in ROUTE},
+                    "chance": chance, "rank": rank.astype(np.int32)}).combine_chunks().to_batches()
+
+    return own.mapInArrow(suggest, "userid string, dep string, arr string, chance double, rank int")
+
+
+def _best_new_routes(routes: pa.ListArray, scores: pa.ListArray, steps: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``top`` routes of each user by chance, then number, without their own: user, route and chance, rounded to 9 decimals."""
+    n = len(steps)
+    mine = np.zeros((len(routes), n))
+    mine[pc.list_parent_indices(routes).to_numpy(), routes.flatten().to_numpy()] = scores.flatten().to_numpy()
+    chance = mine / mine.sum(axis=1, keepdims=True) @ steps
+    # One whole number holds the rounded chance and, for ties, how early the route comes.
+    place = np.floor(chance * 1e9 + 0.5).astype(np.int64) * n + np.arange(n)[::-1]
+    place[(mine > 0) | (chance <= 0)] = -1
+    best = -np.sort(-place, axis=1)[:, :top]
+    user, column = np.nonzero(best >= 0)
+    rounded, early = np.divmod(best[user, column], n)
+    return user, n - 1 - early, rounded / 1e9
 
 
 # --- searches that lead to a purchase ----------------------------------------------
