@@ -5,6 +5,7 @@ import os
 import pytest
 
 from wayfarer import queries
+from wayfarer.plans import publish
 
 PURE = ["route_profiles", "pack_routes", "today_routes", "blended_routes", "user_responses", "evaluate_predictions",
         "backtest_hit_rates", "read_columns", "read_families", "read_raw", "scan_filtered", "scan_versions",
@@ -44,3 +45,16 @@ def test_responses_cut_each_ranking_before_its_shuffle(spark, root):
 def test_chances_of_new_routes_are_not_shuffled(spark, root):
     # Searches meet once by user and route, to add up the scores, and once by user. A row for each user and reachable route would need more.
     assert plan(queries.suggest_new_routes(spark, root)).count("Exchange hashpartitioning(userid") == 2
+
+
+def test_ageing_sorts_only_cells_in_the_merge(spark, root, monkeypatch):
+    sources = []
+
+    def note_sources(rows, *_, **__):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sources.extend(leaves.apply(i).nodeName() for i in range(leaves.size()))
+
+    monkeypatch.setattr(publish, "create_table", note_sources)
+    queries.age_profiles(spark, root)
+    # The cells that change and those that don't; what is written and deleted comes ready from the cache.
+    assert len([x for x in sources if x != "InMemoryRelation"]) == 2, sources

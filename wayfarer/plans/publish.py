@@ -170,16 +170,18 @@ def age_profiles(spark: SparkSession, cells: DataFrame, as_of, version: int, pat
     Stored lists end with the best route, so what is last among the remaining ones is the best of them.
     """
     routes = aged_routes(cells, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    from_last = Window.partitionBy("userid").orderBy(F.desc("pos"))
+    # The merge reads both of these several times; kept, they take no memory of the tasks that sort the cells.
+    profiles = profile_rows(routes.withColumn("rank", F.row_number().over(from_last))).persist(StorageLevel.MEMORY_AND_DISK)
+    emptied = unpack_routes(cells).select("userid").distinct().join(routes.select("userid"), "userid", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        from_last = Window.partitionBy("userid").orderBy(F.desc("pos"))
-        writes = profile_cells_of(profile_rows(routes.withColumn("rank", F.row_number().over(from_last))), version)
-        had_routes = unpack_routes(cells).select("userid").distinct()
-        emptied = had_routes.join(routes.select("userid"), "userid", "left_anti").select(
+        deletes = emptied.select(
             F.lit("delete_family").alias("op"), F.col("userid").alias("row_key"), F.lit("basic").alias("family"),
             F.lit(None).cast("string").alias("qualifier"), F.lit(None).cast("long").alias("ts"))
-        create_table(merge_cells(cells, writes, emptied, max_versions), path, "row_key", storage_order(), like=cells)
+        create_table(merge_cells(cells, profile_cells_of(profiles, version), deletes, max_versions), path, "row_key", storage_order(), like=cells)
     finally:
-        routes.unpersist()
+        for kept in (emptied, profiles, routes):
+            kept.unpersist()
     return routes
 
 
