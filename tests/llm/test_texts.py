@@ -4,10 +4,13 @@ import hashlib
 import itertools
 import math
 import re
+import time
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -17,11 +20,12 @@ from wayfarer.llm.components import connected_components
 from wayfarer.llm.fingerprints import compare_with_edits
 from wayfarer.llm.language_id import keep_known_languages, piece_table, predict_languages, word_scores
 from wayfarer.llm.line_chunks import drop_repeated_passages, remove_repeated_passages
+from wayfarer.llm.marks import FILTER
 from wayfarer.llm.near_duplicates import HASHES, _band_links, drop_near_duplicates, estimate, near_duplicates
 from wayfarer.llm.packing import TokenIds, hilbert_key, pack_documents
 from wayfarer.llm.pieces import read_pieces, vocabulary_file
 from wayfarer.llm.sentence_pieces import Encoder, decode_texts, encode_texts, split_pieces
-from wayfarer.llm.suffix_tree import score_texts
+from wayfarer.llm.suffix_tree import _add_counts, _count_sequences, score_texts
 from wayfarer.llm.toxicity import BLOCK, drop_toxic, fit_index, nearest, score_toxicity, weights
 
 ODD = [None, "", " \n\t", "a", "a a a", "!?", "Ünï 日本語 🙂", "x" * 5000, "one two\nthree " * 3000]
@@ -359,3 +363,34 @@ def test_scores_equal_a_plain_tree(spark, longest, least):
     tokens = [words(t) + ["\n"] for t in texts]
     want = plain_tree_scores([t for i, t in enumerate(tokens) if i % 7 != 2], tokens, longest, least)
     assert [rows[i] for i in range(len(texts))] == pytest.approx(want)
+
+
+def test_sequence_counts_travel_packed_and_add_up():
+    texts, bits, least = [prose(i, 300) for i in range(20)], 4, 3
+    tokens = [words(t) + ["\n"] for t in texts]
+    every = SimpleNamespace(value=np.full(1 << (FILTER - 3), 255, np.uint8))
+    for length in (2, 3):
+        # Two tasks with half of the texts each.
+        sent = [b for half in (texts[:10], texts[10:]) for b in _count_sequences(length, every, bits)(iter([pa.record_batch({"text": half})]))]
+        assert len(sent) == 2 and all(b.num_rows <= 1 << bits for b in sent)
+        rows = pa.Table.from_batches(sent)
+        found = [n for part in range(1 << bits) for n in _add_counts(least)(rows.filter(pc.equal(rows["part"], part)))["n"].to_pylist()]
+        count = Counter(tuple(t[i:i + length]) for t in tokens for i in range(len(t) - length + 1))
+        assert sorted(found) == sorted(n for n in count.values() if n >= least) and found
+
+
+def test_scoring_leaves_no_shuffle_files_behind(spark):
+    def shuffled():
+        files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if re.search(r"/shuffle_\d+_\d+_\d+\.data$", f)}
+
+    before, setting = shuffled(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    kept = spark.conf.get(setting)
+    found = score_texts(documents(spark, [prose(i, 50) for i in range(20)]), F.lit(True))
+    assert spark.conf.get(setting) == kept
+    # Spark deletes them in the background.
+    end = time.time() + 20
+    while shuffled() - before and time.time() < end:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert found.count() == 20

@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.llm.text import as_binary
 
@@ -25,10 +25,14 @@ SHARDS = 3
 FILTER = 28
 
 
+def range_bits(spark: SparkSession) -> int:
+    """First bits of a key that tell its range. Each range is merged by one task; more shuffle partitions make them smaller."""
+    return min(FILTER - 3, (8 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())
+
+
 def frequent_marks(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], least: int) -> np.ndarray:
     """The bytes of a filter that marks all keys occurring ``least`` times in what ``keys_of`` finds in the rows."""
-    # Hashes are dealt into ranges, each of which one task merges; more tasks make them smaller.
-    deal = min(FILTER - 3, (8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length())
+    deal = range_bits(rows.sparkSession)
     # If no shard had this many, all together would have fewer than the least count.
     local = -(-least // SHARDS)
 

@@ -11,6 +11,10 @@ text's probability is a sum over its words and word sequences, each of which add
 the share that it leaves to shorter states, and a context with its next word adds what their probability is above that. So the sequences
 of the documents are joined to the table once, and only those that a filter of fixed size doesn't rule out.
 
+The more text there is, the larger the part of it that lies in frequent sequences, up to all of it. So that disk use stays
+a small multiple of the text even then, tasks send their counts as packed arrays, documents are scored one slice after
+another, and each step's shuffle files go when it is done.
+
 Words stand as 64-bit hashes. Among a billion distinct words some two share one with a chance of 3 %,
 which would add their counts.
 """
@@ -18,6 +22,7 @@ which would add their counts.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,8 +32,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.llm.components import settled
-from wayfarer.llm.marks import frequent_marks, marked
-from wayfarer.llm.text import HashIndex, hash_text, mix, runs, split_words
+from wayfarer.llm.marks import frequent_marks, marked, range_bits
+from wayfarer.llm.text import HashIndex, as_binary, hash_text, mix, runs, split_words
+from wayfarer.session import shuffles_freed
 
 #: Contexts have up to this many words, and a context with its next word occurs this often at least.
 LONGEST, LEAST = 2, 16
@@ -36,6 +42,8 @@ LONGEST, LEAST = 2, 16
 COMMON = 1e-6
 #: Distinct keys of a task after which it hands on its counts.
 TASK_KEYS = 1_000_000
+#: Documents are scored in so many slices, of which one at a time is on disk with its sequences.
+SLICES = 4
 END = np.uint64(hash_text("\n"))
 END_KEY = int(END.view(np.int64))
 
@@ -55,17 +63,17 @@ def _tokens(texts: pa.Array) -> Tokens:
     return Tokens(np.insert(words.hash, words.first[1:], END), row, np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size))
 
 
-def _sequences(t: Tokens, length: int) -> np.ndarray:
-    """Key of the sequence of ``length`` tokens that ends at each token; meaningless where the text has fewer."""
-    total = t.key.copy()
-    for back in range(1, length):
-        total[back:] += mix(t.key[:-back] + np.uint64(back))
-    return mix(total) if length > 1 else total
+def _joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Keys of sequences from those of all their tokens but the last, and of all but the first."""
+    return mix(shorter + mix(context + np.uint64(1)))
 
 
-def _before(t: Tokens, length: int) -> np.ndarray:
-    """Key of the ``length`` tokens before each token."""
-    return np.concatenate([np.zeros(1, np.uint64), _sequences(t, length)[:-1]])
+def _sequences(t: Tokens, length: int) -> np.ndarray:
+    """Key of the sequence of ``length`` tokens that ends at each token; meaningless where the text has fewer."""
+    keys = t.key
+    for _ in range(1, length):
+        keys = np.concatenate([keys[:1], _joined(keys[:-1], keys[1:])])
+    return keys
 
 
 def _kept_sequences(t: Tokens, length: int, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,51 +84,98 @@ def _kept_sequences(t: Tokens, length: int, marks: np.ndarray) -> tuple[np.ndarr
     return use[good], keys[good]
 
 
-def _count_sequences(length: int, marks: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each task's counts of words, or of marked longer sequences with the keys of their first and last parts."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each task's counts of words."""
+
+    def flush() -> pa.RecordBatch:
+        return pa.record_batch({"key": index.keys[:index.size].view(np.int64), "n": counts[:index.size]})
+
+    index, counts = HashIndex(), np.zeros(1024, np.int64)
+    for batch in batches:
+        for run in runs(batch.column(0)):
+            keys, times = np.unique(_tokens(batch.column(0)[run]).key, return_counts=True)
+            at = _numbered(index, keys)
+            counts = _room(counts, index.size)
+            counts[at] += times
+            if index.size >= TASK_KEYS:
+                yield flush()
+                index, counts = HashIndex(), np.zeros(1024, np.int64)
+    if index.size:
+        yield flush()
+
+
+def _numbered(index: HashIndex, keys: np.ndarray) -> np.ndarray:
+    """The numbers of distinct keys, of which new ones are added."""
+    at = index.find(keys)
+    new = at < 0
+    old = index.size
+    index.add(keys[new])
+    at[new] = np.arange(old, index.size)
+    return at
+
+
+def _room(values: np.ndarray, size: int) -> np.ndarray:
+    """``values`` with zeros behind them if there are fewer than ``size``."""
+    return values if size <= len(values) else np.concatenate([values, np.zeros(max(size, len(values)), values.dtype)])
+
+
+def _count_sequences(length: int, marks: Broadcast, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each task's counts of marked sequences of two or more tokens, packed by ranges of their keys, of which ``bits`` bits tell the range.
+
+    A sequence stands there as the keys of its context and of its shorter form, which give its own.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
-            return pa.record_batch({"key": index.keys[:index.size].view(np.int64), "n": counts[:index.size], **{
-                name: values[:index.size].view(np.int64) for name, values in parents.items()}})
+            order = np.argsort(index.keys[:index.size])
+            part = (index.keys[order] >> np.uint64(64 - bits)).astype(np.int32)
+            used = np.flatnonzero(np.diff(part, prepend=-1))
+            edges = 8 * np.append(used, len(part))
+            return pa.record_batch({"part": part[used], **{
+                name: as_binary(values[order].view(np.uint8), edges) for name, values in (("context", context), ("shorter", shorter), ("n", counts))}})
+
+        def empty() -> tuple[HashIndex, np.ndarray, np.ndarray, np.ndarray]:
+            return HashIndex(), np.zeros(1024, np.int64), np.zeros(1024, np.uint64), np.zeros(1024, np.uint64)
 
-        index, counts = HashIndex(), np.zeros(1024, np.int64)
-        parents = {name: np.zeros(1024, np.uint64) for name in (("context", "shorter") if length > 1 else ())}
+        index, counts, context, shorter = empty()
         for batch in batches:
             for run in runs(batch.column(0)):
                 t = _tokens(batch.column(0)[run])
-                if marks is None:
-                    keys = t.key
-                else:
-                    use, keys = _kept_sequences(t, length, marks.value)
-                    context, suffix = _before(t, length - 1)[use], _sequences(t, length - 1)[use]
+                use, keys = _kept_sequences(t, length, marks.value)
                 keys, first, times = np.unique(keys, return_index=True, return_counts=True)
-                at = index.find(keys)
-                new = at < 0
-                old = index.size
-                index.add(keys[new])
-                if index.size > len(counts):
-                    grow = max(index.size, len(counts))
-                    counts = np.concatenate([counts, np.zeros(grow, np.int64)])
-                    parents = {name: np.concatenate([values, np.zeros(grow, np.uint64)]) for name, values in parents.items()}
-                at[new] = np.arange(old, index.size)
+                at = _numbered(index, keys)
+                counts, context, shorter = (_room(values, index.size) for values in (counts, context, shorter))
                 counts[at] += times
-                if parents:
-                    parents["context"][old:index.size] = context[first[new]]
-                    parents["shorter"][old:index.size] = suffix[first[new]]
+                parts = _sequences(t, length - 1)
+                context[at], shorter[at] = parts[use[first] - 1], parts[use[first]]
                 if index.size >= TASK_KEYS:
                     yield flush()
-                    index, counts = HashIndex(), np.zeros(1024, np.int64)
-                    parents = {name: np.zeros(1024, np.uint64) for name in parents}
+                    index, counts, context, shorter = empty()
         if index.size:
             yield flush()
 
     return count
 
 
+def _add_counts(least: int) -> Callable[[pa.Table], pa.Table]:
+    """The sequences of a range that occur ``least`` times in all tasks together."""
+
+    def add(group: pa.Table) -> pa.Table:
+        context, shorter, n = (np.frombuffer(b"".join(group[name].to_pylist()), kind) for name, kind in (("context", np.uint64), ("shorter", np.uint64), ("n", np.int64)))
+        keys = _joined(context, shorter)
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
+        total = np.add.reduceat(n[order], first)
+        often = total >= least
+        one = order[first[often]]
+        return pa.table({"key": keys[one].view(np.int64), "n": total[often], "context": context[one].view(np.int64), "shorter": shorter[one].view(np.int64)})
+
+    return add
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """How often each word (``key``) occurs in ``texts (text)``; every text also ends with one END."""
-    return texts.select("text").mapInArrow(_count_sequences(1, None), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _long_sequences(length: int, shorter: Broadcast | None) -> Callable[[pa.RecordBatch], Iterator[np.ndarray]]:
@@ -149,8 +204,8 @@ def fit_tree(texts: DataFrame, words: DataFrame, longest: int = LONGEST, least:
     level, marks, values = words.where(F.col("n") >= least), None, words.select("key", "n", F.lit(0.0).alias("value")).where("false")
     for length in range(2, longest + 2):
         marks = sc.broadcast(frequent_marks(texts, _long_sequences(length, marks), least))
-        counted = texts.mapInArrow(_count_sequences(length, marks), "key long, n long, context long, shorter long")
-        longer = counted.groupBy("key", "context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        counted = texts.mapInArrow(_count_sequences(length, marks, range_bits(texts.sparkSession)), "part int, context binary, shorter binary, n binary")
+        longer = counted.groupBy("part").applyInArrow(_add_counts(least), "key long, n long, context long, shorter long")
         # The shorter state gives the next word the probability q; this one gives it p.
         longer = longer.join(level.select(F.col("key").alias("context"), F.col("n").alias("total")), "context").join(
             level.select(F.col("key").alias("shorter"), F.col("p").alias("q")), "shorter")
@@ -221,6 +276,11 @@ def score_texts(docs: DataFrame, learn: Column, longest: int = LONGEST, least: i
     count, and one for unknown words) and ``score`` (log10 probability under the tree, which also takes
     all unknown words as one). Without training texts everything is unknown, with probability 1.
     """
+    with shuffles_freed(docs.sparkSession):
+        return _score_texts(docs, learn, longest, least, common)
+
+
+def _score_texts(docs: DataFrame, learn: Column, longest: int, least: int, common: float) -> DataFrame:
     sc = docs.sparkSession.sparkContext
     texts = docs.where(F.coalesce(learn, F.lit(False))).select("text")
     words = settled(word_counts(texts))
@@ -235,14 +295,18 @@ def score_texts(docs: DataFrame, learn: Column, longest: int = LONGEST, least: i
     base = np.log10((top["n"].to_numpy(float) + 1) / (tokens + kinds + 1))
     model = sc.broadcast((in_tree, longest, top["key"].to_numpy(np.int64).view(np.uint64), top["value"].to_numpy(float), base))
 
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _score(model), "doc_id long, key long, times long, words long, tokens long, known long, base double, score double")
-    joined = found.join(known, "key", "left")
     of_words = F.col("times") * F.col("words")
     unknown = F.col("words") * float(np.log10(max(kinds, 1) / whole))
-    return joined.groupBy("doc_id").agg(
-        F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.when(F.col("n").isNotNull(), of_words).otherwise(0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        F.sum(F.col("base") + of_words * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(tokens + kinds + 1)))).alias("base_score"),
-        F.sum(F.col("score") + F.when(F.col("times") > 0, F.col("times") * F.coalesce("value", unknown)).otherwise(0)).alias("score"))
+
+    def scored(some: DataFrame) -> DataFrame:
+        found = some.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+            _score(model), "doc_id long, key long, times long, words long, tokens long, known long, base double, score double")
+        return found.join(known, "key", "left").groupBy("doc_id").agg(
+            F.sum("tokens").alias("n_tokens"),
+            F.sum(F.col("known") + F.when(F.col("n").isNotNull(), of_words).otherwise(0)).alias("n_known"),
+            F.lit(tokens).cast("long").alias("train_tokens"),
+            F.sum(F.col("base") + of_words * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(tokens + kinds + 1)))).alias("base_score"),
+            F.sum(F.col("score") + F.when(F.col("times") > 0, F.col("times") * F.coalesce("value", unknown)).otherwise(0)).alias("score"))
+
+    of_slice = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(SLICES))
+    return reduce(DataFrame.unionByName, [settled(scored(docs.where(of_slice == i))) for i in range(SLICES)])
